@@ -45,20 +45,24 @@ def dump_lines(text) -> Column:
     return F.transform(raw, lambda line: F.btrim(line, F.lit(LINE_TRIM)))
 
 
-def labelled_lines(lines) -> Column:
+def header_positions(lines) -> Column:
+    """0-based positions of the header lines (lines ending in ``Sensor:``)."""
+    return F.filter(
+        F.transform(_col(lines), lambda line, i: F.when(line.endswith(HEADER_SUFFIX), i)),
+        lambda i: i.isNotNull(),
+    )
+
+
+def labelled_lines(lines, headers) -> Column:
     """Per line: the header of the section it belongs to, its label and its value.
 
     ``section`` is null unless the line is one of the first four after a header
-    with no other header between.
+    with no other header between. ``headers`` is ``header_positions(lines)``.
     """
-    ls = _col(lines)
-    header_at = F.filter(
-        F.transform(ls, lambda line, i: F.when(line.endswith(HEADER_SUFFIX), i)),
-        lambda i: i.isNotNull(),
-    )
+    ls, hs = _col(lines), _col(headers)
 
     def describe(line, i):
-        h = F.array_max(F.filter(header_at, lambda j: j <= i))
+        h = F.array_max(F.filter(hs, lambda j: j <= i))
         in_section = h.isNotNull() & (h < i) & (i - h <= F.lit(SECTION_LINES))
         has_label = F.instr(line, ":") > 0
         return F.struct(
@@ -70,12 +74,18 @@ def labelled_lines(lines) -> Column:
     return F.transform(ls, describe)
 
 
-def sensor_readings(text) -> Column:
-    """Struct of the nine readings (``x`` ... ``roll``) found in a dump's text."""
-    parsed = labelled_lines(dump_lines(text))
+def _matches(header: str, label: str):
+    def match(p):
+        return (p["section"] == F.lit(header)) & (p["label"] == F.lit(label))
+
+    return match
+
+
+def readings_from_lines(parsed) -> Column:
+    """Struct of the nine readings from ``labelled_lines`` output: the last occurrence wins."""
     fields = {}
     for header, pairs in SENSOR_SECTIONS:
         for label, name in pairs:
-            hits = F.filter(parsed, lambda p, h=header, lb=label: (p["section"] == h) & (p["label"] == lb))
+            hits = F.filter(_col(parsed), _matches(header, label))
             fields[name] = F.try_element_at(hits, F.lit(-1))["value"]
     return F.struct(*[fields[n].alias(n) for n in PHONE_FIELDS])

@@ -179,3 +179,20 @@ def encode_history(df: DataFrame) -> DataFrame:
         F.col("vehicle_id").cast("string").alias("key"),
         M.reading_json("timestamp", "distance_covered", "engine_speed", "fuel_consumed").alias("value"),
     )
+
+
+def storage_rows(messages: DataFrame) -> DataFrame:
+    """Distinct truck messages in history storage types, with ``vehicle_id`` and broker order.
+
+    Messages whose storage timestamp is null are left out (before the dedup).
+    """
+    d = messages.withColumn("_r", M.decode_reading("value")).select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("timestamp").alias("broker_ts"),
+        M.key_to_id("key").alias("vehicle_id"),
+        TM.storage_time(F.col("_r")["timestamp"]).alias("timestamp"),
+        *[M.storage_measure(F.col("_r")[c]).alias(c) for c in schemas.MEASURES],
+    )
+    return d.where(F.col("timestamp").isNotNull()).dropDuplicates(POSITION)
