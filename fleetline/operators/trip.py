@@ -145,7 +145,7 @@ def vehicle_summary(steps: DataFrame) -> DataFrame:
         "incomplete_steps",
         F.col("_km").cast("double").alias("total_distance"),
         F.col("_l").cast("double").alias("total_fuel"),
-        F.when(F.col("_km") > 0, (F.col("_l") / F.col("_km")).cast("double") * F.lit(100.0)).alias(
+        F.when(F.col("_km") > 0, F.col("_l").cast("double") / F.col("_km").cast("double") * F.lit(100.0)).alias(
             "litres_per_100km"
         ),
         "max_speed",
@@ -168,7 +168,7 @@ def fuel_by_speed_band(steps: DataFrame, width: int = 10) -> DataFrame:
         "steps",
         F.col("_km").cast("double").alias("distance"),
         F.col("_l").cast("double").alias("fuel"),
-        F.when(F.col("_km") > 0, (F.col("_l") / F.col("_km")).cast("double") * F.lit(100.0)).alias(
+        F.when(F.col("_km") > 0, F.col("_l").cast("double") / F.col("_km").cast("double") * F.lit(100.0)).alias(
             "litres_per_100km"
         ),
     )
