@@ -92,3 +92,78 @@ def dual_write_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def truck_message_encode(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings as JSON message payloads keyed by vehicle id."""
     return MO.encode_history(_history(spark, root))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+LATEST_RECORD_SQL = "SELECT * FROM truck_history ORDER BY id DESC LIMIT 1"
+
+LATEST_RECORD_PER_VEHICLE_SQL = """
+SELECT id, vehicle_id, timestamp, distance_covered, engine_speed, fuel_consumed FROM (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY id DESC) AS rn FROM truck_history
+) WHERE rn = 1
+"""
+
+REPORTING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT vehicle_id, timestamp FROM truck_history),
+p AS (SELECT vehicle_id, lag(timestamp) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS gap_start,
+             timestamp AS gap_end FROM t)
+SELECT vehicle_id, gap_start, gap_end, CAST(date_diff('second', gap_start, gap_end) AS BIGINT) AS gap_seconds
+FROM p WHERE gap_end > gap_start + INTERVAL 1800 SECOND
+"""
+
+HISTORY_TIMESTAMP_COLLISIONS_SQL = """
+SELECT timestamp, count(*) AS rows, count(DISTINCT vehicle_id) AS vehicles, min(id) AS min_id, max(id) AS max_id
+FROM truck_history GROUP BY timestamp HAVING count(*) > 1
+"""
+
+HISTORY_TRIPS_SQL = """
+WITH p AS (
+  SELECT *, lag(timestamp) OVER (PARTITION BY vehicle_id ORDER BY timestamp, id) AS prev FROM truck_history
+),
+o AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR timestamp > prev + INTERVAL 1800 SECOND THEN 1 ELSE 0 END)
+            OVER (PARTITION BY vehicle_id ORDER BY timestamp, id ROWS UNBOUNDED PRECEDING) AS trip
+  FROM p
+)
+SELECT vehicle_id, min(timestamp) AS trip_start, max(timestamp) AS trip_end, count(*) AS readings,
+  max(CAST(distance_covered AS DOUBLE)) - min(CAST(distance_covered AS DOUBLE)) AS km,
+  max(CAST(fuel_consumed AS DOUBLE)) - min(CAST(fuel_consumed AS DOUBLE)) AS litres
+FROM o GROUP BY vehicle_id, trip
+"""
+
+_LAST_UPDATES_SQL = """
+WITH w AS (
+  SELECT vehicle_id, timestamp, update_id, distance_covered, engine_speed, fuel_consumed FROM (
+    SELECT *, row_number() OVER (PARTITION BY vehicle_id, timestamp ORDER BY update_id DESC) AS rn
+    FROM history_updates
+  ) WHERE rn = 1
+)
+"""
+
+HISTORY_UPSERT_SQL = _LAST_UPDATES_SQL + """,
+top AS (SELECT max(id) AS m FROM truck_history),
+fresh AS (
+  SELECT w.* FROM w WHERE NOT EXISTS (
+    SELECT 1 FROM truck_history h WHERE h.vehicle_id = w.vehicle_id AND h.timestamp = w.timestamp)
+)
+SELECT h.id, h.vehicle_id, h.timestamp,
+  CASE WHEN w.update_id IS NOT NULL THEN w.distance_covered ELSE h.distance_covered END AS distance_covered,
+  CASE WHEN w.update_id IS NOT NULL THEN w.engine_speed ELSE h.engine_speed END AS engine_speed,
+  CASE WHEN w.update_id IS NOT NULL THEN w.fuel_consumed ELSE h.fuel_consumed END AS fuel_consumed
+FROM truck_history h LEFT JOIN w USING (vehicle_id, timestamp)
+UNION ALL
+SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY timestamp, vehicle_id) AS id,
+  vehicle_id, timestamp, distance_covered, engine_speed, fuel_consumed
+FROM fresh
+"""
+
+UPSERT_CHANGE_LOG_SQL = _LAST_UPDATES_SQL + """
+SELECT h.id, w.update_id,
+  h.distance_covered AS old_distance_covered, w.distance_covered AS new_distance_covered,
+  h.engine_speed AS old_engine_speed, w.engine_speed AS new_engine_speed,
+  h.fuel_consumed AS old_fuel_consumed, w.fuel_consumed AS new_fuel_consumed
+FROM truck_history h JOIN w USING (vehicle_id, timestamp)
+WHERE h.distance_covered IS DISTINCT FROM w.distance_covered
+   OR h.engine_speed IS DISTINCT FROM w.engine_speed
+   OR h.fuel_consumed IS DISTINCT FROM w.fuel_consumed
+"""

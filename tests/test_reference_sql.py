@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetline.plans import trips
+from fleetline.plans import history, monitoring, readings, streams, trips
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -22,6 +22,39 @@ CASES = {
     "trip_step_quarantine": (trips.trip_step_quarantine, trips.TRIP_STEP_QUARANTINE_SQL),
     "speed_time_correlation": (trips.speed_time_correlation, trips.SPEED_TIME_CORRELATION_SQL),
     "distance_time_correlation": (trips.distance_time_correlation, trips.DISTANCE_TIME_CORRELATION_SQL),
+    "latest_record": (history.latest_record, history.LATEST_RECORD_SQL),
+    "latest_record_per_vehicle": (history.latest_record_per_vehicle, history.LATEST_RECORD_PER_VEHICLE_SQL),
+    "reporting_gaps": (history.reporting_gaps, history.REPORTING_GAPS_SQL),
+    "history_timestamp_collisions": (history.history_timestamp_collisions, history.HISTORY_TIMESTAMP_COLLISIONS_SQL),
+    "history_trips": (history.history_trips, history.HISTORY_TRIPS_SQL),
+    "history_upsert": (history.history_upsert, history.HISTORY_UPSERT_SQL),
+    "upsert_change_log": (history.upsert_change_log, history.UPSERT_CHANGE_LOG_SQL),
+    "truck_message_decode": (readings.truck_message_decode, readings.TRUCK_MESSAGE_DECODE_SQL),
+    "scaled_speed": (readings.scaled_speed, readings.SCALED_SPEED_SQL),
+    "distance_speed_ratio": (readings.distance_speed_ratio, readings.DISTANCE_SPEED_RATIO_SQL),
+    "fast_readings": (readings.fast_readings, readings.FAST_READINGS_SQL),
+    "fast_reading_self_join": (readings.fast_reading_self_join, readings.FAST_READING_SELF_JOIN_SQL),
+    "fast_self_join_per_vehicle": (readings.fast_self_join_per_vehicle, readings.FAST_SELF_JOIN_PER_VEHICLE_SQL),
+    "derived_union": (readings.derived_union, readings.DERIVED_UNION_SQL),
+    "derived_union_by_name": (readings.derived_union_by_name, readings.DERIVED_UNION_BY_NAME_SQL),
+    "late_messages": (monitoring.late_messages, monitoring.LATE_MESSAGES_SQL),
+    "offset_gap_report": (monitoring.offset_gap_report, monitoring.OFFSET_GAP_REPORT_SQL),
+    "to_storage_types": (monitoring.to_storage_types, monitoring.TO_STORAGE_TYPES_SQL),
+    "topic_rate_per_minute": (monitoring.topic_rate_per_minute, monitoring.TOPIC_RATE_PER_MINUTE_SQL),
+    "daily_quality_summary": (monitoring.daily_quality_summary, monitoring.DAILY_QUALITY_SUMMARY_SQL),
+    "vehicle_hourly_distance": (monitoring.vehicle_hourly_distance, monitoring.VEHICLE_HOURLY_DISTANCE_SQL),
+    "speed_per_minute": (monitoring.speed_per_minute, monitoring.SPEED_PER_MINUTE_SQL),
+    "speed_per_minute_stream": (streams.speed_per_minute, monitoring.SPEED_PER_MINUTE_SQL),
+    "odometer_anomalies": (monitoring.odometer_anomalies, monitoring.ODOMETER_ANOMALIES_SQL),
+    "speeding_episodes": (monitoring.speeding_episodes, monitoring.SPEEDING_EPISODES_SQL),
+    "vehicle_latest_message": (monitoring.vehicle_latest_message, monitoring.VEHICLE_LATEST_MESSAGE_SQL),
+    "vehicle_latest_message_stream": (streams.vehicle_latest_message, monitoring.VEHICLE_LATEST_MESSAGE_SQL),
+    "truck_decode_quarantine": (monitoring.truck_decode_quarantine, monitoring.TRUCK_DECODE_QUARANTINE_SQL),
+    "truck_stream_etl": (streams.truck_stream_etl, readings.DECODED_MESSAGES_SQL + (
+        "SELECT ts_text AS timestamp, distance_covered, engine_speed, fuel_consumed, "
+        "engine_speed * 1.2e0 AS speed_doubled FROM decoded")),
+    "truck_stream_to_table": (streams.truck_stream_to_table, readings.DECODED_MESSAGES_SQL + (
+        "SELECT ts_text AS timestamp, distance_covered, engine_speed, fuel_consumed FROM decoded")),
 }
 
 
