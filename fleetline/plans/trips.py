@@ -151,7 +151,7 @@ FROM dry d
 
 RESUME_TOTALS_SQL = _DISTINCT_STEPS_SQL + """,
 seeds AS (
-  SELECT vehicle_id, arg_max(distance_covered, id) AS sd, arg_max(fuel_consumed, id) AS sf
+  SELECT vehicle_id, arg_max_null(distance_covered, id) AS sd, arg_max_null(fuel_consumed, id) AS sf
   FROM truck_history GROUP BY vehicle_id
 )
 SELECT t.vehicle_id, t.seq,

@@ -41,11 +41,16 @@ def workdir():
     return tempfile.mkdtemp(prefix="fleetline-run-")
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(folder: str):
+    """A DuckDB connection with one view per table in ``folder``."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    root = data_dir("sf0.01")
+    root = data_dir(folder)
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def ducks():
+    return {folder: duck_over(folder) for folder in ("sf0.01", "odd")}

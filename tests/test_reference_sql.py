@@ -58,9 +58,10 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, duck):
+def test_matches_reference_sql(name, folder, spark, ducks):
     job, sql = CASES[name]
-    got = job(spark, data_dir("sf0.01")).toPandas()
-    want = duck.sql(sql).df()
+    got = job(spark, data_dir(folder)).toPandas()
+    want = ducks[folder].sql(sql).df()
     assert_same_rows(got, want, rel=1e-7, abs_=1e-7)
