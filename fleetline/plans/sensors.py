@@ -14,15 +14,23 @@ PHONE_TOPIC = "Mobile-Device-Data"
 
 
 def sensor_dump_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Nine nullable readings per distinct dump."""
-    d = SN.distinct_dumps(read_table(spark, root, "sensor_dumps"))
-    return SN.extract_sensor_readings(d.select("dump_id", "device_id", "text"))
+    """Nine nullable readings per distinct dump.
+
+    Copies of a dump are identical, so the text is parsed first and only the
+    narrow parsed rows are shuffled to drop repeats.
+    """
+    d = read_table(spark, root, "sensor_dumps").select("dump_id", "device_id", "text")
+    return SN.distinct_dumps(SN.extract_sensor_readings(d))
 
 
 def _phone_sensor_readings(dumps: DataFrame) -> DataFrame:
-    """Distinct dumps with at least one of the nine readings."""
-    d = SN.distinct_dumps(dumps).select("dump_id", "device_id", "captured_at", "text")
-    return SN.drop_empty_readings(SN.extract_sensor_readings(d))
+    """Distinct dumps with at least one of the nine readings.
+
+    The text is parsed once, before the dedup shuffle; the empty-reading filter
+    comes after the dedup so it is not pushed into (and repeated by) the parsing.
+    """
+    d = dumps.select("dump_id", "device_id", "captured_at", "text")
+    return SN.drop_empty_readings(SN.distinct_dumps(SN.extract_sensor_readings(d)))
 
 
 def phone_sensor_publish(spark: SparkSession, root: str, servers: str | None = None,
