@@ -27,12 +27,31 @@ def _carry(kind: str, before: Column, running: Column) -> Column:
     return F.least(before, running)
 
 
+BLOCK = _BLOCK
+
+
+def by_block(df: DataFrame, keys: Sequence[str], block: Column, dedup_on: Sequence[str] = ()) -> DataFrame:
+    """Hash-partition rows by (keys, block) once; optionally drop repeats of (keys, dedup_on).
+
+    ``dedup_on`` must determine the block (it includes the ordering column),
+    so the dedup runs inside the existing partitioning without another shuffle.
+    """
+    # A non-nullable block keeps the join from inferring an extra filter on one
+    # side only, so both uses of the partitioned rows share one shuffle.
+    d = df.withColumn(_BLOCK, F.coalesce(block.cast("bigint"), F.lit(0).cast("bigint"))).repartition(*keys, _BLOCK)
+    if dedup_on:
+        d = d.dropDuplicates([*keys, _BLOCK, *dedup_on])
+    return d
+
+
 def blocked_running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     block: Column,
     aggs: dict[str, tuple[str, Column]],
+    dedup_on: Sequence[str] = (),
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add running aggregates per key in ``order`` over this and all earlier rows.
 
@@ -40,13 +59,16 @@ def blocked_running(
     ``max`` or ``min``. ``block`` must be non-decreasing in ``order`` within a key
     (for instance ``seq div 65536``). Sums should be exact (integers or decimals)
     so the result does not depend on how the work is split.
+
+    The rows are shuffled once, by (key, block). Block summaries are aggregated
+    inside that partitioning, carried forward by a window over the small
+    per-block table, and joined back without moving the large side again.
+    With ``keep_block`` the ``_block`` column stays for ``attach_per_key``.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn(_BLOCK, block)
+    d = by_block(df, keys, block, dedup_on)
     parts = {n: f"_part_{n}" for n in aggs}
-    summary = d.groupBy(*keys, _BLOCK).agg(
-        *[_COMBINE[k](e).alias(parts[n]) for n, (k, e) in aggs.items()]
-    )
+    summary = d.groupBy(*keys, _BLOCK).agg(*[_COMBINE[k](e).alias(parts[n]) for n, (k, e) in aggs.items()])
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *keys,
@@ -54,10 +76,25 @@ def blocked_running(
         *[_COMBINE[k](F.col(parts[n])).over(earlier).alias(f"_before_{n}") for n, (k, _) in aggs.items()],
     )
     upto = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = d.join(carried, on=[*keys, _BLOCK], how="inner")
+    out = d
     for n, (k, e) in aggs.items():
-        out = out.withColumn(n, _carry(k, F.col(f"_before_{n}"), _COMBINE[k](e).over(upto)))
-    return out.drop(_BLOCK, *[f"_before_{n}" for n in aggs])
+        out = out.withColumn(f"_run_{n}", _COMBINE[k](e).over(upto))
+    out = out.join(carried, on=[*keys, _BLOCK], how="inner")
+    for n, (k, _) in aggs.items():
+        out = out.withColumn(n, _carry(k, F.col(f"_before_{n}"), F.col(f"_run_{n}")))
+    out = out.drop(*[f"_before_{n}" for n in aggs], *[f"_run_{n}" for n in aggs])
+    return out if keep_block else out.drop(_BLOCK)
+
+
+def attach_per_key(blocked: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a per-key table to rows partitioned by (keys, ``_block``) without moving those rows.
+
+    The per-key table is first spread over the key's blocks (a small table),
+    so the join is on (keys, block) and a hot key is not sent to one task.
+    """
+    keys = list(keys)
+    index = blocked.select(*keys, _BLOCK).distinct().join(per_key, keys, "left" if how == "left" else "inner")
+    return blocked.join(index, [*keys, _BLOCK], how)
 
 
 def blocked_previous(
@@ -67,27 +104,27 @@ def blocked_previous(
     block: Column,
     columns: Sequence[str],
     prefix: str = "prev_",
+    dedup_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add the immediately preceding row's ``columns`` per key in ``order``.
 
     The first row of a key gets nulls. ``block`` must be non-decreasing in
-    ``order`` within a key; ``order`` must be unique within a key.
+    ``order`` within a key; ``order`` must be unique within a key. Rows are
+    shuffled once, by (key, block), as in ``blocked_running``.
     """
     keys, order, columns = list(keys), list(order), list(columns)
-    d = df.withColumn(_BLOCK, block)
-    last = d.groupBy(*keys, _BLOCK).agg(
-        F.max_by(F.struct(*columns), F.struct(*order)).alias("_last")
-    )
+    d = by_block(df, keys, block, dedup_on)
+    last = d.groupBy(*keys, _BLOCK).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_last"))
     carried = last.select(
         *keys, _BLOCK, F.lag("_last").over(Window.partitionBy(*keys).orderBy(_BLOCK)).alias("_carry")
     )
     within = F.lag(F.struct(*columns)).over(Window.partitionBy(*keys, _BLOCK).orderBy(*order))
-    out = d.join(carried, on=[*keys, _BLOCK], how="inner").withColumn(
-        "_prev", F.when(within.isNull(), F.col("_carry")).otherwise(within)
+    out = d.withColumn("_within", within).join(carried, on=[*keys, _BLOCK], how="inner").withColumn(
+        "_prev", F.when(F.col("_within").isNull(), F.col("_carry")).otherwise(F.col("_within"))
     )
     for c in columns:
         out = out.withColumn(prefix + c, F.col("_prev")[c])
-    return out.drop(_BLOCK, "_carry", "_prev")
+    return out.drop(_BLOCK, "_carry", "_prev", "_within")
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], start: Column | int = 0, name: str = "id") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.functions import trip as TR
-from fleetline.operators.ordered import blocked_running
+from fleetline.operators.ordered import BLOCK, attach_per_key, blocked_running
 
 KEYS = ["vehicle_id"]
 SEQ_BLOCK = 1 << 16  # seq values per block of a vehicle's running totals
@@ -40,16 +40,18 @@ def running_totals(steps: DataFrame, span: int = SEQ_BLOCK, elapsed: bool = Fals
     """Distinct steps with exact running ``total_distance_x`` and ``total_fuel_x`` per vehicle.
 
     A null step adds zero; negative steps count as given. With ``elapsed`` also
-    ``total_elapsed_x``, the running sum of ``time_elapsed``.
+    ``total_elapsed_x``, the running sum of ``time_elapsed``. The rows keep the
+    ``_block`` column and their (vehicle, block) partitioning, so per-vehicle
+    tables are attached with ``attach_per_key`` without a hot-key shuffle.
     """
-    m = step_metrics(distinct_steps(steps))
+    m = step_metrics(steps)
     aggs = {
         "total_distance_x": ("sum", TR.exact("step_distance")),
         "total_fuel_x": ("sum", TR.exact("step_fuel")),
     }
     if elapsed:
         aggs["total_elapsed_x"] = ("sum", TR.exact("time_elapsed"))
-    return blocked_running(m, KEYS, ["seq"], seq_block(span), aggs)
+    return blocked_running(m, KEYS, ["seq"], seq_block(span), aggs, dedup_on=["seq"], keep_block=True)
 
 
 def remaining_x(capacity: float = TR.TANK_CAPACITY) -> Column:
@@ -65,19 +67,25 @@ def first_dry_step(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> Dat
 def until_tank_empty(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
     """Keep steps before each vehicle's first dry step; the stop is permanent.
 
-    The per-vehicle dry table is joined back; adaptive execution broadcasts it
-    when its measured size is small and otherwise splits skewed keys.
+    The per-vehicle dry table reaches the steps through the (vehicle, block)
+    index, so a hot vehicle's steps are not gathered into one task.
     """
     dry = first_dry_step(totals, capacity)
-    kept = totals.join(dry, KEYS, "left")
+    kept = _attach(totals, dry, "left")
     return kept.where(F.col("dry_seq").isNull() | (F.col("seq") < F.col("dry_seq"))).drop("dry_seq")
 
 
+def _attach(totals: DataFrame, per_vehicle: DataFrame, how: str) -> DataFrame:
+    if BLOCK in totals.columns:
+        return attach_per_key(totals, per_vehicle, KEYS, how)
+    return totals.join(per_vehicle, KEYS, how)
+
+
 def vehicles_out_of_fuel(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
     """Vehicles whose tank runs dry: first dry step, steps kept before it, distance by then."""
     dry = first_dry_step(totals, capacity)
     before = (
-        totals.join(dry, KEYS, "inner")
+        _attach(totals, dry, "inner")
         .where(F.col("seq") < F.col("dry_seq"))
         .groupBy(*KEYS)
         .agg(F.count(F.lit(1)).alias("steps_kept"), F.max_by("total_distance_x", "seq").alias("_d"))
@@ -121,7 +129,7 @@ def resume_totals(totals: DataFrame, history: DataFrame) -> DataFrame:
     seeds = resume_seeds(history)
     zero = F.lit(0).cast(TR.EXACT)
     return (
-        totals.join(seeds, KEYS, "left")
+        _attach(totals, seeds, "left")
         .withColumn("distance_x", F.coalesce("seed_distance_x", zero) + F.col("total_distance_x"))
         .withColumn("fuel_x", F.coalesce("seed_fuel_x", zero) + F.col("total_fuel_x"))
         .drop("seed_distance_x", "seed_fuel_x")
