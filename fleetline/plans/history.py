@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from fleetline.operators import history as H
 from fleetline.operators import messages as MO
 from fleetline.session import run_folder
+from fleetline.sources.messages import as_messages, publish
 from fleetline.sources.tables import read_table
 
 
+TRUCK_TOPIC = "Truck-Data"
+
+
 def _history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "truck_history")
 
@@ -89,9 +93,13 @@ def dual_write_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return both.where(F.col("published") != F.col("stored"))
 
 
-def truck_message_encode(spark: SparkSession, root: str) -> DataFrame:
-    """Stored readings as JSON message payloads keyed by vehicle id."""
-    return MO.encode_history(_history(spark, root))
+def truck_message_encode(spark: SparkSession, root: str, servers: str | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Stored readings as JSON message payloads keyed by vehicle id, published to the truck topic."""
+    encoded = MO.encode_history(_history(spark, root))
+    path = target or f"{run_folder(spark, 'truck_message_encode')}/truck_topic"
+    publish(as_messages(encoded, "key", "value", TRUCK_TOPIC), TRUCK_TOPIC, servers, path)
+    return encoded
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.

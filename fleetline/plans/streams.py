@@ -21,6 +21,7 @@ from fleetline.operators.messages import decode_readings
 from fleetline.operators import ml as ML
 from fleetline.operators import trip as T
 from fleetline.session import run_folder
+from fleetline.sources.dual import dual_write
 from fleetline.sources.files import read_csv_output
 from fleetline.sources.messages import as_messages, publish
 from fleetline.sources.table_sink import read_stream_table, table_stream_append
@@ -154,16 +155,22 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
     staged = f"{out}/_staged"
     readings.write.mode("overwrite").parquet(staged)
     batch = spark.read.parquet(staged)
-    msgs = as_messages(batch, F.col("vehicle_id").cast("string"),
-                       reading_json("_ts", "distance_covered", "engine_speed", "fuel_consumed"), TRUCK_TOPIC)
-    publish(msgs, TRUCK_TOPIC, servers, f"{out}/truck_topic")
-    stored = batch.select(
-        "vehicle_id",
-        "seq",
-        storage_time(timestamp_text("_ts")).alias("timestamp"),
-        *[F.col(c).cast("float").alias(c) for c in schemas.MEASURES],
-    )
-    H.history_append(history, stored, ["vehicle_id", "seq"]).write.mode("append").parquet(f"{out}/truck_history")
+
+    def to_topic(rows: DataFrame) -> None:
+        msgs = as_messages(rows, F.col("vehicle_id").cast("string"),
+                           reading_json("_ts", "distance_covered", "engine_speed", "fuel_consumed"), TRUCK_TOPIC)
+        publish(msgs, TRUCK_TOPIC, servers, f"{out}/truck_topic")
+
+    def to_table(rows: DataFrame) -> None:
+        stored = rows.select(
+            "vehicle_id",
+            "seq",
+            storage_time(timestamp_text("_ts")).alias("timestamp"),
+            *[F.col(c).cast("float").alias(c) for c in schemas.MEASURES],
+        )
+        H.history_append(history, stored, ["vehicle_id", "seq"]).write.mode("append").parquet(f"{out}/truck_history")
+
+    dual_write(batch, to_topic, to_table)
     return batch.select(
         "vehicle_id", "seq", timestamp_text("_ts").alias("timestamp"), "distance_covered", "engine_speed", "fuel_consumed"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetline.functions import trip as TR
 from fleetline.operators import trip as T
+from fleetline.session import run_folder
 from fleetline.sources.tables import read_table
 
 
@@ -85,21 +86,37 @@ def fuel_by_speed_band(spark: SparkSession, root: str) -> DataFrame:
     return T.fuel_by_speed_band(_steps(spark, root))
 
 
-def trip_step_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct steps failing a check, with the first failing reason."""
+def trip_step_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Split distinct steps into a clean output and a quarantine with the first failing reason.
+
+    One pass writes both: ``outcome=clean`` holds passing steps unchanged and
+    ``outcome=quarantine`` the failing ones with their reason. Returns the quarantine.
+    """
+    path = target or f"{run_folder(spark, 'trip_step_quarantine')}/steps"
     v = T.validate_steps(_steps(spark, root))
-    return v.where(F.col("reason").isNotNull()).select("vehicle_id", "seq", "engine_speed", "time_elapsed", "reason")
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    v.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    q = spark.read.parquet(f"{path}/outcome=quarantine")
+    return q.select("vehicle_id", "seq", "engine_speed", "time_elapsed", "reason")
+
+
+def _write_table(spark: SparkSession, df: DataFrame, job: str, target: str | None) -> DataFrame:
+    path = target or f"{run_folder(spark, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def distance_time_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Per vehicle, Pearson correlation of cumulative distance with step duration."""
+def distance_time_correlation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per vehicle, Pearson correlation of cumulative distance with step duration, written as a table."""
     t = T.running_totals(_steps(spark, root)).withColumn("total_distance", F.col("total_distance_x").cast("double"))
-    return T.correlation_per_vehicle(t, "total_distance", "time_elapsed")
+    corr = T.correlation_per_vehicle(t, "total_distance", "time_elapsed")
+    return _write_table(spark, corr, "distance_time_correlation", target)
 
 
-def speed_time_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Per vehicle, Pearson correlation of speed with step duration."""
-    return T.correlation_per_vehicle(T.distinct_steps(_steps(spark, root)), "engine_speed", "time_elapsed")
+def speed_time_correlation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per vehicle, Pearson correlation of speed with step duration, written as a table."""
+    corr = T.correlation_per_vehicle(T.distinct_steps(_steps(spark, root)), "engine_speed", "time_elapsed")
+    return _write_table(spark, corr, "speed_time_correlation", target)
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.

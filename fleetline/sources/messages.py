@@ -85,3 +85,12 @@ def publish_stream(messages: DataFrame, topic: str, checkpoint: str, servers: st
     if servers:
         return w.format("kafka").options(**sink_options(topic, servers)).start()
     return w.format("parquet").start(path)
+
+
+def message_sink(df: DataFrame, topic: str, servers: str | None = None, path: str | None = None,
+                 checkpoint: str | None = None, trigger: dict | None = None):
+    """Publish ``key``/``value`` rows of a batch or a stream to ``topic``; streams need a checkpoint."""
+    if df.isStreaming:
+        return publish_stream(df, topic, checkpoint, servers, path, trigger)
+    publish(df, topic, servers, path)
+    return None
