@@ -48,7 +48,7 @@ def history_upsert(spark: SparkSession, root: str, target: str | None = None) ->
     """Merge the corrections into the history and write the merged table; returns it."""
     merged, _ = H.upsert(_history(spark, root), read_table(spark, root, "history_updates"))
     path = target or f"{run_folder(spark, 'history_upsert')}/truck_history"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -21,7 +21,7 @@ def _fit_and_save(spark: SparkSession, root: str, kind: str, target: str | None)
     rows = ML.training_rows(read_table(spark, root, "trip_steps"))
     model = ML.fit_classifier(rows, kind=kind)
     path = target or f"{run_folder(spark, f'fit_{kind}_classifier')}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model, rows
 
 

@@ -39,7 +39,7 @@ def phone_sensor_publish(spark: SparkSession, root: str, servers: str | None = N
     rows = _phone_sensor_readings(read_table(spark, root, "sensor_dumps"))
     path = target or f"{run_folder(spark, 'phone_sensor_publish')}/phone_topic"
     written = f"{path}/_readings"
-    rows.write.mode("overwrite").parquet(written)
+    rows.write.mode("errorifexists").parquet(written)
     stored = spark.read.parquet(written)
     publish(as_messages(SN.phone_message_json(stored), "key", "value", PHONE_TOPIC), PHONE_TOPIC, servers, path)
     return stored
@@ -50,5 +50,5 @@ def orientation_log_ingest(spark: SparkSession, root: str, target: str | None =
     rows = _phone_sensor_readings(read_table(spark, root, "sensor_dumps"))
     log = SN.orientation_log(rows)
     path = target or f"{run_folder(spark, 'orientation_log_ingest')}/orientation_log"
-    log.write.mode("overwrite").parquet(path)
+    log.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("device_id", "dump_id", *[f.name for f in schemas.ORIENTATION_LOG.fields])

@@ -120,7 +120,7 @@ def classifier_train_score(spark: SparkSession, root: str, out: str | None = Non
     """Fit the logistic classifier on a batch snapshot, save it, and score the steps as a stream."""
     out = out or run_folder(spark, "classifier_train_score")
     model = ML.fit_classifier(ML.training_rows(read_table(spark, root, "trip_steps")), kind="logistic")
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     saved = PipelineModel.load(f"{out}/model")
     _finish(J.score_stream(stream_table(spark, root, "trip_steps"), saved, f"{out}/scores",
                            f"{out}/_checkpoint", ONCE))
@@ -153,7 +153,7 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
         TR.round_exact_half_even("fuel_x").alias("fuel_consumed"),
     )
     staged = f"{out}/_staged"
-    readings.write.mode("overwrite").parquet(staged)
+    readings.write.mode("errorifexists").parquet(staged)
     batch = spark.read.parquet(staged)
 
     def to_topic(rows: DataFrame) -> None:

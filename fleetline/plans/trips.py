@@ -95,14 +95,14 @@ def trip_step_quarantine(spark: SparkSession, root: str, target: str | None = No
     path = target or f"{run_folder(spark, 'trip_step_quarantine')}/steps"
     v = T.validate_steps(_steps(spark, root))
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    v.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    v.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
     q = spark.read.parquet(f"{path}/outcome=quarantine")
     return q.select("vehicle_id", "seq", "engine_speed", "time_elapsed", "reason")
 
 
 def _write_table(spark: SparkSession, df: DataFrame, job: str, target: str | None) -> DataFrame:
     path = target or f"{run_folder(spark, job)}/table"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

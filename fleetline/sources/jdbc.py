@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
-              num_partitions: int = 8, properties: dict | None = None) -> DataFrame:
+              num_partitions: int = 8, properties: dict | None = None, quote: str = '"') -> DataFrame:
     """Read ``table``; with ``partition_column`` the read is split into ``num_partitions`` ranges.
 
-    The range bounds come from one ``min``/``max`` query on the table.
+    The range bounds come from one ``min``/``max`` query on the table, which
+    names the column with the database's identifier ``quote`` (ANSI ``"`` by default).
     """
     props = dict(properties or {})
     reader = spark.read.format("jdbc").option("url", url).options(**props)
     if not partition_column:
         return reader.option("dbtable", table).load()
+    q = f"{quote}{partition_column}{quote}"
     bounds = (
         spark.read.format("jdbc").option("url", url).options(**props)
-        .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
+        .option("query", f"SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {table}")
         .load().first()
     )
     lo, hi = bounds[0], bounds[1]
