@@ -21,6 +21,7 @@ def _msgs(spark, payloads):
 
 
 def test_decode_quirks(spark):
+    # Payloads made up for the test, including deliberately broken ones.
     payloads = [
         "{'timestamp': 'T', 'distance_covered': 1.5, 'engine_speed': 2, 'fuel_consumed': 3}",
         '{"timestamp": "T", "distance_covered": "1.5", "engine_speed": 2, "fuel_consumed": 3, "extra": 1}',
@@ -38,6 +39,7 @@ def test_decode_quirks(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Payloads made up for the test.
     payloads = [
         None, "junk", '{"timestamp": "2026-03-02 00:00:01", "engine_speed": 1}',
         '{"timestamp": "2026-02-30 00:00:01", "distance_covered": 1, "engine_speed": 1, "fuel_consumed": 1}',

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fleetline.operators import transforms as TF
 
+# Readings made up for the test (T0..T3 stand for any four distinct timestamps).
 ROWS = [
     ("T0", 10.0, 100.0, 1.0), ("T0", 20.0, 50.0, 1.0), ("T1", 30.0, 80.0, 1.0),
     ("T2", 45.0, 90.0, 1.0), ("T3", 45.0, 0.0, 1.0), (None, 60.0, 120.0, 1.0),
