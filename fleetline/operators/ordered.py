@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetline.session import ensure_checkpoint_dir
+
 _BLOCK = "_block"
 
 _COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -130,17 +132,23 @@ def blocked_previous(
 def assign_ids(df: DataFrame, order: Sequence[str], start: Column | int = 0, name: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` without a global window.
 
-    Rows are range-partitioned and sorted by ``order``; each partition's row
-    count (one small row per partition) gives its offset, so no task ever holds
-    more than its own range. ``order`` should be unique for a stable numbering.
+    Rows are range-partitioned and sorted by ``order``, and each row takes its
+    partition and position. Range bounds come from a sample whose input order
+    is not fixed, so the partitioned rows are checkpointed (written below
+    ``spark.checkpoint.dir``) before counting: the per-partition counts (one
+    small row per partition) and the positions then come from the same data,
+    and a lost executor cannot change the numbering. ``order`` should be
+    unique for a stable numbering.
     """
     order = list(order)
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    shuffle_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     ranged = (
-        df.repartitionByRange(max(parts, shuffle_parts), *order)
+        df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )

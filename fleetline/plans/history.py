@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetline.operators import history as H
 from fleetline.operators import messages as MO
+from fleetline.plans.monitoring import TIMED_MESSAGES_SQL
 from fleetline.session import run_folder
 from fleetline.sources.messages import as_messages, publish
 from fleetline.sources.tables import read_table
@@ -175,3 +176,31 @@ WHERE h.distance_covered IS DISTINCT FROM w.distance_covered
    OR h.engine_speed IS DISTINCT FROM w.engine_speed
    OR h.fuel_consumed IS DISTINCT FROM w.fuel_consumed
 """
+
+_STORED_MESSAGES_SQL = TIMED_MESSAGES_SQL + r""",
+stored AS (
+  SELECT topic, partition, "offset", timestamp AS broker_ts, vehicle_id,
+    date_trunc('second', payload_ts)
+      + CASE WHEN regexp_extract(ts_text, '\.(\d)', 1) >= '5' THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END
+      AS storage_ts,
+    CAST(distance_covered AS FLOAT) AS distance_covered, CAST(engine_speed AS FLOAT) AS engine_speed,
+    CAST(fuel_consumed AS FLOAT) AS fuel_consumed
+  FROM once WHERE payload_ts IS NOT NULL
+)
+"""
+
+HISTORY_APPEND_SQL = _STORED_MESSAGES_SQL + """
+SELECT (SELECT max(id) FROM truck_history) + row_number() OVER (ORDER BY broker_ts, partition, "offset") AS id,
+  vehicle_id, storage_ts AS timestamp, distance_covered, engine_speed, fuel_consumed
+FROM stored
+"""
+
+DUAL_WRITE_RECONCILE_SQL = _STORED_MESSAGES_SQL + """,
+pub AS (SELECT vehicle_id, storage_ts AS timestamp, count(*) AS published FROM stored
+        WHERE vehicle_id IS NOT NULL GROUP BY ALL),
+sto AS (SELECT vehicle_id, timestamp, count(*) AS stored FROM truck_history GROUP BY ALL)
+SELECT coalesce(p.vehicle_id, s.vehicle_id) AS vehicle_id, coalesce(p.timestamp, s.timestamp) AS timestamp,
+  coalesce(p.published, 0) AS published, coalesce(s.stored, 0) AS stored
+FROM pub p FULL OUTER JOIN sto s ON p.vehicle_id = s.vehicle_id AND p.timestamp = s.timestamp
+WHERE coalesce(p.published, 0) <> coalesce(s.stored, 0)
+"""

@@ -105,7 +105,7 @@ def vehicle_latest_message(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
-_TIMED_SQL = DECODED_MESSAGES_SQL + r""",
+TIMED_MESSAGES_SQL = DECODED_MESSAGES_SQL + r""",
 timed AS (
   SELECT *, try_cast(trim(try(decode(key))) AS BIGINT) AS vehicle_id,
     CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
@@ -116,11 +116,11 @@ timed AS (
 once AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM timed)
 """
 
-_READINGS_SQL = _TIMED_SQL + """,
+_READINGS_SQL = TIMED_MESSAGES_SQL + """,
 readings AS (SELECT * FROM once WHERE vehicle_id IS NOT NULL AND payload_ts IS NOT NULL)
 """
 
-LATE_MESSAGES_SQL = _TIMED_SQL + """
+LATE_MESSAGES_SQL = TIMED_MESSAGES_SQL + """
 SELECT partition, "offset", timezone('UTC', payload_ts) AS payload_ts, timestamp AS broker_ts,
   (epoch_us(timestamp) - epoch_us(payload_ts)) / 1e6 AS lateness_seconds
 FROM once WHERE payload_ts IS NOT NULL AND (epoch_us(timestamp) - epoch_us(payload_ts)) / 1e6 > 300
@@ -133,7 +133,7 @@ SELECT topic, partition, prev + 1 AS first_missing, "offset" - 1 AS last_missing
 FROM p WHERE "offset" - prev > 1
 """
 
-TO_STORAGE_TYPES_SQL = _TIMED_SQL + r"""
+TO_STORAGE_TYPES_SQL = TIMED_MESSAGES_SQL + r"""
 SELECT partition, "offset",
   CASE WHEN payload_ts IS NOT NULL THEN date_trunc('second', payload_ts)
        + CASE WHEN regexp_extract(ts_text, '\.(\d)', 1) >= '5' THEN INTERVAL 1 SECOND ELSE INTERVAL 0 SECOND END
@@ -149,7 +149,7 @@ SELECT topic, partition, date_trunc('minute', timestamp) AS minute, count(*) AS
 FROM truck_messages GROUP BY ALL
 """
 
-DAILY_QUALITY_SUMMARY_SQL = _TIMED_SQL + """,
+DAILY_QUALITY_SUMMARY_SQL = TIMED_MESSAGES_SQL + """,
 per AS (
   SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) OVER (PARTITION BY topic, partition, "offset") AS d,
     row_number() OVER (PARTITION BY topic, partition, "offset") AS rn,
@@ -208,7 +208,7 @@ SELECT vehicle_id, timezone('UTC', payload_ts) AS payload_ts, distance_covered,
 ) WHERE rn = 1
 """
 
-TRUCK_DECODE_QUARANTINE_SQL = _TIMED_SQL + """
+TRUCK_DECODE_QUARANTINE_SQL = TIMED_MESSAGES_SQL + """
 SELECT * FROM (
   SELECT partition, "offset", payload,
     CASE WHEN value IS NULL THEN 'no_payload'

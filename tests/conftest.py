@@ -53,4 +53,4 @@ def duck_over(folder: str):
 
 @pytest.fixture(scope="session")
 def ducks():
-    return {folder: duck_over(folder) for folder in ("sf0.01", "odd")}
+    return {folder: duck_over(folder) for folder in ("sf0.01", "odd", "sf0.1")}

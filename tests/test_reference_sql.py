@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fleetline.plans import history, monitoring, readings, streams, trips
@@ -29,6 +31,8 @@ CASES = {
     "history_trips": (history.history_trips, history.HISTORY_TRIPS_SQL),
     "history_upsert": (history.history_upsert, history.HISTORY_UPSERT_SQL),
     "upsert_change_log": (history.upsert_change_log, history.UPSERT_CHANGE_LOG_SQL),
+    "history_append": (history.history_append, history.HISTORY_APPEND_SQL),
+    "dual_write_reconcile": (history.dual_write_reconcile, history.DUAL_WRITE_RECONCILE_SQL),
     "truck_message_decode": (readings.truck_message_decode, readings.TRUCK_MESSAGE_DECODE_SQL),
     "scaled_speed": (readings.scaled_speed, readings.SCALED_SPEED_SQL),
     "distance_speed_ratio": (readings.distance_speed_ratio, readings.DISTANCE_SPEED_RATIO_SQL),
@@ -58,7 +62,10 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+FOLDERS = ["sf0.01", "odd"] + (["sf0.1"] if os.environ.get("FLEETLINE_LARGE_TESTS") else [])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(name, folder, spark, ducks):
     job, sql = CASES[name]
