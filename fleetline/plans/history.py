@@ -204,3 +204,8 @@ SELECT coalesce(p.vehicle_id, s.vehicle_id) AS vehicle_id, coalesce(p.timestamp,
 FROM pub p FULL OUTER JOIN sto s ON p.vehicle_id = s.vehicle_id AND p.timestamp = s.timestamp
 WHERE coalesce(p.published, 0) <> coalesce(s.stored, 0)
 """
+
+HISTORY_EXPORT_BY_DAY_SQL = """
+SELECT CAST(timestamp AS DATE) AS day, count(*) AS rows, min(id) AS min_id, max(id) AS max_id
+FROM truck_history GROUP BY 1
+"""

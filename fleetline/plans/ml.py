@@ -50,3 +50,20 @@ def score_readings(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a fast step and predicted class under the pinned logistic model."""
     rows = ML.training_rows(read_table(spark, root, "trip_steps"))
     return ML.score_pinned(rows).select("vehicle_id", "seq", "probability", "prediction")
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+_TRAINING_ROWS_SQL = """
+WITH steps AS (SELECT DISTINCT vehicle_id, seq, engine_speed, time_elapsed FROM trip_steps
+               WHERE engine_speed IS NOT NULL AND time_elapsed IS NOT NULL),
+rows AS (SELECT vehicle_id, seq, time_elapsed / 3600 * engine_speed AS step_distance, time_elapsed,
+                CASE WHEN engine_speed > 80 THEN 1e0 ELSE 0e0 END AS label FROM steps)
+"""
+
+TRAINING_FEATURES_SQL = _TRAINING_ROWS_SQL + "SELECT vehicle_id, seq, [step_distance, time_elapsed] AS features, label FROM rows"
+
+SCORE_READINGS_SQL = _TRAINING_ROWS_SQL + """,
+p AS (SELECT vehicle_id, seq, 1 / (1 + exp(-(0e0 + 1e0 * step_distance + (-80e0 / 3600) * time_elapsed))) AS probability
+      FROM rows)
+SELECT vehicle_id, seq, probability, CASE WHEN probability > 0.5 THEN 1e0 ELSE 0e0 END AS prediction FROM p
+"""

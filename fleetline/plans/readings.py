@@ -125,3 +125,5 @@ FROM decoded
 UNION ALL
 SELECT NULL, distance_covered / nullif(engine_speed, 0) FROM decoded
 """
+
+TRUCK_PAYLOAD_TEXT_SQL = 'SELECT partition, "offset", try(decode(value)) AS payload FROM truck_messages'

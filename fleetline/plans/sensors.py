@@ -52,3 +52,32 @@ def orientation_log_ingest(spark: SparkSession, root: str, target: str | None =
     path = target or f"{run_folder(spark, 'orientation_log_ingest')}/orientation_log"
     log.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("device_id", "dump_id", *[f.name for f in schemas.ORIENTATION_LOG.fields])
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the phone-topic jobs.
+_PHONE_FIELD_SQL = """
+    CASE WHEN o IS NOT NULL AND json_type(o, '$.{f}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(o, '$.{f}') AS DOUBLE) END AS {f}"""
+DECODED_PHONE_SQL = """
+WITH raw AS (SELECT *, try(decode(value)) AS payload FROM phone_messages),
+obj AS (
+  SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS o FROM raw
+),
+decoded AS (
+  SELECT partition, "offset", key, try_cast(trim(try(decode(key))) AS BIGINT) AS device_id, timestamp AS ts,
+""" + ",".join(_PHONE_FIELD_SQL.format(f=f) for f in schemas.PHONE_FIELDS) + """
+  FROM obj
+)
+"""
+
+PHONE_STREAM_DECODE_SQL = DECODED_PHONE_SQL + (
+    "SELECT device_id, ts, " + ", ".join(schemas.PHONE_FIELDS) + " FROM decoded"
+)
+
+DEVICE_MOTION_PER_MINUTE_SQL = DECODED_PHONE_SQL + """,
+once AS (SELECT DISTINCT ON (partition, "offset") * FROM decoded WHERE key IS NOT NULL)
+SELECT device_id, date_trunc('minute', ts) AS minute, count(*) AS messages,
+  count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL) AS accel_readings,
+  avg(sqrt(x * x + y * y + z * z)) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL) AS avg_accel
+FROM once GROUP BY ALL
+"""

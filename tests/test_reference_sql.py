@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from fleetline.plans import history, monitoring, readings, streams, trips
+from fleetline.plans import history, ml, monitoring, readings, sensors, streams, trips
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -32,6 +32,12 @@ CASES = {
     "history_upsert": (history.history_upsert, history.HISTORY_UPSERT_SQL),
     "upsert_change_log": (history.upsert_change_log, history.UPSERT_CHANGE_LOG_SQL),
     "history_append": (history.history_append, history.HISTORY_APPEND_SQL),
+    "history_export_by_day": (history.history_export_by_day, history.HISTORY_EXPORT_BY_DAY_SQL),
+    "truck_payload_text": (readings.truck_payload_text, readings.TRUCK_PAYLOAD_TEXT_SQL),
+    "phone_stream_decode": (streams.phone_stream_decode, sensors.PHONE_STREAM_DECODE_SQL),
+    "device_motion_per_minute": (streams.device_motion_per_minute, sensors.DEVICE_MOTION_PER_MINUTE_SQL),
+    "training_features": (ml.training_features, ml.TRAINING_FEATURES_SQL),
+    "score_readings": (ml.score_readings, ml.SCORE_READINGS_SQL),
     "dual_write_reconcile": (history.dual_write_reconcile, history.DUAL_WRITE_RECONCILE_SQL),
     "truck_message_decode": (readings.truck_message_decode, readings.TRUCK_MESSAGE_DECODE_SQL),
     "scaled_speed": (readings.scaled_speed, readings.SCALED_SPEED_SQL),
