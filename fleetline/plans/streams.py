@@ -24,7 +24,7 @@ from fleetline.session import run_folder
 from fleetline.sources.dual import dual_write
 from fleetline.sources.files import read_csv_output
 from fleetline.sources.messages import as_messages, publish
-from fleetline.sources.table_sink import read_stream_table, table_stream_append
+from fleetline.sources.table_sink import read_latest, read_stream_table, table_stream_append
 from fleetline.sources.tables import read_table, stream_table
 from fleetline.streaming import etl
 from fleetline.streaming import jobs as J
@@ -79,7 +79,7 @@ def device_motion_per_minute(spark: SparkSession, root: str, out: str | None = N
     out = out or run_folder(spark, "device_motion_per_minute")
     _finish(J.device_motion_stream(stream_table(spark, root, "phone_messages"), f"{out}/motion",
                                    f"{out}/_checkpoint", ONCE))
-    return spark.read.parquet(f"{out}/motion")
+    return read_latest(spark, f"{out}/motion", ["device_id", "minute"])
 
 
 def speed_per_minute(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def speed_per_minute(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or run_folder(spark, "speed_per_minute")
     _finish(J.speed_per_minute_stream(stream_table(spark, root, "truck_messages"), f"{out}/speeds",
                                       f"{out}/_checkpoint", ONCE))
-    return spark.read.parquet(f"{out}/speeds")
+    return read_latest(spark, f"{out}/speeds", ["vehicle_id", "minute"])
 
 
 def vehicle_latest_message(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def vehicle_latest_message(spark: SparkSession, root: str, out: str | None = Non
     out = out or run_folder(spark, "vehicle_latest_message")
     _finish(J.latest_message_stream(stream_table(spark, root, "truck_messages"), f"{out}/latest",
                                     f"{out}/_checkpoint", ONCE))
-    return spark.read.parquet(f"{out}/latest")
+    return read_latest(spark, f"{out}/latest", ["vehicle_id"])
 
 
 def fast_self_join_watermarked(spark: SparkSession, root: str, out: str | None = None,

@@ -35,3 +35,31 @@ def table_stream_append(stream: DataFrame, path: str, checkpoint: str, trigger:
 def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows without the batch partition column."""
     return spark.read.parquet(path).drop(BATCH_COLUMN)
+
+
+def changelog_stream(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Keep an aggregate's current result as a change log at ``path``.
+
+    The aggregation runs in update mode: each micro-batch writes only the
+    groups it changed, as partition ``batch_id=N`` (replayed batches overwrite
+    their own partition). ``read_latest`` gives the current table.
+    """
+    w = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: write_batch(b, i, path))
+        .option("checkpointLocation", checkpoint)
+    )
+    return w.trigger(**(trigger or {"processingTime": "15 seconds"})).start()
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The latest version of each key in a change log written by ``changelog_stream``.
+
+    One partial aggregate per key: the row of the highest batch id wins.
+    """
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])

@@ -14,6 +14,7 @@ from fleetline.operators import ml as ML
 from fleetline.operators import sensors as SN
 from fleetline.operators import stats as S
 from fleetline.operators import transforms as TF
+from fleetline.sources.table_sink import changelog_stream
 from fleetline.streaming.state import stream_trip_totals
 
 TRIGGER = {"processingTime": "15 seconds"}
@@ -29,23 +30,9 @@ def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, mode
     )
 
 
-def _replace_table(path: str):
-    """foreachBatch writer that replaces a small result table with each batch's full result."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def _start_state_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return (
-        df.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or TRIGGER))
-        .start()
-    )
+    """Keep an aggregate's result at ``path`` as a change log (see ``changelog_stream``)."""
+    return changelog_stream(df, path, checkpoint, trigger or TRIGGER)
 
 
 def dedup_stream(messages: DataFrame, path: str, checkpoint: str, watermark: str | None = "6 hours",
@@ -61,7 +48,7 @@ def phone_decode_stream(messages: DataFrame, path: str, checkpoint: str, trigger
 
 def device_motion_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                          watermark: str | None = None) -> StreamingQuery:
-    """Keep the per-device, per-minute motion table at ``path`` up to date.
+    """Keep the per-device, per-minute motion table at ``path`` up to date (a change log).
 
     Without ``watermark`` every message counts, however late, and the state
     holds every (device, minute) group; with it, groups older than the

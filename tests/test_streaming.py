@@ -112,3 +112,20 @@ def test_fit_on_stream_raises(spark):
     )
     with pytest.raises(ValueError):
         ML.fit_classifier(src)
+
+
+def test_changelog_aggregate_equals_batch_across_batches(spark, workdir):
+    from fleetline.operators import stats as S
+    from fleetline.sources.table_sink import read_latest
+
+    msgs = spark.read.parquet(f"{data_dir('sf0.01')}/truck_messages.parquet")
+    parts = _land(msgs, f"{workdir}/prep", "truck_messages", "offset", [(0, 700), (700, 1400), (1400, 10**12)])
+    landing = f"{workdir}/landing"
+    _stage(spark, parts, landing)
+    src = message_source(spark, path=landing, files_per_trigger=1)
+    _run(J.speed_per_minute_stream(src, f"{workdir}/out", f"{workdir}/ck", ONCE))
+    log = spark.read.parquet(f"{workdir}/out")
+    assert log.select("batch_id").distinct().count() == 3
+    got = read_latest(spark, f"{workdir}/out", ["vehicle_id", "minute"]).toPandas()
+    want = S.speed_per_minute(MO.keyed_readings(msgs)).toPandas()
+    assert_same_rows(got[list(want.columns)], want)
