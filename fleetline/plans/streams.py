@@ -113,7 +113,7 @@ def stream_trip_totals(spark: SparkSession, root: str, out: str | None = None) -
     q = J.trip_totals_stream(stream_table(spark, root, "trip_steps"), read_table(spark, root, "truck_history"),
                              f"{out}/totals", f"{out}/_checkpoint", ONCE)
     _finish(q)
-    return spark.read.parquet(f"{out}/totals")
+    return J.read_trip_totals(spark, f"{out}/totals")
 
 
 def classifier_train_score(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetline.operators import ml as ML
 from fleetline.operators import sensors as SN
 from fleetline.operators import stats as S
 from fleetline.operators import transforms as TF
-from fleetline.sources.table_sink import changelog_stream
+from fleetline.sources.table_sink import changelog_stream, read_latest, write_batch
 from fleetline.streaming.state import stream_trip_totals
 
 TRIGGER = {"processingTime": "15 seconds"}
@@ -92,8 +92,23 @@ def watermarked_self_join_stream(messages: DataFrame, path: str, checkpoint: str
 
 def trip_totals_stream(steps: DataFrame, history: DataFrame | None, path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Write stream trip totals (see ``stream_trip_totals``) to ``path``."""
-    return _start(stream_trip_totals(steps, history), path, checkpoint, trigger)
+    """Write stream trip totals (see ``stream_trip_totals``) to ``path`` as a change log.
+
+    Each micro-batch's row versions go to their own partition; ``read_trip_totals``
+    gives the current live rows.
+    """
+    w = (
+        stream_trip_totals(steps, history)
+        .writeStream.foreachBatch(lambda b, i: write_batch(b, i, path))
+        .option("checkpointLocation", checkpoint)
+    )
+    return w.trigger(**(trigger or TRIGGER)).start()
+
+
+def read_trip_totals(spark, path: str) -> DataFrame:
+    """Current trip totals: the latest version of each (vehicle_id, seq), live rows only."""
+    latest = read_latest(spark, path, ["vehicle_id", "seq"])
+    return latest.where("live").drop("live")
 
 
 def score_stream(steps: DataFrame, model: PipelineModel, path: str, checkpoint: str,

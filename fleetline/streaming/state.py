@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 from decimal import Decimal, ROUND_HALF_UP, getcontext
@@ -16,14 +17,16 @@ from fleetline.functions import trip as TR
 from fleetline.operators.trip import resume_seeds
 
 TOTALS_SCHEMA = (
-    "vehicle_id long, seq long, distance_covered double, fuel_consumed double, fuel_remaining double"
+    "vehicle_id long, seq long, distance_covered double, fuel_consumed double, fuel_remaining double, live boolean"
 )
-# Per vehicle: last step applied, exact totals as decimal text, fuel of this run, stop flag.
-STATE_SCHEMA = "last_seq long, distance string, fuel string, run_fuel string, stopped boolean, late long"
-
-# The state function runs in Python workers: ship this module's code with it
-# so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+# Per vehicle: totals through the last sealed step (exact decimal text), whether the
+# tank ran dry there, the newest seq seen, late-step count, and the unsealed tail
+# as JSON [[seq, km, litres], ...] of exact step values.
+STATE_SCHEMA = (
+    "sealed_seq long, distance string, fuel string, run_fuel string, stopped boolean, "
+    "max_seq long, late long, tail string"
+)
+SLACK = 10_000  # seq units a step may arrive behind its vehicle's newest step and still be placed
 
 getcontext().prec = 60
 _QUANTUM = Decimal(1).scaleb(-18)
@@ -47,57 +50,88 @@ def _step_values(pdf: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
     return km, km * rate
 
 
-def _trip_totals_fn(capacity: float):
+def _trip_totals_fn(capacity: float, slack: int):
     cap = Decimal(repr(float(capacity)))
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
-            last_seq, dist, fuel, run_fuel, stopped, late = state.get
+            sealed_seq, dist, fuel, run_fuel, stopped, max_seq, late, tail_json = state.get
             dist, fuel, run_fuel = Decimal(dist), Decimal(fuel), Decimal(run_fuel)
+            tail = {int(q): (Decimal(k), Decimal(l)) for q, k, l in json.loads(tail_json)}
         else:
             first = pdf.iloc[0]
-            last_seq, stopped, late = None, False, 0
-            dist = _exact(first["seed_distance"])
-            fuel = _exact(first["seed_fuel"])
-            run_fuel = Decimal(0)
-        pdf = pdf.drop_duplicates("seq").sort_values("seq")
-        if last_seq is not None:
-            behind = pdf["seq"] <= last_seq
-            late += int(behind.sum())
-            pdf = pdf[~behind]
+            sealed_seq, stopped, max_seq, late, tail = None, False, None, 0, {}
+            dist, fuel, run_fuel = _exact(first["seed_distance"]), _exact(first["seed_fuel"]), Decimal(0)
         km, litres = _step_values(pdf)
-        out = []
+        fresh = []
         for seq, k, l in zip(pdf["seq"].tolist(), km.tolist(), litres.tolist()):
-            last_seq = seq
-            if stopped:
+            seq = int(seq)
+            if stopped or seq in tail:
+                continue  # after an empty tank, or a repeat of a step already placed
+            if sealed_seq is not None and seq <= sealed_seq:
+                late += 1  # behind the sealed steps: it can no longer be placed
                 continue
-            dk, dl = _exact(k), _exact(l)
-            dist += dk
-            fuel += dl
-            run_fuel += dl
-            left = cap - run_fuel
-            if left <= 0:
+            tail[seq] = (_exact(k), _exact(l))
+            fresh.append(seq)
+            max_seq = seq if max_seq is None else max(max_seq, seq)
+        out = []
+        if fresh and not stopped:
+            # Replay the tail from the sealed totals; emit a new version of every row
+            # from the earliest new step on (later rows' totals or liveness may change).
+            since = min(fresh)
+            d, f, r, dry = dist, fuel, run_fuel, False
+            for seq in sorted(tail):
+                k, l = tail[seq]
+                d, f, r = d + k, f + l, r + l
+                left = cap - r
+                dry = dry or left <= 0
+                if seq >= since:
+                    out.append((key[0], seq, float(d), float(f), float(left), not dry))
+        # Seal the steps more than ``slack`` behind the newest one.
+        limit = None if max_seq is None else max_seq - slack
+        for seq in sorted(tail):
+            if stopped or limit is None or seq > limit:
+                break
+            k, l = tail.pop(seq)
+            dist, fuel, run_fuel = dist + k, fuel + l, run_fuel + l
+            sealed_seq = seq
+            if cap - run_fuel <= 0:
                 stopped = True
-                continue
-            out.append((key[0], seq, float(dist), float(fuel), float(left)))
-        if last_seq is not None:
-            state.update((int(last_seq), str(dist), str(fuel), str(run_fuel), bool(stopped), int(late)))
-        yield pd.DataFrame(out, columns=["vehicle_id", "seq", "distance_covered", "fuel_consumed", "fuel_remaining"])
+        if stopped:
+            tail = {}
+        state.update(
+            (
+                sealed_seq,
+                str(dist),
+                str(fuel),
+                str(run_fuel),
+                bool(stopped),
+                max_seq,
+                int(late),
+                json.dumps([[q, str(k), str(l)] for q, (k, l) in sorted(tail.items())]),
+            )
+        )
+        yield pd.DataFrame(
+            out, columns=["vehicle_id", "seq", "distance_covered", "fuel_consumed", "fuel_remaining", "live"]
+        )
 
     return update
 
 
 def stream_trip_totals(steps: DataFrame, history: DataFrame | None = None,
-                       capacity: float = TR.TANK_CAPACITY) -> DataFrame:
+                       capacity: float = TR.TANK_CAPACITY, slack: int = SLACK) -> DataFrame:
     """Carry each vehicle's distance and fuel across micro-batches; stop at an empty tank.
 
-    Seeds come from ``history`` (a batch table) by a stream-static join. Within
-    a micro-batch a vehicle's steps are applied in ``seq`` order; repeats of an
-    applied step are ignored. A step arriving after a later step of the same
-    vehicle was applied in an earlier micro-batch cannot be placed and is
-    counted in the state's ``late`` field instead of being applied. After a
-    restart on the same checkpoint, totals continue and the tank is not refilled.
+    Seeds come from ``history`` (a batch table) by a stream-static join. Each
+    vehicle keeps its steps within ``slack`` seq units of its newest step
+    unsealed, so a step arriving late and out of order is still placed: the
+    totals from that step on are recomputed and re-emitted as new versions
+    (``live`` false where the tank is now empty). Write the output as a change
+    log and read the latest version per (vehicle_id, seq), keeping live rows.
+    Steps further behind than ``slack`` are counted in the state's ``late``.
+    After a restart on the same checkpoint, totals continue and the tank is not
+    refilled.
     """
     s = steps.select("vehicle_id", "seq", "engine_speed", "time_elapsed")
     if history is not None:
@@ -112,5 +146,5 @@ def stream_trip_totals(steps: DataFrame, history: DataFrame | None = None,
             "seed_fuel", F.lit(None).cast("double")
         )
     return s.groupBy("vehicle_id").applyInPandasWithState(
-        _trip_totals_fn(capacity), TOTALS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _trip_totals_fn(capacity, slack), TOTALS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -95,7 +95,7 @@ def test_trip_totals_stream_equals_batch_and_resumes(spark, workdir):
     _stage(spark, parts[2:], landing)
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
     _run(J.trip_totals_stream(src, history, out, ck, ONCE))
-    got = spark.read.parquet(out).toPandas()
+    got = J.read_trip_totals(spark, out).toPandas()
     kept = T.until_tank_empty(T.resume_totals(T.running_totals(steps), history))
     want = kept.select(
         "vehicle_id", "seq", F.col("distance_x").cast("double").alias("distance_covered"),
@@ -129,3 +129,30 @@ def test_changelog_aggregate_equals_batch_across_batches(spark, workdir):
     got = read_latest(spark, f"{workdir}/out", ["vehicle_id", "minute"]).toPandas()
     want = S.speed_per_minute(MO.keyed_readings(msgs)).toPandas()
     assert_same_rows(got[list(want.columns)], want)
+
+
+def test_trip_totals_stream_places_out_of_order_steps(spark, workdir):
+    root = data_dir("sf0.01")
+    steps = spark.read.parquet(f"{root}/trip_steps.parquet")
+    history = spark.read.parquet(f"{root}/truck_history.parquet")
+    # Files cut by a hash of the step, so every micro-batch mixes early and late steps.
+    mixed = steps.withColumn("_f", F.pmod(F.xxhash64("vehicle_id", "seq"), F.lit(4)))
+    parts = _land(mixed, f"{workdir}/prep", "trip_steps", "_f", [(0, 1), (1, 2), (2, 3), (3, 4)])
+    landing, out, ck = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/ck"
+    _stage(spark, parts, landing)
+    src = spark.readStream.schema(steps.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    from fleetline.streaming.state import stream_trip_totals as totals_op
+    from fleetline.sources.table_sink import write_batch
+
+    q = (totals_op(src, history, slack=10**9).writeStream
+         .foreachBatch(lambda b, i: write_batch(b, i, out)).option("checkpointLocation", ck)
+         .trigger(availableNow=True).start())
+    _run(q)
+    got = J.read_trip_totals(spark, out).toPandas()
+    kept = T.until_tank_empty(T.resume_totals(T.running_totals(steps), history))
+    want = kept.select(
+        "vehicle_id", "seq", F.col("distance_x").cast("double").alias("distance_covered"),
+        F.col("fuel_x").cast("double").alias("fuel_consumed"), T.remaining_x().cast("double").alias("fuel_remaining"),
+    ).toPandas()
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 4
+    assert_same_rows(got[list(want.columns)], want, rel=1e-12, abs_=1e-9)
