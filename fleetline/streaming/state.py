@@ -28,6 +28,10 @@ STATE_SCHEMA = (
 )
 SLACK = 10_000  # seq units a step may arrive behind its vehicle's newest step and still be placed
 
+# The state function runs in Python workers: ship the package's code with it
+# so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
 getcontext().prec = 60
 _QUANTUM = Decimal(1).scaleb(-18)
 _RISE = round(TR.FUEL_RATE_POINTS[1][1] - TR.FUEL_RATE_POINTS[0][1], 12)
