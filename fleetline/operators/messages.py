@@ -6,6 +6,7 @@ on a table export and on a live stream alike.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,26 @@ TRACE = ["partition", "offset"]
 OFFSET_BLOCK = 1 << 20  # offsets per block when scanning a partition's offsets in order
 
 
+def with_decoded(df: DataFrame, *keep) -> DataFrame:
+    """The ``keep`` columns plus ``_r``, the reading decoded from ``value``, parsed once.
+
+    An observed-metrics node (``messages`` and ``undecodable`` counts of the
+    run, reported with the query's metrics) sits on the decoded rows. Catalyst
+    does not push filters through it, so a filter on a decoded field reads the
+    parsed struct instead of running the JSON parser again.
+    """
+    out = df.select(*keep, M.decode_reading("value").alias("_r"))
+    r = F.col("_r")
+    undecodable = (
+        r["timestamp"].isNull() & r["distance_covered"].isNull() & r["engine_speed"].isNull() & r["fuel_consumed"].isNull()
+    )
+    return out.observe(
+        f"truck_decode_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(undecodable, F.lit(1))).alias("undecodable"),
+    )
+
+
 def payload_text(df: DataFrame, keep: Sequence[str] = TRACE) -> DataFrame:
     """Each message's payload as UTF-8 text, with only the ``keep`` columns of metadata."""
     return df.select(*keep, M.payload_text("value").alias("payload"))
@@ -28,7 +49,7 @@ def payload_text(df: DataFrame, keep: Sequence[str] = TRACE) -> DataFrame:
 
 def decode_readings(df: DataFrame, keep: Sequence[str] = TRACE) -> DataFrame:
     """Decode truck payloads against the fixed reading schema, keeping bad input as nulls."""
-    return df.select(*keep, M.decode_reading("value").alias("_r")).select(*keep, "_r.*")
+    return with_decoded(df, *keep).select(*keep, "_r.*")
 
 
 def flatten_record(df: DataFrame, column: str) -> DataFrame:
@@ -39,12 +60,13 @@ def flatten_record(df: DataFrame, column: str) -> DataFrame:
 
 def with_reading(df: DataFrame) -> DataFrame:
     """Message position, key, broker time (``broker_ts``), ``vehicle_id`` and the decoded fields."""
-    return df.withColumn("_r", M.decode_reading("value")).select(
+    d = with_decoded(df, "topic", "partition", "offset", "key", F.col("timestamp").alias("broker_ts"))
+    return d.select(
         "topic",
         "partition",
         "offset",
         "key",
-        F.col("timestamp").alias("broker_ts"),
+        "broker_ts",
         M.key_to_id("key").alias("vehicle_id"),
         *[F.col("_r")[f].alias(f) for f in schemas.READING_FIELDS],
     )
@@ -70,11 +92,11 @@ def keyed_readings(df: DataFrame, require: Sequence[str] = ()) -> DataFrame:
     any column in ``require`` are dropped *before* the dedup shuffle, which is
     safe because copies of a topic position are identical.
     """
-    r = df.withColumn("_r", M.decode_reading("value")).select(
+    r = with_decoded(df, "partition", "offset", "topic", F.col("timestamp").alias("broker_ts"), "key").select(
         "partition",
         "offset",
         "topic",
-        F.col("timestamp").alias("broker_ts"),
+        "broker_ts",
         M.key_to_id("key").alias("vehicle_id"),
         TM.payload_time_utc(F.col("_r")["timestamp"]).alias("payload_ts"),
         *[F.col("_r")[f].alias(f) for f in schemas.MEASURES],
@@ -121,9 +143,9 @@ def validate_readings(df: DataFrame) -> DataFrame:
     (all four fields null), ``missing_field`` (some field null), ``bad_timestamp``
     (not ``YYYY-MM-DD HH:MM:SS[.f{1,6}]`` naming a real calendar time).
     """
-    d = df.select(
-        "partition", "offset", M.payload_text("value").alias("payload"), M.decode_reading("value").alias("_r")
-    ).select("partition", "offset", "payload", "_r.*")
+    d = with_decoded(df, "partition", "offset", M.payload_text("value").alias("payload")).select(
+        "partition", "offset", "payload", "_r.*"
+    )
     fields = [F.col(f) for f in schemas.READING_FIELDS]
     all_null = _all(f.isNull() for f in fields)
     any_null = _any(f.isNull() for f in fields)
@@ -138,12 +160,12 @@ def validate_readings(df: DataFrame) -> DataFrame:
 
 def late_messages(df: DataFrame, lag_seconds: float = 300.0) -> DataFrame:
     """Distinct messages that reached the broker more than ``lag_seconds`` after their payload time."""
-    d = df.withColumn("_r", M.decode_reading("value")).select(
+    d = with_decoded(df, "topic", "partition", "offset", F.col("timestamp").alias("broker_ts")).select(
         "topic",
         "partition",
         "offset",
         TM.payload_time_utc(F.col("_r")["timestamp"]).alias("payload_ts"),
-        F.col("timestamp").alias("broker_ts"),
+        "broker_ts",
     )
     d = d.withColumn("lateness_seconds", TM.seconds_between("broker_ts", "payload_ts"))
     late = d.where(F.col("lateness_seconds") > F.lit(float(lag_seconds)))
@@ -186,11 +208,11 @@ def storage_rows(messages: DataFrame) -> DataFrame:
 
     Messages whose storage timestamp is null are left out (before the dedup).
     """
-    d = messages.withColumn("_r", M.decode_reading("value")).select(
+    d = with_decoded(messages, "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "key").select(
         "topic",
         "partition",
         "offset",
-        F.col("timestamp").alias("broker_ts"),
+        "broker_ts",
         M.key_to_id("key").alias("vehicle_id"),
         TM.storage_time(F.col("_r")["timestamp"]).alias("timestamp"),
         *[M.storage_measure(F.col("_r")[c]).alias(c) for c in schemas.MEASURES],

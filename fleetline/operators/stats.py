@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetline.functions import messages as M
 from fleetline.functions import time as TM
-from fleetline.operators.messages import POSITION, keyed_readings
+from fleetline.operators.messages import POSITION, keyed_readings, with_decoded
 from fleetline.operators.ordered import blocked_previous, blocked_running
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
@@ -140,11 +140,11 @@ def topic_rate_per_minute(messages: DataFrame) -> DataFrame:
 
 def lateness(messages: DataFrame) -> DataFrame:
     """Distinct messages with a parsable payload time and their broker delay in seconds."""
-    d = messages.withColumn("_r", M.decode_reading("value")).select(
+    d = with_decoded(messages, "topic", "partition", "offset", F.col("timestamp").alias("broker_ts")).select(
         "topic",
         "partition",
         "offset",
-        F.col("timestamp").alias("broker_ts"),
+        "broker_ts",
         TM.payload_time_utc(F.col("_r")["timestamp"]).alias("payload_ts"),
     )
     d = d.where(F.col("payload_ts").isNotNull()).dropDuplicates(POSITION)

@@ -72,7 +72,7 @@ def speeding_episodes(spark: SparkSession, root: str) -> DataFrame:
 def speed_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile speed per vehicle."""
     r = _messages(spark, root)
-    d = r.withColumn("_r", MO.M.decode_reading("value")).select(
+    d = MO.with_decoded(r, "topic", "partition", "offset", "key").select(
         "topic", "partition", "offset", MO.M.key_to_id("key").alias("vehicle_id"), F.col("_r.engine_speed")
     )
     d = d.where(F.col("vehicle_id").isNotNull() & F.col("engine_speed").isNotNull()).dropDuplicates(MO.POSITION)

@@ -70,10 +70,10 @@ def latest_message_stream(messages: DataFrame, path: str, checkpoint: str, trigg
 
     Copies of a message cannot change a maximum, so no dedup state is needed.
     """
-    d = messages.withColumn("_r", M.decode_reading("value")).select(
+    d = MO.with_decoded(messages, "partition", "offset", F.col("timestamp").alias("broker_ts"), "key").select(
         "partition",
         "offset",
-        F.col("timestamp").alias("broker_ts"),
+        "broker_ts",
         M.key_to_id("key").alias("vehicle_id"),
         TM.payload_time_utc(F.col("_r")["timestamp"]).alias("payload_ts"),
         F.col("_r.distance_covered"),
