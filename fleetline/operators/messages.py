@@ -22,15 +22,19 @@ TRACE = ["partition", "offset"]
 OFFSET_BLOCK = 1 << 20  # offsets per block when scanning a partition's offsets in order
 
 
-def with_decoded(df: DataFrame, *keep) -> DataFrame:
-    """The ``keep`` columns plus ``_r``, the reading decoded from ``value``, parsed once.
-
-    An observed-metrics node (``messages`` and ``undecodable`` counts of the
-    run, reported with the query's metrics) sits on the decoded rows. Catalyst
-    does not push filters through it, so a filter on a decoded field reads the
-    parsed struct instead of running the JSON parser again.
+def with_decoded(df: DataFrame, *keep, once: bool = True) -> DataFrame:
+    """The ``keep`` columns plus ``_r``, the reading decoded from ``value``.
+
+    With ``once`` (for rows that are filtered on decoded fields next), an
+    observed-metrics node (``messages`` and ``undecodable`` counts of the run,
+    reported with the query's metrics) sits on the decoded rows. Catalyst does
+    not push filters through it, so a filter on a decoded field reads the
+    parsed struct instead of running the JSON parser again. Without a filter
+    the node only costs time, so plain decoding leaves it out.
     """
     out = df.select(*keep, M.decode_reading("value").alias("_r"))
+    if not once:
+        return out
     r = F.col("_r")
     undecodable = (
         r["timestamp"].isNull() & r["distance_covered"].isNull() & r["engine_speed"].isNull() & r["fuel_consumed"].isNull()
@@ -47,9 +51,12 @@ def payload_text(df: DataFrame, keep: Sequence[str] = TRACE) -> DataFrame:
     return df.select(*keep, M.payload_text("value").alias("payload"))
 
 
-def decode_readings(df: DataFrame, keep: Sequence[str] = TRACE) -> DataFrame:
-    """Decode truck payloads against the fixed reading schema, keeping bad input as nulls."""
-    return with_decoded(df, *keep).select(*keep, "_r.*")
+def decode_readings(df: DataFrame, keep: Sequence[str] = TRACE, filtered: bool = False) -> DataFrame:
+    """Decode truck payloads against the fixed reading schema, keeping bad input as nulls.
+
+    Pass ``filtered`` when decoded fields are filtered next (see ``with_decoded``).
+    """
+    return with_decoded(df, *keep, once=filtered).select(*keep, "_r.*")
 
 
 def flatten_record(df: DataFrame, column: str) -> DataFrame:

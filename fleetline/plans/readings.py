@@ -9,8 +9,8 @@ from fleetline.operators import transforms as TF
 from fleetline.sources.tables import read_table
 
 
-def _decoded(spark: SparkSession, root: str) -> DataFrame:
-    return MO.decode_readings(read_table(spark, root, "truck_messages"), keep=())
+def _decoded(spark: SparkSession, root: str, filtered: bool = False) -> DataFrame:
+    return MO.decode_readings(read_table(spark, root, "truck_messages"), keep=(), filtered=filtered)
 
 
 def truck_payload_text(spark: SparkSession, root: str) -> DataFrame:
@@ -35,12 +35,12 @@ def distance_speed_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def fast_readings(spark: SparkSession, root: str, threshold: float = 80.0) -> DataFrame:
     """Readings faster than ``threshold`` km/h."""
-    return TF.speed_filter(_decoded(spark, root), threshold)
+    return TF.speed_filter(_decoded(spark, root, filtered=True), threshold)
 
 
 def fast_reading_self_join(spark: SparkSession, root: str) -> DataFrame:
     """For each fast reading, every speed reported under exactly the same timestamp text."""
-    return TF.fast_self_join(_decoded(spark, root))
+    return TF.fast_self_join(_decoded(spark, root, filtered=True))
 
 
 def fast_self_join_per_vehicle(spark: SparkSession, root: str) -> DataFrame:

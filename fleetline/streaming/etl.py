@@ -58,7 +58,7 @@ def etl_outputs(messages: DataFrame) -> dict[str, DataFrame]:
         "enriched_readings": TF.scale_speed(decoded),
         "distance_ratio": TF.distance_speed_ratio(decoded).select("distance_engine_ratio"),
         "derived_union": TF.derived_union(decoded),
-        "fast_self_join": TF.fast_self_join(decoded),
+        "fast_self_join": TF.fast_self_join(MO.decode_readings(messages, keep=(), filtered=True)),
     }
 
 

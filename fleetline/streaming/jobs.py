@@ -86,7 +86,7 @@ def latest_message_stream(messages: DataFrame, path: str, checkpoint: str, trigg
 def watermarked_self_join_stream(messages: DataFrame, path: str, checkpoint: str, watermark: str = "10 minutes",
                                  trigger: dict | None = None) -> StreamingQuery:
     """Self-join of fast readings on timestamp text and event time, with bounded join state."""
-    decoded = MO.decode_readings(messages, keep=())
+    decoded = MO.decode_readings(messages, keep=(), filtered=True)
     return _start(TF.fast_self_join(decoded, watermark=watermark), path, checkpoint, trigger)
 
 
