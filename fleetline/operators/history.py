@@ -167,3 +167,26 @@ def day_summary(exported: DataFrame) -> DataFrame:
     return exported.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
     )
+
+
+def daily_report(history: DataFrame, min_gap: int = 1800, block_seconds: int = TIME_BLOCK_SECONDS) -> DataFrame:
+    """Per vehicle and reading date: readings, km and litres from the cumulative values, and gaps opened that day.
+
+    ``gaps`` counts reporting gaps longer than ``min_gap`` seconds whose
+    earlier reading falls on that date.
+    """
+    dist = F.col("distance_covered").cast("double")
+    fuel = F.col("fuel_consumed").cast("double")
+    days = history.groupBy("vehicle_id", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        (F.max(dist) - F.min(dist)).alias("km"),
+        (F.max(fuel) - F.min(fuel)).alias("litres"),
+    )
+    gaps = (
+        reporting_gaps(history, min_gap, block_seconds)
+        .groupBy("vehicle_id", F.to_date("gap_start").alias("day"))
+        .agg(F.count(F.lit(1)).alias("gaps"))
+    )
+    return days.join(gaps, ["vehicle_id", "day"], "left").select(
+        "vehicle_id", "day", "readings", "km", "litres", F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps")
+    )

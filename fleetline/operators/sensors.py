@@ -12,6 +12,7 @@ from fleetline import schemas
 from fleetline.functions import messages as M
 from fleetline.functions import sensors as SN
 from fleetline.functions import time as TM
+from fleetline.operators.ordered import blocked_previous
 
 PHONE_FIELDS = schemas.PHONE_FIELDS
 
@@ -113,3 +114,26 @@ def orientation_log(readings: DataFrame) -> DataFrame:
         F.col("pitch").cast("float").alias("pitch"),
         F.col("azimuth").cast("float").alias("yaw"),
     )
+
+
+DEVICE_BLOCK_US = 3_600_000_000  # broker-time span of one block of a device's messages
+
+
+def device_gaps(messages: DataFrame, min_gap_seconds: float = 300.0) -> DataFrame:
+    """Per phone device, consecutive distinct broker times more than ``min_gap_seconds`` apart.
+
+    Messages without a device key are left out. A device's times are read in
+    order in one-hour blocks, so a device sending a large share of the topic is
+    not gathered into one task.
+    """
+    times = (
+        messages.select(M.key_to_id("key").alias("device_id"), F.col("timestamp").alias("ts"))
+        .where(F.col("device_id").isNotNull())
+        .distinct()
+    )
+    block = F.floor(F.unix_micros("ts") / F.lit(DEVICE_BLOCK_US))
+    prev = blocked_previous(times, ["device_id"], ["ts"], block, ["ts"])
+    gap = TM.seconds_between("ts", "prev_ts")
+    return prev.where(gap > F.lit(float(min_gap_seconds))).select(
+        "device_id", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"), gap.alias("gap_seconds")
+    )

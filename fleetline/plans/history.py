@@ -35,6 +35,11 @@ def reporting_gaps(spark: SparkSession, root: str, min_gap: int = 1800) -> DataF
     return H.reporting_gaps(_history(spark, root), min_gap)
 
 
+def vehicle_daily_report(spark: SparkSession, root: str, min_gap: int = 1800) -> DataFrame:
+    """Per vehicle and day of stored readings: readings, distance, fuel and reporting gaps opened."""
+    return H.daily_report(_history(spark, root), min_gap)
+
+
 def history_timestamp_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Stored timestamps shared by several rows (one key to a timestamp-keyed upsert)."""
     return H.timestamp_collisions(_history(spark, root))
@@ -209,3 +214,20 @@ HISTORY_EXPORT_BY_DAY_SQL = """
 SELECT CAST(timestamp AS DATE) AS day, count(*) AS rows, min(id) AS min_id, max(id) AS max_id
 FROM truck_history GROUP BY 1
 """
+
+VEHICLE_DAILY_REPORT_SQL = """
+WITH days AS (
+  SELECT vehicle_id, CAST(timestamp AS DATE) AS day, count(*) AS readings,
+    max(CAST(distance_covered AS DOUBLE)) - min(CAST(distance_covered AS DOUBLE)) AS km,
+    max(CAST(fuel_consumed AS DOUBLE)) - min(CAST(fuel_consumed AS DOUBLE)) AS litres
+  FROM truck_history GROUP BY ALL
+),
+t AS (SELECT DISTINCT vehicle_id, timestamp FROM truck_history),
+p AS (SELECT vehicle_id, lag(timestamp) OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS prev, timestamp FROM t),
+gaps AS (
+  SELECT vehicle_id, CAST(prev AS DATE) AS day, count(*) AS gaps FROM p
+  WHERE timestamp > prev + INTERVAL 1800 SECOND GROUP BY ALL
+)
+SELECT d.vehicle_id, d.day, d.readings, d.km, d.litres, coalesce(g.gaps, 0) AS gaps
+FROM days d LEFT JOIN gaps g USING (vehicle_id, day)
+"""

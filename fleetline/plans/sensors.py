@@ -45,6 +45,11 @@ def phone_sensor_publish(spark: SparkSession, root: str, servers: str | None = N
     return stored
 
 
+def phone_device_gaps(spark: SparkSession, root: str, min_gap_seconds: float = 300.0) -> DataFrame:
+    """Outages of phone devices: consecutive broker times of a device more than ``min_gap_seconds`` apart."""
+    return SN.device_gaps(read_table(spark, root, "phone_messages"), min_gap_seconds)
+
+
 def orientation_log_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Orientation log rows derived from the orientation sections of the dumps, written as a table."""
     rows = _phone_sensor_readings(read_table(spark, root, "sensor_dumps"))
@@ -81,3 +86,12 @@ SELECT device_id, date_trunc('minute', ts) AS minute, count(*) AS messages,
   avg(sqrt(x * x + y * y + z * z)) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL) AS avg_accel
 FROM once GROUP BY ALL
 """
+
+PHONE_DEVICE_GAPS_SQL = """
+WITH t AS (
+  SELECT DISTINCT try_cast(trim(try(decode(key))) AS BIGINT) AS device_id, timestamp AS ts FROM phone_messages
+),
+p AS (SELECT device_id, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS prev, ts FROM t WHERE device_id IS NOT NULL)
+SELECT device_id, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1e6 AS gap_seconds
+FROM p WHERE (epoch_us(ts) - epoch_us(prev)) / 1e6 > 300
+"""

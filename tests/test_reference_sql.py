@@ -37,6 +37,8 @@ CASES = {
     "phone_stream_decode": (streams.phone_stream_decode, sensors.PHONE_STREAM_DECODE_SQL),
     "device_motion_per_minute": (streams.device_motion_per_minute, sensors.DEVICE_MOTION_PER_MINUTE_SQL),
     "training_features": (ml.training_features, ml.TRAINING_FEATURES_SQL),
+    "vehicle_daily_report": (history.vehicle_daily_report, history.VEHICLE_DAILY_REPORT_SQL),
+    "phone_device_gaps": (sensors.phone_device_gaps, sensors.PHONE_DEVICE_GAPS_SQL),
     "score_readings": (ml.score_readings, ml.SCORE_READINGS_SQL),
     "dual_write_reconcile": (history.dual_write_reconcile, history.DUAL_WRITE_RECONCILE_SQL),
     "truck_message_decode": (readings.truck_message_decode, readings.TRUCK_MESSAGE_DECODE_SQL),
