@@ -91,13 +91,14 @@ def dedup_messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
-def keyed_readings(df: DataFrame, require: Sequence[str] = ()) -> DataFrame:
+def keyed_readings(df: DataFrame, require: Sequence[str] = (), watermark: str | None = None) -> DataFrame:
     """Distinct keyed readings with a parsable payload time.
 
     Columns: position, ``broker_ts``, ``vehicle_id``, ``payload_ts`` (UTC instant)
     and the three decoded measures. Rows lacking a vehicle id, a payload time or
     any column in ``require`` are dropped *before* the dedup shuffle, which is
-    safe because copies of a topic position are identical.
+    safe because copies of a topic position are identical. On a stream,
+    ``watermark`` (a delay of broker time) bounds the dedup state.
     """
     r = with_decoded(df, "partition", "offset", "topic", F.col("timestamp").alias("broker_ts"), "key").select(
         "partition",
@@ -111,7 +112,10 @@ def keyed_readings(df: DataFrame, require: Sequence[str] = ()) -> DataFrame:
     cond = F.col("vehicle_id").isNotNull() & F.col("payload_ts").isNotNull()
     for c in require:
         cond = cond & F.col(c).isNotNull()
-    return r.where(cond).dropDuplicates(POSITION)
+    kept = r.where(cond)
+    if kept.isStreaming and watermark:
+        return kept.withWatermark("broker_ts", watermark).dropDuplicatesWithinWatermark(POSITION)
+    return kept.dropDuplicates(POSITION)
 
 
 def to_storage_types(df: DataFrame, keep: Sequence[str] = TRACE) -> DataFrame:

@@ -18,6 +18,7 @@ from fleetline.sources.table_sink import changelog_stream, read_latest, write_ba
 from fleetline.streaming.state import stream_trip_totals
 
 TRIGGER = {"processingTime": "15 seconds"}
+DEDUP_WATERMARK = "6 hours"  # broker-time window in which a redelivered copy is recognised
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
@@ -35,7 +36,7 @@ def _start_state_table(df: DataFrame, path: str, checkpoint: str, trigger: dict
     return changelog_stream(df, path, checkpoint, trigger or TRIGGER)
 
 
-def dedup_stream(messages: DataFrame, path: str, checkpoint: str, watermark: str | None = "6 hours",
+def dedup_stream(messages: DataFrame, path: str, checkpoint: str, watermark: str | None = DEDUP_WATERMARK,
                  trigger: dict | None = None) -> StreamingQuery:
     """Write each topic position once to ``path``; a restart adds no row already written."""
     return _start(MO.dedup_messages(messages, watermark), path, checkpoint, trigger)
@@ -47,12 +48,12 @@ def phone_decode_stream(messages: DataFrame, path: str, checkpoint: str, trigger
 
 
 def device_motion_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                         watermark: str | None = None) -> StreamingQuery:
+                         watermark: str | None = DEDUP_WATERMARK) -> StreamingQuery:
     """Keep the per-device, per-minute motion table at ``path`` up to date (a change log).
 
-    Without ``watermark`` every message counts, however late, and the state
-    holds every (device, minute) group; with it, groups older than the
-    watermark are finalised and dropped from state.
+    Every message counts in its minute however late it comes; ``watermark``
+    only bounds the state that recognises redelivered copies (``None`` keeps
+    every position seen).
     """
     m = messages.where(F.col("key").isNotNull())
     m = MO.dedup_messages(m, watermark) if watermark else m.dropDuplicates(MO.POSITION)
@@ -60,9 +61,14 @@ def device_motion_stream(messages: DataFrame, path: str, checkpoint: str, trigge
     return _start_state_table(agg, path, checkpoint, trigger)
 
 
-def speed_per_minute_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the per-vehicle, per-minute speed table at ``path`` up to date, late readings included."""
-    return _start_state_table(S.speed_per_minute(MO.keyed_readings(messages)), path, checkpoint, trigger)
+def speed_per_minute_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                            watermark: str | None = DEDUP_WATERMARK) -> StreamingQuery:
+    """Keep the per-vehicle, per-minute speed table at ``path`` up to date, late readings included.
+
+    ``watermark`` bounds only the state that recognises redelivered copies.
+    """
+    readings = MO.keyed_readings(messages, watermark=watermark)
+    return _start_state_table(S.speed_per_minute(readings), path, checkpoint, trigger)
 
 
 def latest_message_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
