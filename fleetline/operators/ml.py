@@ -17,9 +17,14 @@ FEATURES = ["step_distance", "time_elapsed"]
 PINNED_COEFFICIENTS = (0.0, 1.0, -80.0 / 3600.0)
 
 
-def training_rows(steps: DataFrame, threshold: float = TR.FAST_SPEED) -> DataFrame:
-    """Distinct complete steps with the two feature columns and ``label`` (1.0 when fast)."""
-    s = distinct_steps(steps).where(F.col("engine_speed").isNotNull() & F.col("time_elapsed").isNotNull())
+def training_rows(steps: DataFrame, threshold: float = TR.FAST_SPEED, distinct: bool = True) -> DataFrame:
+    """Complete steps with the two feature columns and ``label`` (1.0 when fast).
+
+    Repeated (vehicle_id, seq) rows count once unless ``distinct`` is false
+    (for callers that drop repeats later, such as a change log).
+    """
+    s = distinct_steps(steps) if distinct else steps
+    s = s.where(F.col("engine_speed").isNotNull() & F.col("time_elapsed").isNotNull())
     return s.select(
         "vehicle_id",
         "seq",

@@ -124,7 +124,7 @@ def classifier_train_score(spark: SparkSession, root: str, out: str | None = Non
     saved = PipelineModel.load(f"{out}/model")
     _finish(J.score_stream(stream_table(spark, root, "trip_steps"), saved, f"{out}/scores",
                            f"{out}/_checkpoint", ONCE))
-    return spark.read.parquet(f"{out}/scores")
+    return J.read_scores(spark, f"{out}/scores").select("vehicle_id", "seq", "label", "prediction", "probability")
 
 
 def truck_reading_production(spark: SparkSession, root: str, out: str | None = None,

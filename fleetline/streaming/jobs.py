@@ -119,7 +119,18 @@ def read_trip_totals(spark, path: str) -> DataFrame:
 
 def score_stream(steps: DataFrame, model: PipelineModel, path: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Score a stream of trip steps with a saved model and write the scores to ``path``."""
-    rows = ML.training_rows(steps)
+    """Score a stream of trip steps with a saved model into a change log at ``path``.
+
+    A score depends only on its step, so repeated steps are not tracked in
+    streaming state: each micro-batch's scores go to their own partition and
+    ``read_scores`` keeps one row per (vehicle_id, seq).
+    """
+    rows = ML.training_rows(steps, distinct=False)
     scored = ML.score(rows, model).select("vehicle_id", "seq", "label", "prediction", "probability")
-    return _start(scored, path, checkpoint, trigger)
+    w = scored.writeStream.foreachBatch(lambda b, i: write_batch(b, i, path)).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or TRIGGER)).start()
+
+
+def read_scores(spark, path: str) -> DataFrame:
+    """One score per (vehicle_id, seq) from a change log written by ``score_stream``."""
+    return read_latest(spark, path, ["vehicle_id", "seq"])

@@ -39,7 +39,7 @@ def test_stream_scores_equal_batch(spark, workdir):
     q = J.score_stream(stream_table(spark, root, "trip_steps"), model, f"{workdir}/out", f"{workdir}/ck",
                        {"availableNow": True})
     q.awaitTermination()
-    streamed = {(r.vehicle_id, r.seq): (r.prediction, r.probability) for r in spark.read.parquet(f"{workdir}/out").collect()}
+    streamed = {(r.vehicle_id, r.seq): (r.prediction, r.probability) for r in J.read_scores(spark, f"{workdir}/out").collect()}
     batch = {(r.vehicle_id, r.seq): (r.prediction, r.probability) for r in ML.score(rows, model).collect()}
     assert streamed.keys() == batch.keys()
     assert all(streamed[k][0] == batch[k][0] and math.isclose(streamed[k][1], batch[k][1]) for k in batch)
