@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.functions import trip as TR
+from fleetline.functions.messages import encode_json
 from fleetline.schemas import READING_FIELDS
 from fleetline.functions.time import payload_time_utc
 
@@ -76,3 +77,25 @@ def fast_self_join(
         cond = [left[c] == right[c] for c in on] + [left["_event"] == right["_event"]]
     joined = left.alias("l").join(right.alias("r"), on=cond, how="inner")
     return joined.select(*[F.col(f"l.{c}").alias(c) for c in on], F.col("l.distance_covered"), F.col("r.engine_speed"))
+
+
+def round_measures(df: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFrame:
+    """Round ``columns`` half to even to ``digits`` places as NumPy does (1.015 gives 1.01).
+
+    Running totals keep their exact values; round only what is emitted.
+    """
+    out = df
+    for c in columns:
+        out = out.withColumn(c, TR.round_half_even(c, digits))
+    return out
+
+
+def encode_message(df: DataFrame, columns: Sequence[str], key: str | None = None) -> DataFrame:
+    """Rows as message ``value`` bytes: UTF-8 JSON of ``columns``, absent (null) fields left out.
+
+    With ``key`` the message key is that column as text.
+    """
+    value = encode_json(*columns).alias("value")
+    if key:
+        return df.select(F.col(key).cast("string").cast("binary").alias("key"), value)
+    return df.select(value)

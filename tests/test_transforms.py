@@ -35,3 +35,14 @@ def test_union_positional_and_by_name(spark):
     assert len(pos) == len(named) == 12
     assert (120.0, 0.1) in pos and (0.1, 0.1) in pos
     assert (None, 0.1) in named and (0.1, 0.1) not in named
+
+
+def test_round_measures_like_numpy(spark):
+    df = spark.createDataFrame([(0.125,), (0.375,), (0.545,), (1.005,), (1.015,)], "x double")
+    assert [r.x for r in TF.round_measures(df, ["x"]).collect()] == [0.12, 0.38, 0.55, 1.0, 1.01]
+
+
+def test_encode_message_omits_nulls(spark):
+    df = spark.createDataFrame([(7, 1.5, None)], "vehicle_id bigint, a double, b double")
+    row = TF.encode_message(df, ["a", "b"], key="vehicle_id").first()
+    assert (bytes(row.key), bytes(row.value)) == (b"7", b'{"a":1.5}')
