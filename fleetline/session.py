@@ -13,11 +13,14 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, written tables and lineage cuts go below it, so
-    they survive the loss of any executor. Raises when the setting is absent.
+    they survive the loss of any executor. A checkpoint directory set on the
+    SparkContext is used when the setting is absent; with neither, this raises.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
