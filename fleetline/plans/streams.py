@@ -17,6 +17,8 @@ from fleetline.functions import trip as TR
 from fleetline.functions.messages import reading_json
 from fleetline.functions.time import storage_time, timestamp_text
 from fleetline.operators import history as H
+from fleetline.plans import trips
+from fleetline.plans.readings import DECODED_MESSAGES_SQL
 from fleetline.operators.messages import decode_readings
 from fleetline.operators import ml as ML
 from fleetline.operators import trip as T
@@ -174,3 +176,27 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
     return batch.select(
         "vehicle_id", "seq", timestamp_text("_ts").alias("timestamp"), "distance_covered", "engine_speed", "fuel_consumed"
     )
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the stream jobs above.
+TRUCK_STREAM_ETL_SQL = DECODED_MESSAGES_SQL + (
+    "SELECT ts_text AS timestamp, distance_covered, engine_speed, fuel_consumed, "
+    "engine_speed * 1.2e0 AS speed_doubled FROM decoded"
+)
+
+TRUCK_STREAM_TO_TABLE_SQL = DECODED_MESSAGES_SQL + (
+    "SELECT ts_text AS timestamp, distance_covered, engine_speed, fuel_consumed FROM decoded"
+)
+
+TRUCK_MESSAGE_DEDUP_SQL = (
+    'SELECT key, value, topic, partition, "offset", timestamp, "timestampType" '
+    'FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM truck_messages)'
+)
+
+STREAM_TRIP_TOTALS_SQL = trips.RESUME_TOTALS_SQL.replace(
+    "FROM totals t LEFT JOIN seeds s USING (vehicle_id)",
+    """FROM totals t LEFT JOIN seeds s USING (vehicle_id)
+LEFT JOIN (SELECT vehicle_id, min(seq) AS dry_seq FROM totals WHERE 600 - total_fuel_x <= 0 GROUP BY vehicle_id) d
+  USING (vehicle_id)
+WHERE d.dry_seq IS NULL OR t.seq < d.dry_seq""",
+)

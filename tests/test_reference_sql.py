@@ -62,11 +62,10 @@ CASES = {
     "vehicle_latest_message": (monitoring.vehicle_latest_message, monitoring.VEHICLE_LATEST_MESSAGE_SQL),
     "vehicle_latest_message_stream": (streams.vehicle_latest_message, monitoring.VEHICLE_LATEST_MESSAGE_SQL),
     "truck_decode_quarantine": (monitoring.truck_decode_quarantine, monitoring.TRUCK_DECODE_QUARANTINE_SQL),
-    "truck_stream_etl": (streams.truck_stream_etl, readings.DECODED_MESSAGES_SQL + (
-        "SELECT ts_text AS timestamp, distance_covered, engine_speed, fuel_consumed, "
-        "engine_speed * 1.2e0 AS speed_doubled FROM decoded")),
-    "truck_stream_to_table": (streams.truck_stream_to_table, readings.DECODED_MESSAGES_SQL + (
-        "SELECT ts_text AS timestamp, distance_covered, engine_speed, fuel_consumed FROM decoded")),
+    "truck_stream_etl": (streams.truck_stream_etl, streams.TRUCK_STREAM_ETL_SQL),
+    "truck_stream_to_table": (streams.truck_stream_to_table, streams.TRUCK_STREAM_TO_TABLE_SQL),
+    "truck_message_dedup": (streams.truck_message_dedup_stream, streams.TRUCK_MESSAGE_DEDUP_SQL),
+    "stream_trip_totals": (streams.stream_trip_totals, streams.STREAM_TRIP_TOTALS_SQL),
 }
 
 
