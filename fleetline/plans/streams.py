@@ -113,7 +113,7 @@ def stream_trip_totals(spark: SparkSession, root: str, out: str | None = None) -
     """Trip totals carried across micro-batches, seeded from stored history."""
     out = out or run_folder(spark, "stream_trip_totals")
     q = J.trip_totals_stream(stream_table(spark, root, "trip_steps"), read_table(spark, root, "truck_history"),
-                             f"{out}/totals", f"{out}/_checkpoint", ONCE)
+                             f"{out}/totals", f"{out}/_checkpoint", ONCE, seeds_path=f"{out}/seeds")
     _finish(q)
     return J.read_trip_totals(spark, f"{out}/totals")
 

@@ -15,7 +15,8 @@ from fleetline.operators import sensors as SN
 from fleetline.operators import stats as S
 from fleetline.operators import transforms as TF
 from fleetline.sources.table_sink import changelog_stream, read_latest, write_batch
-from fleetline.streaming.state import stream_trip_totals
+from fleetline.sources.tables import is_folder
+from fleetline.streaming.state import stream_seeds, stream_trip_totals
 
 TRIGGER = {"processingTime": "15 seconds"}
 DEDUP_WATERMARK = "6 hours"  # broker-time window in which a redelivered copy is recognised
@@ -97,14 +98,22 @@ def watermarked_self_join_stream(messages: DataFrame, path: str, checkpoint: str
 
 
 def trip_totals_stream(steps: DataFrame, history: DataFrame | None, path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, seeds_path: str | None = None) -> StreamingQuery:
     """Write stream trip totals (see ``stream_trip_totals``) to ``path`` as a change log.
 
     Each micro-batch's row versions go to their own partition; ``read_trip_totals``
-    gives the current live rows.
+    gives the current live rows. With ``seeds_path`` the resume seeds are
+    written there once (unless already present, as after a restart) and every
+    micro-batch joins that small table instead of re-aggregating the history.
     """
+    seeds = None
+    if seeds_path and history is not None:
+        spark = steps.sparkSession
+        if not is_folder(spark, seeds_path):
+            stream_seeds(history).write.parquet(seeds_path)
+        seeds = spark.read.parquet(seeds_path)
     w = (
-        stream_trip_totals(steps, history)
+        stream_trip_totals(steps, history, seeds=seeds)
         .writeStream.foreachBatch(lambda b, i: write_batch(b, i, path))
         .option("checkpointLocation", checkpoint)
     )

@@ -123,11 +123,26 @@ def _trip_totals_fn(capacity: float, slack: int):
     return update
 
 
+def stream_seeds(history: DataFrame) -> DataFrame:
+    """Per vehicle, the resume seeds as doubles (``seed_distance``, ``seed_fuel``).
+
+    Write this once per run and pass the written table to ``stream_trip_totals``:
+    a stream-static join re-evaluates its static side on every micro-batch.
+    """
+    return resume_seeds(history).select(
+        "vehicle_id",
+        F.col("seed_distance_x").cast("double").alias("seed_distance"),
+        F.col("seed_fuel_x").cast("double").alias("seed_fuel"),
+    )
+
+
 def stream_trip_totals(steps: DataFrame, history: DataFrame | None = None,
-                       capacity: float = TR.TANK_CAPACITY, slack: int = SLACK) -> DataFrame:
+                       capacity: float = TR.TANK_CAPACITY, slack: int = SLACK,
+                       seeds: DataFrame | None = None) -> DataFrame:
     """Carry each vehicle's distance and fuel across micro-batches; stop at an empty tank.
 
-    Seeds come from ``history`` (a batch table) by a stream-static join. Each
+    Seeds come from ``seeds`` (see ``stream_seeds``), or from ``history``, by a
+    stream-static join. Each
     vehicle keeps its steps within ``slack`` seq units of its newest step
     unsealed, so a step arriving late and out of order is still placed: the
     totals from that step on are recomputed and re-emitted as new versions
@@ -138,12 +153,9 @@ def stream_trip_totals(steps: DataFrame, history: DataFrame | None = None,
     refilled.
     """
     s = steps.select("vehicle_id", "seq", "engine_speed", "time_elapsed")
-    if history is not None:
-        seeds = resume_seeds(history).select(
-            "vehicle_id",
-            F.col("seed_distance_x").cast("double").alias("seed_distance"),
-            F.col("seed_fuel_x").cast("double").alias("seed_fuel"),
-        )
+    if seeds is None and history is not None:
+        seeds = stream_seeds(history)
+    if seeds is not None:
         s = s.join(seeds, "vehicle_id", "left")
     else:
         s = s.withColumn("seed_distance", F.lit(None).cast("double")).withColumn(

@@ -91,10 +91,10 @@ def test_trip_totals_stream_equals_batch_and_resumes(spark, workdir):
     schema = steps.schema
     _stage(spark, parts[:2], landing)
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    _run(J.trip_totals_stream(src, history, out, ck, ONCE))
+    _run(J.trip_totals_stream(src, history, out, ck, ONCE, seeds_path=f"{workdir}/seeds"))
     _stage(spark, parts[2:], landing)
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    _run(J.trip_totals_stream(src, history, out, ck, ONCE))
+    _run(J.trip_totals_stream(src, history, out, ck, ONCE, seeds_path=f"{workdir}/seeds"))
     got = J.read_trip_totals(spark, out).toPandas()
     kept = T.until_tank_empty(T.resume_totals(T.running_totals(steps), history))
     want = kept.select(
