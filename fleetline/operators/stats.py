@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetline.functions import messages as M
 from fleetline.functions import time as TM
-from fleetline.operators.messages import POSITION, keyed_readings, with_decoded
+from fleetline.operators.messages import POSITION, with_decoded
 from fleetline.operators.ordered import blocked_previous, blocked_running
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
@@ -190,5 +190,3 @@ def daily_quality(messages: DataFrame, lag_seconds: float = 300.0) -> DataFrame:
         F.count_distinct("key").alias("vehicles"),
     )
 
-
-__all__ = ["keyed_readings"]

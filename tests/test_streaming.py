@@ -14,7 +14,6 @@ from fleetline.sources.messages import message_source
 from fleetline.sources.table_sink import read_stream_table
 from fleetline.streaming import etl
 from fleetline.streaming import jobs as J
-from fleetline.streaming.state import stream_trip_totals
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
