@@ -80,15 +80,18 @@ def test_tables_match_line_by_line_reading(spark, folder):
         assert {f: got[k][f] for f in PHONE_FIELDS} == w, k
 
 
-def test_publish_round_trip(spark):
+def test_publish_round_trip(spark, workdir):
     from fleetline.functions import messages as M
     from fleetline.schemas import PHONE_READING
 
-    rows = plans.phone_sensor_publish(spark, data_dir("sf0.01"))
-    pub = rows.select("dump_id", *PHONE_FIELDS)
-    msgs = SN.phone_message_json(rows.withColumnRenamed("dump_id", "dump_id"))
-    decoded = msgs.select(M.decode_json(M.payload_text("value"), PHONE_READING).alias("r")).select("r.*")
-    assert sorted(map(tuple, decoded.collect()), key=str) == sorted(
-        map(tuple, pub.drop("dump_id").collect()), key=str
-    )
+    target = f"{workdir}/phone_topic"
+    rows = plans.phone_sensor_publish(spark, data_dir("sf0.01"), target=target)
+    published = spark.read.parquet(target)
+    assert published.count() == rows.count()
+    decoded = published.select(
+        M.key_to_id("key").alias("device_id"), M.decode_json(M.payload_text("value"), PHONE_READING).alias("r")
+    ).select("device_id", "r.*")
+    want = rows.select("device_id", *PHONE_FIELDS)
+    assert sorted(map(tuple, decoded.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert rows.count() == rows.select("dump_id").distinct().count()
+    assert all(b"null" not in bytes(r.value) for r in published.collect())
