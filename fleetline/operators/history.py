@@ -14,7 +14,7 @@ from fleetline.operators.trip import latest_per_key
 
 MEASURES = schemas.MEASURES
 HISTORY_COLUMNS = schemas.HISTORY_COLUMNS
-TIME_BLOCK_SECONDS = 86_400  # seconds of history per block when scanning a vehicle's readings in order
+TIME_BLOCK_SECONDS = 600  # seconds of history per block when scanning a vehicle's readings in order
 
 
 def latest_record(history: DataFrame, order: str = "id", keys: Sequence[str] = ()) -> DataFrame:

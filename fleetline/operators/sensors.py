@@ -116,14 +116,14 @@ def orientation_log(readings: DataFrame) -> DataFrame:
     )
 
 
-DEVICE_BLOCK_US = 3_600_000_000  # broker-time span of one block of a device's messages
+DEVICE_BLOCK_US = 600_000_000  # broker-time span (10 minutes) of one block of a device's messages
 
 
 def device_gaps(messages: DataFrame, min_gap_seconds: float = 300.0) -> DataFrame:
     """Per phone device, consecutive distinct broker times more than ``min_gap_seconds`` apart.
 
     Messages without a device key are left out. A device's times are read in
-    order in one-hour blocks, so a device sending a large share of the topic is
+    order in ten-minute blocks, so a device sending a large share of the topic is
     not gathered into one task.
     """
     times = (

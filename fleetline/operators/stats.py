@@ -17,7 +17,7 @@ from fleetline.operators.ordered import blocked_previous, blocked_running
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
 DISTINCT_RSD = 0.01  # relative standard deviation of approximate distinct counts
-READING_BLOCK_US = 3_600_000_000  # payload-time span of one block of a vehicle's readings
+READING_BLOCK_US = 600_000_000  # payload-time span (10 minutes) of one block of a vehicle's readings
 
 
 def _reading_block():
