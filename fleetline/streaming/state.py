@@ -150,7 +150,8 @@ def stream_trip_totals(steps: DataFrame, history: DataFrame | None = None,
     log and read the latest version per (vehicle_id, seq), keeping live rows.
     Steps further behind than ``slack`` are counted in the state's ``late``.
     After a restart on the same checkpoint, totals continue and the tank is not
-    refilled.
+    refilled. A vehicle's rows of one micro-batch are processed together, so
+    bound micro-batches (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``).
     """
     s = steps.select("vehicle_id", "seq", "engine_speed", "time_elapsed")
     if seeds is None and history is not None:
