@@ -30,8 +30,9 @@ def csv_sink(df: DataFrame, path: str, checkpoint: str, max_records: int = MAX_R
 
 
 def read_csv_output(spark, path: str, schema) -> DataFrame:
-    """Read back a headerless CSV output written by ``csv_sink``."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    """Read back a headerless CSV output (a file-sink folder or one partition per micro-batch)."""
+    df = spark.read.schema(schema).option("header", "false").csv(path)
+    return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
 def console_sink(df: DataFrame, truncate: bool = False, trigger: dict | None = None):

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetline.operators import messages as MO
 from fleetline.operators import transforms as TF
 from fleetline.sources.files import csv_sink
-from fleetline.sources.table_sink import table_stream_append
+from fleetline.sources.table_sink import BATCH_COLUMN, table_stream_append, write_batch
 
 TRIGGER = {"processingTime": "15 seconds"}
 
@@ -62,15 +63,62 @@ def etl_outputs(messages: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _write_stateless_outputs(root: str, max_records: int, writers: int | None):
+    """foreachBatch writer: decode a micro-batch once and write every stateless output from it.
+
+    Each output gets partition ``batch_id=N`` of its folder, replaced if the
+    batch is replayed, so a restart neither loses nor repeats rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = MO.decode_readings(batch, keep=()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            outputs = {
+                "scaled_speed": TF.scale_speed(decoded).select("speed_doubled"),
+                "enriched_readings": TF.scale_speed(decoded),
+                "distance_ratio": TF.distance_speed_ratio(decoded).select("distance_engine_ratio"),
+                "derived_union": TF.derived_union(decoded),
+            }
+            for name, df in outputs.items():
+                out = df.coalesce(writers) if writers else df
+                (
+                    out.write.mode("overwrite")
+                    .option("header", "false")
+                    .option("maxRecordsPerFile", max_records)
+                    .csv(f"{root}/{name}/{BATCH_COLUMN}={batch_id}")
+                )
+            write_batch(decoded, batch_id, f"{root}/{TABLE_OUTPUT}")
+        finally:
+            decoded.unpersist()
+
+    return write
+
+
 def multi_output_etl(messages: DataFrame, root: str, trigger: dict | None = None,
-                     max_records: int = 100_000, writers: int | None = None) -> EtlRun:
+                     max_records: int = 100_000, writers: int | None = None, shared: bool = True) -> EtlRun:
     """Start the ETL: five headerless CSV folders and one table under ``root``.
 
-    Each output has its own checkpoint under ``root/_checkpoints``. A restart on
+    With ``shared`` (the default) one query decodes each micro-batch once and
+    writes the four stateless CSV outputs and the table from it, each as a
+    ``batch_id=N`` partition; the stateful self-join runs as its own query.
+    Without it every output is its own file-sink query reading the topic.
+    Each query has its own checkpoint under ``root/_checkpoints``; a restart on
     the same root resumes every output where it stopped.
     """
     trigger = trigger or TRIGGER
     run = EtlRun()
+    if shared:
+        run.queries["stateless_outputs"] = (
+            messages.writeStream.foreachBatch(_write_stateless_outputs(root, max_records, writers))
+            .option("checkpointLocation", f"{root}/_checkpoints/stateless_outputs")
+            .trigger(**trigger)
+            .start()
+        )
+        join = TF.fast_self_join(MO.decode_readings(messages, keep=(), filtered=True))
+        run.queries["fast_self_join"] = csv_sink(
+            join, f"{root}/fast_self_join", f"{root}/_checkpoints/fast_self_join", max_records, writers, trigger
+        )
+        return run
     for name, df in etl_outputs(messages).items():
         run.queries[name] = csv_sink(
             df, f"{root}/{name}", f"{root}/_checkpoints/{name}", max_records, writers, trigger
