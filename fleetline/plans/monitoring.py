@@ -144,7 +144,8 @@ FROM timed
 """
 
 TOPIC_RATE_PER_MINUTE_SQL = """
-SELECT topic, partition, date_trunc('minute', timestamp) AS minute, count(*) AS deliveries,
+SELECT topic, partition, timezone('UTC', date_trunc('minute', timezone('UTC', timestamp))) AS minute,
+  count(*) AS deliveries,
   count(DISTINCT "offset") AS messages, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
 FROM truck_messages GROUP BY ALL
 """

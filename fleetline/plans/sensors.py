@@ -81,7 +81,7 @@ PHONE_STREAM_DECODE_SQL = DECODED_PHONE_SQL + (
 
 DEVICE_MOTION_PER_MINUTE_SQL = DECODED_PHONE_SQL + """,
 once AS (SELECT DISTINCT ON (partition, "offset") * FROM decoded WHERE key IS NOT NULL)
-SELECT device_id, date_trunc('minute', ts) AS minute, count(*) AS messages,
+SELECT device_id, timezone('UTC', date_trunc('minute', timezone('UTC', ts))) AS minute, count(*) AS messages,
   count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL) AS accel_readings,
   avg(sqrt(x * x + y * y + z * z)) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL) AS avg_accel
 FROM once GROUP BY ALL

@@ -44,7 +44,7 @@ def workdir():
 def duck_over(folder: str):
     """A DuckDB connection with one view per table in ``folder``."""
     con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
+    con.sql("SET TimeZone = 'Asia/Kolkata'")  # the SQL must not depend on the session zone
     root = data_dir(folder)
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
