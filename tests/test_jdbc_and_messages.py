@@ -40,3 +40,14 @@ def test_option_maps():
     assert src["failOnDataLoss"] == "false"
     sink = sink_options("Truck-Data", "broker:9092")
     assert (sink["kafka.acks"], sink["kafka.retries"], sink["kafka.compression.type"]) == ("all", "5", "lz4")
+
+
+def test_stream_table_reads_a_folder_of_files(spark, workdir):
+    from fleetline.sources.tables import stream_table
+
+    root = f"{workdir}/tables"
+    spark.range(0, 50).selectExpr("id AS vehicle_id").repartition(3).write.parquet(f"{root}/trip_steps.parquet")
+    q = (stream_table(spark, root, "trip_steps", files_per_trigger=1).writeStream.format("parquet")
+         .option("checkpointLocation", f"{workdir}/ck").trigger(availableNow=True).start(f"{workdir}/out"))
+    q.awaitTermination()
+    assert spark.read.parquet(f"{workdir}/out").count() == 50
