@@ -64,14 +64,35 @@ def first_dry_step(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> Dat
     return totals.where(remaining_x(capacity) <= F.lit(0)).groupBy(*KEYS).agg(F.min("seq").alias("dry_seq"))
 
 
+def _dry_index(totals: DataFrame, capacity: float) -> DataFrame:
+    """(vehicle, block, dry_seq) for every block from a vehicle's dry step to its last block.
+
+    One partial aggregate over the totals gives the dry step, its block and the
+    vehicle's last block; the blocks in between come from ``sequence``, so the
+    index needs no second pass over the steps. Earlier blocks need no entry:
+    their steps all come before the dry step.
+    """
+    dry = remaining_x(capacity) <= F.lit(0)
+    per_vehicle = totals.groupBy(*KEYS).agg(
+        F.min(F.when(dry, F.col("seq"))).alias("dry_seq"),
+        F.min_by(F.col(BLOCK), F.when(dry, F.col("seq"))).alias("_dry_block"),
+        F.max(BLOCK).alias("_last_block"),
+    )
+    return per_vehicle.where(F.col("dry_seq").isNotNull()).select(
+        *KEYS, F.explode(F.sequence("_dry_block", "_last_block")).alias(BLOCK), "dry_seq"
+    )
+
+
 def until_tank_empty(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
     """Keep steps before each vehicle's first dry step; the stop is permanent.
 
-    The per-vehicle dry table reaches the steps through the (vehicle, block)
-    index, so a hot vehicle's steps are not gathered into one task.
+    The dry step reaches the steps through a (vehicle, block) index, so a hot
+    vehicle's steps are not gathered into one task.
     """
-    dry = first_dry_step(totals, capacity)
-    kept = _attach(totals, dry, "left")
+    if BLOCK in totals.columns:
+        kept = totals.join(_dry_index(totals, capacity), [*KEYS, BLOCK], "left")
+    else:
+        kept = totals.join(first_dry_step(totals, capacity), KEYS, "left")
     return kept.where(F.col("dry_seq").isNull() | (F.col("seq") < F.col("dry_seq"))).drop("dry_seq")
 
 
@@ -82,15 +103,21 @@ def _attach(totals: DataFrame, per_vehicle: DataFrame, how: str) -> DataFrame:
 
 
 def vehicles_out_of_fuel(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
-    """Vehicles whose tank runs dry: first dry step, steps kept before it, distance by then."""
-    dry = first_dry_step(totals, capacity)
-    before = (
-        _attach(totals, dry, "inner")
-        .where(F.col("seq") < F.col("dry_seq"))
-        .groupBy(*KEYS)
-        .agg(F.count(F.lit(1)).alias("steps_kept"), F.max_by("total_distance_x", "seq").alias("_d"))
+    """Vehicles whose tank runs dry: first dry step, steps kept before it, distance by then.
+
+    One aggregate per vehicle: the dry step is the least seq with no fuel left,
+    and the steps before it are those whose running minimum of fuel left is
+    still positive.
+    """
+    dry = remaining_x(capacity) <= F.lit(0)
+    per_vehicle = totals.groupBy(*KEYS).agg(F.min(F.when(dry, F.col("seq"))).alias("dry_seq"))
+    flagged = totals.join(per_vehicle.where("dry_seq is not null"), KEYS, "inner") if BLOCK not in totals.columns \
+        else totals.join(_dry_index(totals, capacity), [*KEYS, BLOCK], "left")
+    before = flagged.where(F.col("dry_seq").isNull() | (F.col("seq") < F.col("dry_seq")))
+    agg = before.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("steps_kept"), F.max_by("total_distance_x", "seq").alias("_d")
     )
-    return dry.join(before, KEYS, "left").select(
+    return per_vehicle.where("dry_seq is not null").join(agg, KEYS, "left").select(
         *KEYS,
         "dry_seq",
         F.coalesce("steps_kept", F.lit(0)).cast("bigint").alias("steps_kept"),
