@@ -126,7 +126,7 @@ def history_trips(history: DataFrame, max_gap: int = 1800, block_seconds: int =
     """
     order = ["timestamp", "id"]
     block = _time_block(block_seconds)
-    prev = blocked_previous(history, ["vehicle_id"], order, block, ["timestamp"])
+    prev = blocked_previous(history, ["vehicle_id"], order, block, ["timestamp"], keep_block=True)
     opens = prev.withColumn(
         "_open",
         F.when(
@@ -134,7 +134,7 @@ def history_trips(history: DataFrame, max_gap: int = 1800, block_seconds: int =
             F.col("timestamp"),
         ),
     )
-    tagged = blocked_running(opens, ["vehicle_id"], order, block, {"trip_start": ("max", F.col("_open"))})
+    tagged = blocked_running(opens, ["vehicle_id"], order, None, {"trip_start": ("max", F.col("_open"))})
     dist = F.col("distance_covered").cast("double")
     fuel = F.col("fuel_consumed").cast("double")
     return tagged.groupBy("vehicle_id", "trip_start").agg(

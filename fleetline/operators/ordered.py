@@ -32,12 +32,16 @@ def _carry(kind: str, before: Column, running: Column) -> Column:
 BLOCK = _BLOCK
 
 
-def by_block(df: DataFrame, keys: Sequence[str], block: Column, dedup_on: Sequence[str] = ()) -> DataFrame:
+def by_block(df: DataFrame, keys: Sequence[str], block: Column | None, dedup_on: Sequence[str] = ()) -> DataFrame:
     """Hash-partition rows by (keys, block) once; optionally drop repeats of (keys, dedup_on).
 
     ``dedup_on`` must determine the block (it includes the ordering column),
     so the dedup runs inside the existing partitioning without another shuffle.
+    With ``block`` None the rows already carry ``_block`` from an earlier
+    blocked operator (``keep_block``) and keep its partitioning: no shuffle.
     """
+    if block is None:
+        return df.dropDuplicates([*keys, _BLOCK, *dedup_on]) if dedup_on else df
     # A non-nullable block keeps the join from inferring an extra filter on one
     # side only, so both uses of the partitioned rows share one shuffle.
     d = df.withColumn(_BLOCK, F.coalesce(block.cast("bigint"), F.lit(0).cast("bigint"))).repartition(*keys, _BLOCK)
@@ -50,7 +54,7 @@ def blocked_running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     aggs: dict[str, tuple[str, Column]],
     dedup_on: Sequence[str] = (),
     keep_block: bool = False,
@@ -103,10 +107,11 @@ def blocked_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     columns: Sequence[str],
     prefix: str = "prev_",
     dedup_on: Sequence[str] = (),
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add the immediately preceding row's ``columns`` per key in ``order``.
 
@@ -126,7 +131,8 @@ def blocked_previous(
     )
     for c in columns:
         out = out.withColumn(prefix + c, F.col("_prev")[c])
-    return out.drop(_BLOCK, "_carry", "_prev", "_within")
+    out = out.drop("_carry", "_prev", "_within")
+    return out if keep_block else out.drop(_BLOCK)
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], start: Column | int = 0, name: str = "id") -> DataFrame:

@@ -80,12 +80,12 @@ def speeding_episodes(readings: DataFrame, threshold: float = 80.0) -> DataFrame
     r = readings.where(F.col("engine_speed").isNotNull()).withColumn(
         "_fast", F.col("engine_speed") > F.lit(float(threshold))
     )
-    prev = blocked_previous(r, ["vehicle_id"], order, _reading_block(), ["_fast"])
+    prev = blocked_previous(r, ["vehicle_id"], order, _reading_block(), ["_fast"], keep_block=True)
     here = F.struct(*order)
     opens = prev.withColumn(
         "_open", F.when(F.col("_fast") & ~F.coalesce(F.col("prev__fast"), F.lit(False)), here)
     )
-    tagged = blocked_running(opens, ["vehicle_id"], order, _reading_block(), {"_episode": ("max", F.col("_open"))})
+    tagged = blocked_running(opens, ["vehicle_id"], order, None, {"_episode": ("max", F.col("_open"))})
     fast = tagged.where("_fast")
     return fast.groupBy("vehicle_id", "_episode").agg(
         F.max("payload_ts").alias("end_ts"),
