@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm import decontamination, host_rules, licenses, pseudonyms, sharding, url_rules
+from fleetline.llm import decontamination, host_rules, licenses, packing, pseudonyms, sharding, simhash, url_rules
 from fleetline.llm.numbering import number_within
 from fleetline.llm.storage import written
 from fleetline.sources.tables import read_table
@@ -82,3 +84,19 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of near-duplicates that it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where does each piece of each document go, if as few training sequences as possible are used?"""
+    return packing.pack(packing.pieces(read_table(spark, root, "documents"), tokenizer_file()))
+
+
+def tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
