@@ -29,9 +29,9 @@ from fleetline.llm.storage import written
 SEQUENCE = 1024
 END = 2
 #: Different sizes that long pieces are rounded up to.
-GROUPS = 128
+GROUPS = 512
 #: Pieces up to this share of a sequence are short ones.
-SHORT = 1 / 8
+SHORT = 1 / 3
 #: Text chunks whose ids a task remembers.
 REMEMBERED = 400_000
 

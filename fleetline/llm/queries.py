@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm import decontamination, host_rules, licenses, packing, pseudonyms, sharding, simhash, url_rules
+from fleetline.llm import decontamination, host_rules, language_model, licenses, packing, pseudonyms, sharding, simhash, url_rules
 from fleetline.llm.numbering import number_within
 from fleetline.llm.storage import written
 from fleetline.sources.tables import read_table
@@ -100,3 +100,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def tokenizer_file() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely is each document by a model of nine tenths of them? The other tenth is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = language_model.score_texts(read_table(spark, root, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
