@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm import decontamination, host_rules, language_model, licenses, packing, pseudonyms, sharding, simhash, url_rules
+from fleetline.llm import decontamination, host_rules, language_model, licenses, packing, pseudonyms, quality_classifier, sharding, simhash, url_rules
 from fleetline.llm.numbering import number_within
 from fleetline.llm.storage import written
 from fleetline.sources.tables import read_table
@@ -109,3 +109,17 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Documents worth keeping are of good quality and not toxic."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return read_table(spark, root, "labels").select("doc_id", good.cast("int").alias("label"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are worth keeping, by what the labelled ones are like?"""
+    scored = quality_classifier.classify(read_table(spark, root, "documents"), training_labels(spark, root))
+    return scored.select(
+        "row.doc_id", "words_score", "page_score", "score", (F.col("score") >= quality_classifier.KEEP).alias("kept")
+    )
