@@ -13,8 +13,10 @@ on that histogram and then carried out on the pieces where they are:
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -36,21 +38,27 @@ SHORT = 1 / 3
 REMEMBERED = 400_000
 
 
+#: How a byte-level tokenizer cuts text into parts that are encoded each for itself.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ChunkIds:
-    """Token ids of texts as little-endian bytes, with the ids of frequent chunks remembered.
+    """Token ids of texts as 32-bit numbers in bytes, with the ids of frequent chunks remembered.
 
-    A byte-level tokenizer never joins a word to the blank after it, so a text
-    may be cut before a single blank that stands between two other characters.
+    ``ranks`` is a file of byte pairs, each line with a token in base 64 and its
+    id. No token joins a word to the blank after it, so a text may be cut before
+    a single blank that stands between two other characters.
     """
 
     cut = re.compile(r"(?<=\S)(?= \S)")
     uneven = re.compile(r" \s|\s ")
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: str) -> None:
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(ranks, "rb") as lines:
+            known = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+        self.coder = tiktoken.Encoding("ranks", pat_str=PARTS, mergeable_ranks=known, special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def chunks(self, text: str) -> list[str]:
@@ -59,31 +67,33 @@ class ChunkIds:
         first, *rest = text.split(" ")
         return [first, *[" " + chunk for chunk in rest]]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            chunks = self.chunks(text)
-            new = list(set(chunks) - self.known.keys())
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(set(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, chunks))
+    def encode(self, text: str) -> bytes:
+        known, encode = self.known, self.coder.encode_ordinary
+        if len(known) > REMEMBERED:
+            known.clear()
+        found = []
+        for chunk in self.chunks(text):
+            ids = known.get(chunk)
+            if ids is None:
+                ids = known[chunk] = array("I", encode(chunk)).tobytes()
+            found.append(ids)
+        return b"".join(found)
 
 
-def pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", sequence: int = SEQUENCE, end: int = END) -> DataFrame:
+def pieces(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text", sequence: int = SEQUENCE, end: int = END) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): the documents' tokens, cut where they are longer than a sequence.
 
-    ``tokenizer`` is a file that every executor can read. Each document ends
+    ``ranks`` is a tokenizer's file that every executor can read. Each document ends
     with token ``end``, so a null or empty text is one token. Of a cut document
     the first piece takes what is over, the others are full.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, last = ChunkIds(tokenizer), np.array([end], dtype="<u4").tobytes()
+        coder, last = ChunkIds(ranks), array("I", [end]).tobytes()
         for batch in batches:
             rows = []
-            for name, ids in zip(batch["id"], coder.encode([t or "" for t in batch["text"]])):
-                ids += last
+            for name, text in zip(batch["id"], batch["text"]):
+                ids = coder.encode(text or "") + last
                 n = len(ids) // 4
                 starts = [0, *range(n % sequence or sequence, n, sequence)]
                 for k, (a, b) in enumerate(zip(starts, [*starts[1:], n])):

@@ -23,7 +23,7 @@ from fleetline.llm.text import let, space_words
 #: Labelled documents to learn from and unlabelled ones to exchange labels on, at most.
 LABELLED = 20_000
 UNLABELLED = 20_000
-ROUNDS = 2
+ROUNDS = 1
 #: A classifier passes on labels that it gives at least this probability.
 SURE = 0.95
 #: Documents below this combined probability are rejected.
@@ -31,6 +31,8 @@ KEEP = 0.5
 #: Words in a smaller share of the learnt documents tell nothing that can be relied on.
 COMMON = 0.002
 PAGE_MARKS = 256
+#: The bounded sample is small, and each step of the training is a job over it.
+TRAINING_TASKS = 4
 VIEWS = ("words", "page")
 
 
@@ -109,7 +111,10 @@ def _odds(view: str) -> Column:
 
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
     """Few words tell, so most weights of the word classifier are driven to zero."""
-    sparse = {"regParam": 0.003, "elasticNetParam": 0.5} if view == "words" else {"regParam": 0.0001}
+    if view == "words":
+        how = {"regParam": 0.003, "elasticNetParam": 0.5, "maxIter": 30}
+    else:
+        how = {"regParam": 0.0001, "maxIter": 20}
     return LogisticRegression(
         featuresCol=view,
         labelCol="label",
@@ -117,8 +122,7 @@ def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
         rawPredictionCol=f"{view}_raw",
         probabilityCol=f"{view}_p",
         predictionCol=f"{view}_label",
-        maxIter=60,
-        **sparse,
+        **how,
     ).fit(rows)
 
 
@@ -132,7 +136,7 @@ def co_train(sample: DataFrame, rounds: int = ROUNDS, sure: float = SURE) -> CoT
     """
     words = CountVectorizer(inputCol="word_set", outputCol="words", binary=True, minDF=COMMON)
     vocabulary = words.fit(sample.where("label IS NOT NULL"))
-    sample = written(vocabulary.transform(sample).select("id", "label", *VIEWS), "learnt-documents")
+    sample = written(vocabulary.transform(sample).select("id", "label", *VIEWS).coalesce(TRAINING_TASKS), "learnt-documents")
     labelled, unlabelled = sample.where("label IS NOT NULL"), sample.where("label IS NULL").drop("label")
     part = F.pmod(F.xxhash64("id"), F.lit(5))
     known, held = labelled.where(part > 0).withColumn("weight", F.lit(1.0)), labelled.where(part == 0)

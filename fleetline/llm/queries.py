@@ -99,7 +99,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def tokenizer_file() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
