@@ -170,7 +170,7 @@ def score_texts(
             length = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
             part = length // BLOCK_CHARS
             for k in np.unique(part):
-                rows = batch.slice(int(np.searchsorted(part, k)), int((part == k).sum()))
+                rows = batch.take(pa.array(np.flatnonzero(part == k)))  # the text functions misread slices
                 names, codes, sizes = tokens(rows["text"])
                 ids = rows["doc_id"]
                 block = xxhash.xxh64_intdigest(repr((ids[0].as_py(), ids[-1].as_py(), len(ids), len(codes))).encode() + codes.tobytes()[:4096]) >> 1
