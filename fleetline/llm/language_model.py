@@ -32,7 +32,7 @@ STRENGTH = 500.0
 #: What a token is worth beyond its count in the estimate without context.
 ADDED = 0.1
 #: Characters of text in one block.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 4_000_000
 #: Tokens whose counts one task adds up, on average.
 BUCKET_TOKENS = 6_000_000
 #: The token at the end of each text; no word contains a blank.
@@ -83,7 +83,7 @@ class Runs:
                 key = _mixed(np.concatenate([names[-1:] if n == 2 else key[:1], key[:-1]]), word)
             full = np.flatnonzero(place >= n - 2)
             self.name[n], first, back = np.unique(key[full], return_index=True, return_inverse=True)
-            self.at[n] = np.full(len(codes), -1)
+            self.at[n] = np.full(len(codes), -1, dtype=np.int32)
             self.at[n][full] = back
             self.where[n] = full[first]
 
