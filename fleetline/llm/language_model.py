@@ -34,7 +34,7 @@ ADDED = 0.1
 #: Characters of text in one block.
 BLOCK_CHARS = 4_000_000
 #: Tokens whose counts one task adds up, on average.
-BUCKET_TOKENS = 6_000_000
+BUCKET_TOKENS = 1_500_000
 #: The token at the end of each text; no word contains a blank.
 END = b" "
 
@@ -47,6 +47,16 @@ def _mixed(run: np.ndarray, word: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on: high bytes are mostly zero and compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(names of the different words, the code of each token, tokens of each text).
 
@@ -180,7 +190,7 @@ def score_texts(
                         "ids": pa.array([ids.to_pylist()], pa.list_(ids.type)),
                         "trained": pa.array([rows["trained"].to_pylist()], pa.list_(pa.bool_())),
                         "names": [names.tobytes()],
-                        "codes": [codes.tobytes()],
+                        "codes": [planes(codes)],
                         "sizes": [sizes.tobytes()],
                     }
                 )
@@ -196,7 +206,7 @@ def score_texts(
 
     def read(row: tuple) -> tuple[Runs, np.ndarray]:
         sizes = np.frombuffer(row.sizes, np.uint32).astype(np.int64)
-        return Runs(np.frombuffer(row.names, np.uint64), np.frombuffer(row.codes, np.uint32), sizes, order), sizes
+        return Runs(np.frombuffer(row.names, np.uint64), from_planes(row.codes, np.uint32), sizes, order), sizes
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -212,14 +222,14 @@ def score_texts(
                             "block": row.block,
                             "n": n,
                             "bucket": range(buckets),
-                            "name": [x.tobytes() for x in np.split(name, ends)],
-                            "count": [x.tobytes() for x in np.split(count, ends)],
+                            "name": [planes(np.diff(x, prepend=np.uint64(0))) for x in np.split(name, ends)],
+                            "count": [planes(x) for x in np.split(count, ends)],
                         }
                     )
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
-        names = [np.frombuffer(x, np.uint64) for x in group["name"]]
-        own = np.concatenate([np.frombuffer(x, np.uint32) for x in group["count"]])
+        names = [np.cumsum(from_planes(x, np.uint64), dtype=np.uint64) for x in group["name"]]
+        own = np.concatenate([from_planes(x, np.uint32) for x in group["count"]])
         different, back = np.unique(np.concatenate(names), return_inverse=True)
         summed = np.bincount(back, weights=own, minlength=len(different))
         parts = np.split(summed[back].astype(np.uint64), np.cumsum([len(x) for x in names])[:-1])
