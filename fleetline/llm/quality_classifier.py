@@ -32,7 +32,7 @@ KEEP = 0.5
 COMMON = 0.002
 PAGE_MARKS = 256
 #: The bounded sample is small, and each step of the training is a job over it.
-TRAINING_TASKS = 4
+TRAINING_TASKS = 2
 VIEWS = ("words", "page")
 
 
@@ -112,9 +112,9 @@ def _odds(view: str) -> Column:
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
     """Few words tell, so most weights of the word classifier are driven to zero."""
     if view == "words":
-        how = {"regParam": 0.003, "elasticNetParam": 0.5, "maxIter": 30}
+        how = {"regParam": 0.003, "elasticNetParam": 0.5, "maxIter": 15}
     else:
-        how = {"regParam": 0.0001, "maxIter": 20}
+        how = {"regParam": 0.0001, "maxIter": 10}
     return LogisticRegression(
         featuresCol=view,
         labelCol="label",
@@ -164,7 +164,7 @@ def co_train(sample: DataFrame, rounds: int = ROUNDS, sure: float = SURE) -> CoT
 def _calibrate(scored: DataFrame, view: str) -> tuple[float, float]:
     """Slope and shift that turn the classifier's odds into those of the documents it hasn't seen."""
     rows = VectorAssembler(inputCols=["odds"], outputCol="x").transform(scored.select("label", _odds(view).alias("odds")))
-    fitted = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.001).fit(rows)
+    fitted = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.001, maxIter=5).fit(rows)
     return float(fitted.coefficients[0]), float(fitted.intercept)
 
 
