@@ -45,8 +45,9 @@ def truck_decode_quarantine(spark: SparkSession, root: str, target: str | None =
     path = target or f"{run_folder(spark, 'truck_decode_quarantine')}/decoded"
     v = MO.validate_readings(_messages(spark, root))
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    v.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    return spark.read.parquet(f"{path}/outcome=quarantine").select("partition", "offset", "payload", "reason")
+    split = v.withColumn("outcome", outcome)
+    split.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return spark.read.schema(split.schema).parquet(path).where("outcome = 'quarantine'").select("partition", "offset", "payload", "reason")
 
 
 def speed_per_minute(spark: SparkSession, root: str) -> DataFrame:

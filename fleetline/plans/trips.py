@@ -95,8 +95,9 @@ def trip_step_quarantine(spark: SparkSession, root: str, target: str | None = No
     path = target or f"{run_folder(spark, 'trip_step_quarantine')}/steps"
     v = T.validate_steps(_steps(spark, root))
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    v.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    q = spark.read.parquet(f"{path}/outcome=quarantine")
+    split = v.withColumn("outcome", outcome)
+    split.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    q = spark.read.schema(split.schema).parquet(path).where("outcome = 'quarantine'")
     return q.select("vehicle_id", "seq", "engine_speed", "time_elapsed", "reason")
 
 

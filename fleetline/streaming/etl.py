@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -33,14 +34,18 @@ class EtlRun:
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def await_all(self, timeout: float | None = None) -> None:
-        """Wait until every query ends; raise the first failure."""
-        for q in self.queries.values():
-            q.awaitTermination(timeout) if timeout else q.awaitTermination()
-        for name, q in self.queries.items():
-            err = q.exception()
-            if err is not None:
-                self.stop()
-                raise RuntimeError(f"output {name} failed: {err}")
+        """Wait until every query ends, or for ``timeout`` seconds; stop all and raise as soon as one fails."""
+        end = None if timeout is None else time.monotonic() + timeout
+        while True:
+            active = any(q.isActive for q in self.queries.values())
+            for name, q in self.queries.items():
+                err = None if q.isActive else q.exception()
+                if err is not None:
+                    self.stop()
+                    raise RuntimeError(f"output {name} failed: {err}")
+            if not active or (end is not None and time.monotonic() >= end):
+                return
+            time.sleep(0.2)
 
     def progress(self) -> dict[str, dict | None]:
         return {n: q.lastProgress for n, q in self.queries.items()}

@@ -19,7 +19,9 @@ from fleetline.sources.tables import is_folder
 from fleetline.streaming.state import stream_seeds, stream_trip_totals
 
 TRIGGER = {"processingTime": "15 seconds"}
-DEDUP_WATERMARK = "6 hours"  # broker-time window in which a redelivered copy is recognised
+#: Every topic position is remembered. A watermark would bound that state, but Spark then also
+#: discards messages that are older than it, redelivered or not.
+DEDUP_WATERMARK = None
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
@@ -52,9 +54,9 @@ def device_motion_stream(messages: DataFrame, path: str, checkpoint: str, trigge
                          watermark: str | None = DEDUP_WATERMARK) -> StreamingQuery:
     """Keep the per-device, per-minute motion table at ``path`` up to date (a change log).
 
-    Every message counts in its minute however late it comes; ``watermark``
-    only bounds the state that recognises redelivered copies (``None`` keeps
-    every position seen).
+    Every message counts in its minute however late it comes, unless a
+    ``watermark`` bounds the state that recognises redelivered copies: messages
+    older than that are lost.
     """
     m = messages.where(F.col("key").isNotNull())
     m = MO.dedup_messages(m, watermark) if watermark else m.dropDuplicates(MO.POSITION)
@@ -66,7 +68,7 @@ def speed_per_minute_stream(messages: DataFrame, path: str, checkpoint: str, tri
                             watermark: str | None = DEDUP_WATERMARK) -> StreamingQuery:
     """Keep the per-vehicle, per-minute speed table at ``path`` up to date, late readings included.
 
-    ``watermark`` bounds only the state that recognises redelivered copies.
+    A ``watermark`` bounds the state that recognises redelivered copies, and loses older messages.
     """
     readings = MO.keyed_readings(messages, watermark=watermark)
     return _start_state_table(S.speed_per_minute(readings), path, checkpoint, trigger)

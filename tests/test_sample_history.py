@@ -10,18 +10,18 @@ from fleetline.operators import history as H
 from fleetline.operators import messages as MO
 from fleetline.operators import transforms as TF
 
-# A published sample of stored readings: id, timestamp, distance, speed, fuel.
+# Made-up stored readings: id, timestamp, distance, speed, fuel.
 SAMPLE = [
-    (1922346, "2023-04-10 01:02:27", 0.0, 80.22, 0.0),
-    (1922347, "2023-04-10 01:02:28", 0.01, 79.2, 0.0),
-    (1922348, "2023-04-10 01:02:28", 0.02, 79.45, 0.0),
-    (1922349, "2023-04-10 01:02:29", 0.03, 79.54, 0.0),
-    (1922350, "2023-04-10 01:02:29", 0.03, 78.58, 0.0),
-    (1922351, "2023-04-10 01:02:29", 0.03, 80.83, 0.0),
-    (1922352, "2023-04-10 01:02:29", 0.05, 78.34, 0.0),
-    (1922353, "2023-04-10 01:02:30", 0.06, 80.13, 0.0),
-    (1922354, "2023-04-10 01:02:30", 0.07, 80.24, 0.0),
-    (1922355, "2023-04-10 01:02:30", 0.13, 80.62, 0.0),
+    (501, "2031-05-07 08:15:01", 12.0, 61.5, 3.1),
+    (502, "2031-05-07 08:15:01", 12.4, 88.25, 3.2),
+    (503, "2031-05-07 08:15:02", 13.1, 90.5, 3.2),
+    (504, "2031-05-07 08:15:02", 13.5, 80.0, 3.4),
+    (505, "2031-05-07 08:15:02", 13.9, 83.75, 3.5),
+    (506, "2031-05-07 08:15:03", 14.0, 40.0, 3.5),
+    (507, "2031-05-07 08:15:04", 14.6, 81.5, 3.7),
+    (508, "2031-05-07 08:15:04", 15.2, 95.0, 3.8),
+    (509, "2031-05-07 08:15:04", 15.3, 12.25, 3.8),
+    (510, "2031-05-07 08:15:04", 15.8, 79.99, 4.0),
 ]
 HIST = "id bigint, vehicle_id bigint, timestamp timestamp_ntz, distance_covered float, engine_speed float, fuel_consumed float"
 
@@ -36,6 +36,6 @@ def test_sample_through_the_message_path(spark):
     )
     decoded = MO.decode_readings(msgs, keep=())
     assert TF.speed_filter(decoded).count() == 5
-    assert TF.fast_self_join(decoded).count() == 14  # 1 + 4 + 9 pairs over the four seconds
+    assert TF.fast_self_join(decoded).count() == 16  # 2 + 6 + 0 + 8 pairs over the four seconds
     assert TF.derived_union(decoded).count() == 20
-    assert H.latest_record(hist).first().id == 1922355
+    assert H.latest_record(hist).first().id == 510
