@@ -20,13 +20,29 @@ def payload_text(value="value") -> Column:
 
 
 def decode_json(text, schema: T.StructType) -> Column:
-    """Parse JSON text against a fixed schema, keeping bad input as nulls.
+    """Parse JSON text against a fixed schema of strings and numbers, keeping bad input as nulls.
 
     Strings may use single or double quotes. A field of the wrong type is null
-    while the others survive; text that is not one JSON object (empty, junk,
-    truncated, ``null``) gives a struct of nulls.
+    while the others survive: a number isn't a string, and neither ``"1.5"`` nor
+    ``"NaN"`` is a number. Text that is not exactly one JSON object (empty, junk,
+    truncated, ``null``, an object with something after it) gives a struct of nulls.
     """
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
+    # The parser ignores what follows a complete value and turns numbers into text. Inside
+    # brackets, text after the object is an error; a variant remembers the type it was read from.
+    fields = [T.StructField(f.name, T.VariantType() if _is_text(f) else f.dataType) for f in schema.fields]
+    wrapped = T.ArrayType(T.StructType([T.StructField("r", T.StructType(fields))]))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+    record = F.get(F.from_json(F.concat(F.lit('[{"r":'), _col(text), F.lit("}]")), wrapped, options), F.lit(0))["r"]
+
+    def typed(f: T.StructField) -> Column:
+        value = record[f.name]
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if _is_text(f) else value
+
+    return F.struct(*[typed(f).alias(f.name) for f in schema.fields])
+
+
+def _is_text(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.StringType)
 
 
 def decode_reading(value="value") -> Column:

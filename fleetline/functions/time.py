@@ -48,12 +48,13 @@ def storage_time(text) -> Column:
 
 
 def timestamp_text(ts) -> Column:
-    """``YYYY-MM-DD HH:MM:SS.ffffff`` of a zone-less time, with no fraction when it is zero."""
-    t = _col(ts)
-    whole = F.date_format(t, "yyyy-MM-dd HH:mm:ss")
-    return F.when(F.date_format(t, "SSSSSS") == F.lit("000000"), whole).otherwise(
-        F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    )
+    """``YYYY-MM-DD HH:MM:SS.ffffff`` of a zone-less time, with no fraction when it is zero.
+
+    The cast to text reads no time zone (``date_format`` would shift times that the
+    session's zone skips in spring); it drops the zeros that end a fraction.
+    """
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    return F.when(F.instr(text, ".") > 0, F.rpad(text, F.instr(text, ".") + 6, "0")).otherwise(text)
 
 
 def _truncate(ts, unit_us: int) -> Column:

@@ -58,6 +58,7 @@ def blocked_running(
     aggs: dict[str, tuple[str, Column]],
     dedup_on: Sequence[str] = (),
     keep_block: bool = False,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in ``order`` over this and all earlier rows.
 
@@ -70,16 +71,17 @@ def blocked_running(
     inside that partitioning, carried forward by a window over the small
     per-block table, and joined back without moving the large side again.
     With ``keep_block`` the ``_block`` column stays for ``attach_per_key``.
+    ``summary`` has the aggregates of each (key, block) where they are known already.
     """
     keys, order = list(keys), list(order)
     d = by_block(df, keys, block, dedup_on)
-    parts = {n: f"_part_{n}" for n in aggs}
-    summary = d.groupBy(*keys, _BLOCK).agg(*[_COMBINE[k](e).alias(parts[n]) for n, (k, e) in aggs.items()])
+    if summary is None:
+        summary = d.groupBy(*keys, _BLOCK).agg(*[_COMBINE[k](e).alias(n) for n, (k, e) in aggs.items()])
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *keys,
         _BLOCK,
-        *[_COMBINE[k](F.col(parts[n])).over(earlier).alias(f"_before_{n}") for n, (k, _) in aggs.items()],
+        *[_COMBINE[k](F.col(n)).over(earlier).alias(f"_before_{n}") for n, (k, _) in aggs.items()],
     )
     upto = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = d

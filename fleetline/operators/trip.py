@@ -36,6 +36,14 @@ def seq_block(span: int = SEQ_BLOCK) -> Column:
     return F.floor(F.col("seq") / F.lit(span))
 
 
+def total_sums() -> dict[str, tuple[str, Column]]:
+    """The running totals over ``step_metrics``, as ``blocked_running`` takes them."""
+    return {
+        "total_distance_x": ("sum", TR.exact("step_distance")),
+        "total_fuel_x": ("sum", TR.exact("step_fuel")),
+    }
+
+
 def running_totals(steps: DataFrame, span: int = SEQ_BLOCK, elapsed: bool = False) -> DataFrame:
     """Distinct steps with exact running ``total_distance_x`` and ``total_fuel_x`` per vehicle.
 
@@ -45,10 +53,7 @@ def running_totals(steps: DataFrame, span: int = SEQ_BLOCK, elapsed: bool = Fals
     tables are attached with ``attach_per_key`` without a hot-key shuffle.
     """
     m = step_metrics(steps)
-    aggs = {
-        "total_distance_x": ("sum", TR.exact("step_distance")),
-        "total_fuel_x": ("sum", TR.exact("step_fuel")),
-    }
+    aggs = total_sums()
     if elapsed:
         aggs["total_elapsed_x"] = ("sum", TR.exact("time_elapsed"))
     return blocked_running(m, KEYS, ["seq"], seq_block(span), aggs, dedup_on=["seq"], keep_block=True)
@@ -153,7 +158,11 @@ def resume_totals(totals: DataFrame, history: DataFrame) -> DataFrame:
     Adds ``distance_x`` and ``fuel_x`` (seed plus running total) and
     ``seed_time``; the tank level ignores the seed (the tank is refilled).
     """
-    seeds = resume_seeds(history)
+    return resume_from(totals, resume_seeds(history))
+
+
+def resume_from(totals: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``resume_totals`` with the seeds of ``resume_seeds``."""
     zero = F.lit(0).cast(TR.EXACT)
     return (
         _attach(totals, seeds, "left")
@@ -224,11 +233,6 @@ def validate_steps(steps: DataFrame) -> DataFrame:
     return distinct_steps(steps).withColumn("reason", reason)
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Sample Pearson correlation; null for fewer than two pairs or a constant side."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-
-
 def correlation_per_vehicle(pairs: DataFrame, x: str, y: str) -> DataFrame:
     """Per vehicle: number of (x, y) pairs with both present and their Pearson correlation."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()

@@ -15,8 +15,7 @@ from fleetline.operators import sensors as SN
 from fleetline.operators import stats as S
 from fleetline.operators import transforms as TF
 from fleetline.sources.table_sink import changelog_stream, read_latest, write_batch
-from fleetline.sources.tables import is_folder
-from fleetline.streaming.state import stream_seeds, stream_trip_totals
+from fleetline.streaming.state import add_steps, current_totals, new_steps, start_totals
 
 TRIGGER = {"processingTime": "15 seconds"}
 #: Every topic position is remembered. A watermark would bound that state, but Spark then also
@@ -100,32 +99,20 @@ def watermarked_self_join_stream(messages: DataFrame, path: str, checkpoint: str
 
 
 def trip_totals_stream(steps: DataFrame, history: DataFrame | None, path: str, checkpoint: str,
-                       trigger: dict | None = None, seeds_path: str | None = None) -> StreamingQuery:
-    """Write stream trip totals (see ``stream_trip_totals``) to ``path`` as a change log.
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Keep each vehicle's trip totals below ``path``; ``read_trip_totals`` gives the current ones.
 
-    Each micro-batch's row versions go to their own partition; ``read_trip_totals``
-    gives the current live rows. With ``seeds_path`` the resume seeds are
-    written there once (unless already present, as after a restart) and every
-    micro-batch joins that small table instead of re-aggregating the history.
+    Totals resume from the last rows of ``history`` as it is at the first start.
+    Steps may come in any order, days late or repeated.
     """
-    seeds = None
-    if seeds_path and history is not None:
-        spark = steps.sparkSession
-        if not is_folder(spark, seeds_path):
-            stream_seeds(history).write.parquet(seeds_path)
-        seeds = spark.read.parquet(seeds_path)
-    w = (
-        stream_trip_totals(steps, history, seeds=seeds)
-        .writeStream.foreachBatch(lambda b, i: write_batch(b, i, path))
-        .option("checkpointLocation", checkpoint)
-    )
-    return w.trigger(**(trigger or TRIGGER)).start()
+    start_totals(steps.sparkSession, history, path)
+    w = new_steps(steps).writeStream.foreachBatch(lambda b, i: add_steps(b, i, path))
+    return w.option("checkpointLocation", checkpoint).trigger(**(trigger or TRIGGER)).start()
 
 
 def read_trip_totals(spark, path: str) -> DataFrame:
-    """Current trip totals: the latest version of each (vehicle_id, seq), live rows only."""
-    latest = read_latest(spark, path, ["vehicle_id", "seq"])
-    return latest.where("live").drop("live")
+    """Current trip totals: one row per step before its vehicle's tank ran empty."""
+    return current_totals(spark, path)
 
 
 def score_stream(steps: DataFrame, model: PipelineModel, path: str, checkpoint: str,

@@ -1,167 +1,78 @@
-"""Stateful streaming operators: per-vehicle trip totals and current vehicle state."""
+"""Trip totals carried across micro-batches, exact for any order of arrival.
 
-from __future__ import annotations
+The stream remembers which steps it has seen. Each micro-batch adds its new steps
+to one table and their sums per vehicle and block of ``seq`` to another, so no
+task ever holds a whole vehicle and a late step only adds to its own block.
+Readers carry the block sums forward and stop each vehicle at its empty tank.
+"""
 
-import json
-import sys
-from collections.abc import Iterator
-from decimal import Decimal, ROUND_HALF_UP, getcontext
+from __future__ import annotations
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetline.functions import trip as TR
-from fleetline.operators.trip import resume_seeds
-
-TOTALS_SCHEMA = (
-    "vehicle_id long, seq long, distance_covered double, fuel_consumed double, fuel_remaining double, live boolean"
-)
-# Per vehicle: totals through the last sealed step (exact decimal text), whether the
-# tank ran dry there, the newest seq seen, late-step count, and the unsealed tail
-# as JSON [[seq, km, litres], ...] of exact step values.
-STATE_SCHEMA = (
-    "sealed_seq long, distance string, fuel string, run_fuel string, stopped boolean, "
-    "max_seq long, late long, tail string"
-)
-SLACK = 10_000  # seq units a step may arrive behind its vehicle's newest step and still be placed
-
-# The state function runs in Python workers: ship the package's code with it
-# so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
-
-getcontext().prec = 60
-_QUANTUM = Decimal(1).scaleb(-18)
-_RISE = round(TR.FUEL_RATE_POINTS[1][1] - TR.FUEL_RATE_POINTS[0][1], 12)
-
-
-def _exact(x: float) -> Decimal:
-    """A double as the exact decimal used by the batch totals (shortest text, 18 places)."""
-    if x is None or pd.isna(x):
-        return Decimal(0)
-    return Decimal(repr(float(x))).quantize(_QUANTUM, rounding=ROUND_HALF_UP)
-
-
-def _step_values(pdf: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
-    """Step km and litres with the same double arithmetic as the column expressions."""
-    (s0, r0), (s1, r1) = TR.FUEL_RATE_POINTS
-    speed, elapsed = pdf["engine_speed"], pdf["time_elapsed"]
-    km = elapsed / 3600.0 * speed
-    rate = (r0 + (speed - s0) * _RISE / (s1 - s0)).where(speed > s0, r0).where(speed < s1, r1)
-    rate = rate.where(speed.notna())
-    return km, km * rate
-
-
-def _trip_totals_fn(capacity: float, slack: int):
-    cap = Decimal(repr(float(capacity)))
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            sealed_seq, dist, fuel, run_fuel, stopped, max_seq, late, tail_json = state.get
-            dist, fuel, run_fuel = Decimal(dist), Decimal(fuel), Decimal(run_fuel)
-            tail = {int(q): (Decimal(k), Decimal(l)) for q, k, l in json.loads(tail_json)}
-        else:
-            first = pdf.iloc[0]
-            sealed_seq, stopped, max_seq, late, tail = None, False, None, 0, {}
-            dist, fuel, run_fuel = _exact(first["seed_distance"]), _exact(first["seed_fuel"]), Decimal(0)
-        km, litres = _step_values(pdf)
-        fresh = []
-        for seq, k, l in zip(pdf["seq"].tolist(), km.tolist(), litres.tolist()):
-            seq = int(seq)
-            if stopped or seq in tail:
-                continue  # after an empty tank, or a repeat of a step already placed
-            if sealed_seq is not None and seq <= sealed_seq:
-                late += 1  # behind the sealed steps: it can no longer be placed
-                continue
-            tail[seq] = (_exact(k), _exact(l))
-            fresh.append(seq)
-            max_seq = seq if max_seq is None else max(max_seq, seq)
-        out = []
-        if fresh and not stopped:
-            # Replay the tail from the sealed totals; emit a new version of every row
-            # from the earliest new step on (later rows' totals or liveness may change).
-            since = min(fresh)
-            d, f, r, dry = dist, fuel, run_fuel, False
-            for seq in sorted(tail):
-                k, l = tail[seq]
-                d, f, r = d + k, f + l, r + l
-                left = cap - r
-                dry = dry or left <= 0
-                if seq >= since:
-                    out.append((key[0], seq, float(d), float(f), float(left), not dry))
-        # Seal the steps more than ``slack`` behind the newest one.
-        limit = None if max_seq is None else max_seq - slack
-        for seq in sorted(tail):
-            if stopped or limit is None or seq > limit:
-                break
-            k, l = tail.pop(seq)
-            dist, fuel, run_fuel = dist + k, fuel + l, run_fuel + l
-            sealed_seq = seq
-            if cap - run_fuel <= 0:
-                stopped = True
-        if stopped:
-            tail = {}
-        state.update(
-            (
-                sealed_seq,
-                str(dist),
-                str(fuel),
-                str(run_fuel),
-                bool(stopped),
-                max_seq,
-                int(late),
-                json.dumps([[q, str(k), str(l)] for q, (k, l) in sorted(tail.items())]),
-            )
-        )
-        yield pd.DataFrame(
-            out, columns=["vehicle_id", "seq", "distance_covered", "fuel_consumed", "fuel_remaining", "live"]
-        )
-
-    return update
-
-
-def stream_seeds(history: DataFrame) -> DataFrame:
-    """Per vehicle, the resume seeds as doubles (``seed_distance``, ``seed_fuel``).
-
-    Write this once per run and pass the written table to ``stream_trip_totals``:
-    a stream-static join re-evaluates its static side on every micro-batch.
+from fleetline.operators import trip as T
+from fleetline.operators.ordered import BLOCK, blocked_running
+from fleetline.schemas import TRIP_STEP
+from fleetline.sources.table_sink import BATCH_COLUMN, write_batch
+from fleetline.sources.tables import is_folder
+
+STEPS, SUMS, SEEDS = "steps", "sums", "seeds"  # folders below that of the totals
+
+
+def new_steps(steps: DataFrame) -> DataFrame:
+    """Each (vehicle_id, seq) of a stream once, however late it comes; the state keeps every pair."""
+    return T.distinct_steps(steps.select(*TRIP_STEP.names)).withColumn(BLOCK, T.seq_block())
+
+
+def _block_sums(steps: DataFrame) -> DataFrame:
+    sums = [F.sum(x).alias(name) for name, (_, x) in T.total_sums().items()]
+    return T.step_metrics(steps).groupBy(*T.KEYS, BLOCK).agg(*sums)
+
+
+def start_totals(spark: SparkSession, history: DataFrame | None, path: str) -> None:
+    """Prepare the folder of a first run: empty tables, and the totals that vehicles resume from.
+
+    The seeds are written last and once. A restarted stream keeps them, so
+    totals carry on although the history has grown since.
     """
-    return resume_seeds(history).select(
-        "vehicle_id",
-        F.col("seed_distance_x").cast("double").alias("seed_distance"),
-        F.col("seed_fuel_x").cast("double").alias("seed_fuel"),
-    )
+    if is_folder(spark, f"{path}/{SEEDS}"):
+        return
+    none = spark.createDataFrame([], TRIP_STEP).withColumn(BLOCK, T.seq_block())
+    write_batch(none, -1, f"{path}/{STEPS}")
+    write_batch(_block_sums(none), -1, f"{path}/{SUMS}")
+    if history is None:
+        history = spark.createDataFrame([], "vehicle_id long, id long, timestamp timestamp_ntz, distance_covered float, fuel_consumed float")
+    T.resume_seeds(history).write.parquet(f"{path}/{SEEDS}")
+
 
+def add_steps(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add a micro-batch of new steps, then their sums; a replayed batch replaces its earlier attempt."""
+    write_batch(batch, batch_id, f"{path}/{STEPS}")
+    written = batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/{STEPS}/{BATCH_COLUMN}={batch_id}")
+    write_batch(_block_sums(written), batch_id, f"{path}/{SUMS}")
 
-def stream_trip_totals(steps: DataFrame, history: DataFrame | None = None,
-                       capacity: float = TR.TANK_CAPACITY, slack: int = SLACK,
-                       seeds: DataFrame | None = None) -> DataFrame:
-    """Carry each vehicle's distance and fuel across micro-batches; stop at an empty tank.
-
-    Seeds come from ``seeds`` (see ``stream_seeds``), or from ``history``, by a
-    stream-static join. Each
-    vehicle keeps its steps within ``slack`` seq units of its newest step
-    unsealed, so a step arriving late and out of order is still placed: the
-    totals from that step on are recomputed and re-emitted as new versions
-    (``live`` false where the tank is now empty). Write the output as a change
-    log and read the latest version per (vehicle_id, seq), keeping live rows.
-    Steps further behind than ``slack`` are counted in the state's ``late``.
-    After a restart on the same checkpoint, totals continue and the tank is not
-    refilled. A vehicle's rows of one micro-batch are processed together, so
-    bound micro-batches (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``).
+
+def current_totals(spark: SparkSession, path: str, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
+    """Distance, fuel burnt and fuel left after each step so far, up to each vehicle's empty tank.
+
+    Steps count once their sums are written too, so a read during a micro-batch
+    sees all of it or nothing.
     """
-    s = steps.select("vehicle_id", "seq", "engine_speed", "time_elapsed")
-    if seeds is None and history is not None:
-        seeds = stream_seeds(history)
-    if seeds is not None:
-        s = s.join(seeds, "vehicle_id", "left")
-    else:
-        s = s.withColumn("seed_distance", F.lit(None).cast("double")).withColumn(
-            "seed_fuel", F.lit(None).cast("double")
-        )
-    return s.groupBy("vehicle_id").applyInPandasWithState(
-        _trip_totals_fn(capacity, slack), TOTALS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    sums = spark.read.parquet(f"{path}/{SUMS}")
+    last = sums.agg(F.max(BATCH_COLUMN)).first()[0]
+    complete = F.col(BATCH_COLUMN) <= last
+    steps = spark.read.parquet(f"{path}/{STEPS}").where(complete).drop(BATCH_COLUMN)
+    blocks = sums.where(complete).groupBy(*T.KEYS, BLOCK).agg(*[F.sum(name).alias(name) for name in T.total_sums()])
+    totals = blocked_running(
+        T.step_metrics(steps), T.KEYS, ["seq"], None, T.total_sums(), keep_block=True, summary=blocks
+    )
+    resumed = T.resume_from(totals, spark.read.parquet(f"{path}/{SEEDS}"))
+    return T.until_tank_empty(resumed, capacity).select(
+        "vehicle_id",
+        "seq",
+        F.col("distance_x").cast("double").alias("distance_covered"),
+        F.col("fuel_x").cast("double").alias("fuel_consumed"),
+        T.remaining_x(capacity).cast("double").alias("fuel_remaining"),
     )

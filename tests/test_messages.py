@@ -105,3 +105,31 @@ def test_encode_then_decode_round_trip(spark):
 def test_key_to_id(spark):
     df = spark.createDataFrame([(b"10000174",), (b" 12 ",), (b"abc",), (None,), (b"1.5",)], "k binary")
     assert [r[0] for r in df.select(M.key_to_id("k")).collect()] == [10000174, 12, None, None, None]
+
+
+def test_decode_takes_only_whole_objects_and_right_types(spark):
+    # Payloads made up for the test, most of them deliberately broken.
+    whole = '{"timestamp": "T", "engine_speed": 2}'
+    typed = {
+        '{"timestamp": 5, "engine_speed": 2}': (None, 2.0),
+        '{"timestamp": "T", "engine_speed": "NaN"}': ("T", None),
+        '{"timestamp": "T", "engine_speed": "Infinity"}': ("T", None),
+        '{"timestamp": "T", "engine_speed": NaN}': (None, None),
+        '{"timestamp": "NaN", "engine_speed": true}': ("NaN", None),
+        '{"timestamp": " a\\n\\"", "engine_speed": [2]}': (' a\n"', None),
+        whole: ("T", 2.0),
+    }
+    typed |= {broken: (None, None) for broken in (f"{whole} junk", whole + "}", whole + "]", f"{whole},{{}}", f"[{whole}]", "5")}
+    got = MO.decode_readings(_msgs(spark, list(typed))).orderBy("offset").collect()
+    assert {text: (r.timestamp, r.engine_speed) for text, r in zip(typed, got)} == typed
+
+
+def test_time_text_is_the_same_in_every_session_zone(spark):
+    df = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00' AS a, timestamp_ntz'2026-03-08 02:30:00.25' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = tuple(df.select(TM.timestamp_text("a"), TM.timestamp_text("b")).first())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ("2026-03-08 02:30:00", "2026-03-08 02:30:00.250000")

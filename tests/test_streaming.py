@@ -74,8 +74,8 @@ def test_dedup_stream_equals_batch(spark, workdir):
     landing = f"{workdir}/landing"
     _stage(spark, parts, landing)
     src = message_source(spark, path=landing, files_per_trigger=1)
-    _run(J.dedup_stream(src, f"{workdir}/out", f"{workdir}/ck", watermark=None, trigger=ONCE))
-    _run(J.dedup_stream(message_source(spark, path=landing), f"{workdir}/out", f"{workdir}/ck", watermark=None, trigger=ONCE))
+    _run(J.dedup_stream(src, f"{workdir}/out", f"{workdir}/ck", trigger=ONCE))
+    _run(J.dedup_stream(message_source(spark, path=landing), f"{workdir}/out", f"{workdir}/ck", trigger=ONCE))
     got = spark.read.parquet(f"{workdir}/out")
     assert got.count() == MO.dedup_messages(msgs).count()
     assert got.select("topic", "partition", "offset").distinct().count() == got.count()
@@ -90,10 +90,10 @@ def test_trip_totals_stream_equals_batch_and_resumes(spark, workdir):
     schema = steps.schema
     _stage(spark, parts[:2], landing)
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    _run(J.trip_totals_stream(src, history, out, ck, ONCE, seeds_path=f"{workdir}/seeds"))
+    _run(J.trip_totals_stream(src, history, out, ck, ONCE))
     _stage(spark, parts[2:], landing)
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    _run(J.trip_totals_stream(src, history, out, ck, ONCE, seeds_path=f"{workdir}/seeds"))
+    _run(J.trip_totals_stream(src, history, out, ck, ONCE))
     got = J.read_trip_totals(spark, out).toPandas()
     kept = T.until_tank_empty(T.resume_totals(T.running_totals(steps), history))
     want = kept.select(
@@ -140,18 +140,12 @@ def test_trip_totals_stream_places_out_of_order_steps(spark, workdir):
     landing, out, ck = f"{workdir}/landing", f"{workdir}/out", f"{workdir}/ck"
     _stage(spark, parts, landing)
     src = spark.readStream.schema(steps.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    from fleetline.streaming.state import stream_trip_totals as totals_op
-    from fleetline.sources.table_sink import write_batch
-
-    q = (totals_op(src, history, slack=10**9).writeStream
-         .foreachBatch(lambda b, i: write_batch(b, i, out)).option("checkpointLocation", ck)
-         .trigger(availableNow=True).start())
-    _run(q)
+    _run(J.trip_totals_stream(src, history, out, ck, ONCE))
     got = J.read_trip_totals(spark, out).toPandas()
     kept = T.until_tank_empty(T.resume_totals(T.running_totals(steps), history))
     want = kept.select(
         "vehicle_id", "seq", F.col("distance_x").cast("double").alias("distance_covered"),
         F.col("fuel_x").cast("double").alias("fuel_consumed"), T.remaining_x().cast("double").alias("fuel_remaining"),
     ).toPandas()
-    assert spark.read.parquet(out).select("batch_id").distinct().count() == 4
+    assert spark.read.parquet(f"{out}/steps").where("batch_id >= 0").select("batch_id").distinct().count() == 4
     assert_same_rows(got[list(want.columns)], want, rel=1e-12, abs_=1e-9)
