@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline import schemas
@@ -34,6 +34,19 @@ def max_id(history: DataFrame, column: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
+def missing_rows(published: DataFrame, history: DataFrame) -> DataFrame:
+    """Published readings (see ``storage_rows``) that the history lacks.
+
+    Corrections change measures, so readings are matched by number per vehicle
+    and second: publishing comes before storing, so the last ones are missing.
+    """
+    keys = ["vehicle_id", "timestamp"]
+    stored = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("_stored"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("broker_ts", "topic", "partition", "offset"))
+    ranked = published.where(F.col("vehicle_id").isNotNull()).withColumn("_place", place).join(stored, keys, "left")
+    return ranked.where(F.col("_place") > F.coalesce("_stored", F.lit(0))).drop("_place", "_stored")
+
+
 def history_append(history: DataFrame, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``rows`` numbered above the table's greatest id, in ``order``, in history columns."""
     numbered = assign_ids(rows, order, start=max_id(history))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -85,35 +84,24 @@ def motion_per_minute(decoded: DataFrame) -> DataFrame:
     )
 
 
-def orientation_log(readings: DataFrame) -> DataFrame:
-    """Orientation log rows from orientation readings (azimuth, pitch, roll in degrees).
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-    ``time`` is the capture time in epoch seconds, ``seconds_elapsed`` the time
-    since the device's first reading, ``yaw`` the azimuth, and ``qw`` to ``qz``
-    the unit quaternion of the intrinsic z-y-x (yaw, pitch, roll) rotation.
+
+def orientation_log(logs: DataFrame) -> DataFrame:
+    """Samples of the recordings in ``text``: lines of nine comma-separated values, at least one a number.
+
+    Headers, blank lines and cut lines give no row; a value that is not a number
+    is null. ``line`` counts from 1. Lines are parsed before copies of a recording
+    are dropped, so the texts themselves are not shuffled and a long one is split.
     """
-    rad = math.pi / 180.0
-    half = {n: F.col(src) * F.lit(rad / 2.0) for n, src in (("y", "azimuth"), ("p", "pitch"), ("r", "roll"))}
-    cy, sy = F.cos(half["y"]), F.sin(half["y"])
-    cp, sp = F.cos(half["p"]), F.sin(half["p"])
-    cr, sr = F.cos(half["r"]), F.sin(half["r"])
-    o = readings.where(F.col("azimuth").isNotNull() & F.col("pitch").isNotNull() & F.col("roll").isNotNull())
-    t = F.unix_micros("captured_at") / F.lit(1e6)
-    first = o.groupBy("device_id").agg(F.min("captured_at").alias("_first"))
-    j = o.join(first, "device_id")
-    return j.select(
-        "device_id",
-        "dump_id",
-        t.cast("float").alias("time"),
-        TM.seconds_between("captured_at", "_first").cast("float").alias("seconds_elapsed"),
-        (cr * cp * sy - sr * sp * cy).cast("float").alias("qz"),
-        (cr * sp * cy + sr * cp * sy).cast("float").alias("qy"),
-        (sr * cp * cy - cr * sp * sy).cast("float").alias("qx"),
-        (cr * cp * cy + sr * sp * sy).cast("float").alias("qw"),
-        F.col("roll").cast("float").alias("roll"),
-        F.col("pitch").cast("float").alias("pitch"),
-        F.col("azimuth").cast("float").alias("yaw"),
-    )
+    lines = logs.select("log_id", "device_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "_text"))
+    parts = lines.withColumn("_parts", F.split("_text", ",", -1)).where(F.size("_parts") == len(schemas.ORIENTATION_LOG.names))
+    trimmed = F.transform("_parts", lambda part: F.btrim(part, F.lit(" \t\r")))
+    numbers = F.transform(trimmed, lambda part: F.when(part.rlike(DECIMAL), part))
+    samples = parts.select("log_id", (F.col("line") + 1).alias("line"), "device_id", numbers.alias("_parts"))
+    samples = samples.where(F.exists("_parts", lambda part: part.isNotNull())).dropDuplicates(["log_id", "line"])
+    values = [F.col("_parts")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(schemas.ORIENTATION_LOG.fields)]
+    return samples.select("log_id", "line", "device_id", *values)
 
 
 DEVICE_BLOCK_US = 600_000_000  # broker-time span (10 minutes) of one block of a device's messages

@@ -69,6 +69,22 @@ def odometer_anomalies(readings: DataFrame) -> DataFrame:
     )
 
 
+def fuel_anomalies(readings: DataFrame) -> DataFrame:
+    """Readings of any topic whose cumulative fuel is below the vehicle's previous reading: a restarted count."""
+    order = ["payload_ts", "topic", "partition", "offset"]
+    r = readings.where(F.col("fuel_consumed").isNotNull())
+    prev = blocked_previous(r, ["vehicle_id"], order, _reading_block(), ["fuel_consumed"])
+    return prev.where(F.col("fuel_consumed") < F.col("prev_fuel_consumed")).select(
+        "vehicle_id",
+        "topic",
+        "partition",
+        "offset",
+        "payload_ts",
+        F.col("prev_fuel_consumed").alias("previous_fuel"),
+        "fuel_consumed",
+    )
+
+
 def speeding_episodes(readings: DataFrame, threshold: float = 80.0) -> DataFrame:
     """Maximal runs of consecutive readings above ``threshold`` per vehicle.
 

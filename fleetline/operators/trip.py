@@ -172,6 +172,19 @@ def resume_from(totals: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def late_steps(arrivals: DataFrame, slack: int = 100, span: int = SEQ_BLOCK) -> DataFrame:
+    """Steps whose first delivery came more than ``slack`` seq units behind the vehicle's newest step.
+
+    ``arrivals`` has every delivery with its place ``arrival`` in the order of
+    delivery. ``sealed_seq`` is the newest seq by then, less the slack.
+    """
+    block = F.floor(F.col("arrival") / F.lit(span))
+    newest = blocked_running(arrivals, KEYS, ["arrival"], block, {"_newest": ("max", F.col("seq"))})
+    first = newest.groupBy(*KEYS, "seq").agg(F.min("arrival").alias("arrival"), F.min("_newest").alias("_newest"))
+    sealed = F.col("_newest") - F.lit(slack)
+    return first.where(F.col("seq") < sealed).select(*KEYS, "seq", "arrival", sealed.alias("sealed_seq"))
+
+
 def vehicle_summary(steps: DataFrame) -> DataFrame:
     """Per vehicle over distinct steps: counts, distance, fuel, economy and top speed."""
     m = step_metrics(distinct_steps(steps))

@@ -10,7 +10,7 @@ from fleetline.operators import messages as MO
 from fleetline.plans.monitoring import TIMED_MESSAGES_SQL
 from fleetline.session import run_folder
 from fleetline.sources.messages import as_messages, publish
-from fleetline.sources.tables import read_table
+from fleetline.sources.tables import is_folder, read_table
 
 
 TRUCK_TOPIC = "Truck-Data"
@@ -71,14 +71,37 @@ def history_export_by_day(spark: SparkSession, root: str, target: str | None = N
     return H.day_summary(spark.read.parquet(path))
 
 
+def _add_rows(spark: SparkSession, history: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """Append ``rows`` to the table at ``path`` under ids above those there and in ``history``; returns them."""
+    if is_folder(spark, path):
+        history = history.unionByName(spark.read.parquet(path))
+    last = H.max_id(history)
+    H.history_append(history, rows, ["broker_ts", "topic", "partition", "offset"]).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("id") > last)
+
+
 def history_append(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append the decoded truck messages to the history under new ids; returns the appended rows."""
-    history = _history(spark, root)
-    rows = H.history_append(history, MO.storage_rows(read_table(spark, root, "truck_messages")),
-                            ["broker_ts", "partition", "offset"])
     path = target or f"{run_folder(spark, 'history_append')}/truck_history"
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return _add_rows(spark, _history(spark, root), MO.storage_rows(read_table(spark, root, "truck_messages")), path)
+
+
+def history_repair(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the readings that were published but never stored; returns their messages.
+
+    The new history rows go to ``target``, which counts as part of the history:
+    a second run with the same target adds nothing.
+    """
+    run = run_folder(spark, "history_repair")
+    path = target or f"{run}/truck_history"
+    history = _history(spark, root)
+    if is_folder(spark, path):
+        history = history.unionByName(spark.read.parquet(path))
+    missing = H.missing_rows(MO.storage_rows(read_table(spark, root, "truck_messages")), history)
+    missing.write.parquet(f"{run}/missing")
+    found = spark.read.parquet(f"{run}/missing")
+    _add_rows(spark, _history(spark, root), found, path)
+    return found.select("topic", "partition", "offset", *[c for c in H.HISTORY_COLUMNS if c != "id"])
 
 
 def dual_write_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -210,6 +233,16 @@ FROM pub p FULL OUTER JOIN sto s ON p.vehicle_id = s.vehicle_id AND p.timestamp
 WHERE coalesce(p.published, 0) <> coalesce(s.stored, 0)
 """
 
+HISTORY_REPAIR_SQL = _STORED_MESSAGES_SQL + """,
+pub AS (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id, storage_ts ORDER BY broker_ts, topic, partition, "offset") AS place
+  FROM stored WHERE vehicle_id IS NOT NULL
+),
+sto AS (SELECT vehicle_id, timestamp AS storage_ts, count(*) AS n FROM truck_history GROUP BY ALL)
+SELECT topic, partition, "offset", vehicle_id, storage_ts AS timestamp, distance_covered, engine_speed, fuel_consumed
+FROM pub LEFT JOIN sto USING (vehicle_id, storage_ts) WHERE place > coalesce(n, 0)
+"""
+
 HISTORY_EXPORT_BY_DAY_SQL = """
 SELECT CAST(timestamp AS DATE) AS day, count(*) AS rows, min(id) AS min_id, max(id) AS max_id
 FROM truck_history GROUP BY 1

@@ -46,6 +46,37 @@ def fit_forest_classifier(spark: SparkSession, root: str, target: str | None = N
     return acc.select(F.lit(int(model.stages[-1].getNumTrees)).alias("trees"), "train_accuracy")
 
 
+def classifier_selection(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Compare both classifiers on vehicles that neither has seen and save the better one for scoring.
+
+    Every fifth vehicle id is held out. One row per classifier; the logistic one
+    is selected on a tie and when there is nothing to compare on.
+    """
+    out = run_folder(spark, "classifier_selection")
+    ML.training_rows(read_table(spark, root, "trip_steps")).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    seen = F.col("vehicle_id") % 5 != 0
+    train, held = rows.where(seen), rows.where(~seen)
+    models = {kind: ML.fit_classifier(train, kind=kind) for kind in ("logistic", "forest")}
+    right = {kind: ML.accuracy(ML.score(held, model)).first()[0] for kind, model in models.items()}
+    best = "forest" if (right["forest"] or 0) > (right["logistic"] or 0) else "logistic"
+    models[best].write().save(target or f"{out}/model")
+    counts = rows.agg(
+        F.count_if(seen).alias("train_rows"),
+        F.count_if(~seen).alias("test_rows"),
+        F.avg(F.when(~seen, F.col("label"))).alias("_fast"),
+    )
+    compared = [F.struct(F.lit(k).alias("model"), F.lit(right[k]).cast("double").alias("accuracy")) for k in models]
+    return counts.select("*", F.inline(F.array(*compared))).select(
+        "model",
+        "train_rows",
+        "test_rows",
+        F.when(F.col("_fast") >= 0.5, F.col("_fast")).otherwise(1 - F.col("_fast")).alias("majority_share"),
+        "accuracy",
+        (F.col("model") == best).alias("selected"),
+    )
+
+
 def score_readings(spark: SparkSession, root: str) -> DataFrame:
     """Probability of a fast step and predicted class under the pinned logistic model."""
     rows = ML.training_rows(read_table(spark, root, "trip_steps"))

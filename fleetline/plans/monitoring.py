@@ -100,6 +100,12 @@ def odometer_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return S.odometer_anomalies(MO.keyed_readings(_messages(spark, root), require=["distance_covered"]))
 
 
+def vehicle_fuel_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose fuel count went backwards, over the truck topic and the one written after restarts."""
+    both = _messages(spark, root).unionByName(read_table(spark, root, "truck_restart_messages"))
+    return S.fuel_anomalies(MO.keyed_readings(both, require=["fuel_consumed"]))
+
+
 def vehicle_latest_message(spark: SparkSession, root: str) -> DataFrame:
     """Current state per vehicle: its most recent reading by payload time (batch form)."""
     return S.latest_per_vehicle(MO.keyed_readings(_messages(spark, root)))
@@ -187,6 +193,18 @@ SELECT vehicle_id, partition, "offset", timezone('UTC', payload_ts) AS payload_t
 FROM p WHERE distance_covered < prev
 """
 
+VEHICLE_FUEL_ANOMALIES_SQL = _READINGS_SQL.replace(
+    "FROM truck_messages", "FROM (FROM truck_messages UNION ALL BY NAME FROM truck_restart_messages)"
+) + """,
+p AS (
+  SELECT *, lag(fuel_consumed) OVER (PARTITION BY vehicle_id ORDER BY payload_ts, topic, partition, "offset") AS prev
+  FROM readings WHERE fuel_consumed IS NOT NULL
+)
+SELECT vehicle_id, topic, partition, "offset", timezone('UTC', payload_ts) AS payload_ts, prev AS previous_fuel,
+  fuel_consumed
+FROM p WHERE fuel_consumed < prev
+"""
+
 SPEEDING_EPISODES_SQL = _READINGS_SQL + """,
 r AS (SELECT *, engine_speed > 80 AS fast FROM readings WHERE engine_speed IS NOT NULL),
 p AS (SELECT *, lag(fast) OVER (PARTITION BY vehicle_id ORDER BY payload_ts, partition, "offset") AS prev_fast FROM r),

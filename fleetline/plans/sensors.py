@@ -51,12 +51,10 @@ def phone_device_gaps(spark: SparkSession, root: str, min_gap_seconds: float = 3
 
 
 def orientation_log_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Orientation log rows derived from the orientation sections of the dumps, written as a table."""
-    rows = _phone_sensor_readings(read_table(spark, root, "sensor_dumps"))
-    log = SN.orientation_log(rows)
+    """Load the phones' orientation recordings into a table of samples; returns the table."""
     path = target or f"{run_folder(spark, 'orientation_log_ingest')}/orientation_log"
-    log.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("device_id", "dump_id", *[f.name for f in schemas.ORIENTATION_LOG.fields])
+    SN.orientation_log(read_table(spark, root, "orientation_logs")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests to check the phone-topic jobs.
@@ -95,3 +93,17 @@ p AS (SELECT device_id, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS pre
 SELECT device_id, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1e6 AS gap_seconds
 FROM p WHERE (epoch_us(ts) - epoch_us(prev)) / 1e6 > 300
 """
+
+ORIENTATION_LOG_INGEST_SQL = r"""
+WITH logs AS (SELECT DISTINCT ON (log_id) log_id, device_id, string_split(text, chr(10)) AS lines FROM orientation_logs),
+numbered AS (SELECT log_id, device_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS line FROM logs),
+parts AS (SELECT *, string_split(text, ',') AS parts FROM numbered),
+numbers AS (
+  SELECT log_id, device_id, line, list_transform(parts, lambda x: CASE WHEN regexp_full_match(
+    trim(x, ' ' || chr(9) || chr(13)), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN trim(x, ' ' || chr(9) || chr(13)) END) AS n
+  FROM parts WHERE len(parts) = 9
+)
+SELECT log_id, CAST(line AS INT) AS line, device_id, CAST(n[1] AS DOUBLE) AS time,
+""" + ", ".join(f"CAST(n[{i + 1}] AS FLOAT) AS {f}" for i, f in enumerate(schemas.ORIENTATION_LOG.names) if i) + """
+FROM numbers WHERE len(list_filter(n, lambda x: x IS NOT NULL)) > 0
+"""

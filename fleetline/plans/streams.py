@@ -118,6 +118,13 @@ def stream_trip_totals(spark: SparkSession, root: str, out: str | None = None) -
     return J.read_trip_totals(spark, f"{out}/totals")
 
 
+def stream_trip_totals_late_steps(spark: SparkSession, root: str, out: str | None = None, slack: int = 100) -> DataFrame:
+    """Steps delivered far behind their vehicle's newest one, from a log of deliveries kept by a stream."""
+    out = out or run_folder(spark, "stream_trip_totals_late_steps")
+    _finish(table_stream_append(stream_table(spark, root, "step_arrivals"), f"{out}/arrivals", f"{out}/_checkpoint", ONCE))
+    return T.late_steps(read_stream_table(spark, f"{out}/arrivals"), slack)
+
+
 def classifier_train_score(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit the logistic classifier on a batch snapshot, save it, and score the steps as a stream."""
     out = out or run_folder(spark, "classifier_train_score")
@@ -193,6 +200,15 @@ TRUCK_MESSAGE_DEDUP_SQL = (
     'FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM truck_messages)'
 )
 
+STREAM_TRIP_TOTALS_LATE_STEPS_SQL = """
+WITH d AS (
+  SELECT *, max(seq) OVER (PARTITION BY vehicle_id ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 100
+    AS sealed_seq FROM step_arrivals
+),
+first AS (SELECT DISTINCT ON (vehicle_id, seq) * FROM d ORDER BY vehicle_id, seq, arrival)
+SELECT vehicle_id, seq, arrival, sealed_seq FROM first WHERE seq < sealed_seq
+"""
+
 STREAM_TRIP_TOTALS_SQL = trips.RESUME_TOTALS_SQL.replace(
     "FROM totals t LEFT JOIN seeds s USING (vehicle_id)",
     """FROM totals t LEFT JOIN seeds s USING (vehicle_id)

@@ -54,22 +54,8 @@ HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
 PHONE_FIELDS = ["x", "y", "z", "gyro_x", "gyro_y", "gyro_z", "azimuth", "pitch", "roll"]
 PHONE_READING = T.StructType([T.StructField(n, T.DoubleType()) for n in PHONE_FIELDS])
 
-# Gyroscope sample printed by the on-device script.
-GYROSCOPE_SAMPLE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("x", "y", "z")])
-
-# Declared orientation log table: quaternion, Euler angles and elapsed time.
+# Declared orientation log table: epoch seconds, elapsed time, quaternion and Euler angles.
 ORIENTATION_LOG = T.StructType(
-    [
-        T.StructField(n, T.FloatType())
-        for n in ("time", "seconds_elapsed", "qz", "qy", "qx", "qw", "roll", "pitch", "yaw")
-    ]
-)
-
-# Declared correlation tables.
-DISTANCE_CORRELATION = T.StructType(
-    [
-        T.StructField("vehicle_id", T.LongType()),
-        T.StructField("pairs", T.LongType()),
-        T.StructField("correlation", T.DoubleType()),
-    ]
+    [T.StructField("time", T.DoubleType())]
+    + [T.StructField(n, T.FloatType()) for n in ("seconds_elapsed", "qz", "qy", "qx", "qw", "roll", "pitch", "yaw")]
 )

@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["truck_messages", "trip_steps", "truck_history", "history_updates", "sensor_dumps", "phone_messages"]
+TABLES = ["truck_messages", "trip_steps", "truck_history", "history_updates", "sensor_dumps", "phone_messages",
+          "orientation_logs", "step_arrivals", "truck_restart_messages"]
 
 
 def data_dir(scale: str) -> str:

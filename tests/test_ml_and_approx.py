@@ -86,3 +86,16 @@ def test_active_vehicles_within_five_percent(spark):
     }
     assert approx.keys() == exact.keys()
     assert all(abs(approx[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+
+
+def test_better_classifier_is_saved(spark, workdir):
+    root = data_dir("sf0.01")
+    got = {r.model: r for r in plans.classifier_selection(spark, root, f"{workdir}/model").collect()}
+    rows = ML.training_rows(spark.read.parquet(f"{root}/trip_steps.parquet"))
+    held = rows.where("vehicle_id % 5 = 0")
+    (best,) = [r for r in got.values() if r.selected]
+    assert set(got) == {"logistic", "forest"} and best.accuracy == max(r.accuracy for r in got.values())
+    assert best.accuracy >= best.majority_share >= 0.5
+    assert best.test_rows == held.count() and best.train_rows == rows.count() - best.test_rows
+    saved = ML.accuracy(ML.score(held, PipelineModel.load(f"{workdir}/model"))).first()[0]
+    assert saved == best.accuracy

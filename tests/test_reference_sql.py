@@ -65,6 +65,12 @@ CASES = {
     "truck_stream_etl": (streams.truck_stream_etl, streams.TRUCK_STREAM_ETL_SQL),
     "truck_stream_to_table": (streams.truck_stream_to_table, streams.TRUCK_STREAM_TO_TABLE_SQL),
     "truck_message_dedup": (streams.truck_message_dedup_stream, streams.TRUCK_MESSAGE_DEDUP_SQL),
+    "orientation_log_ingest": (sensors.orientation_log_ingest, sensors.ORIENTATION_LOG_INGEST_SQL),
+    "vehicle_fuel_anomalies": (monitoring.vehicle_fuel_anomalies, monitoring.VEHICLE_FUEL_ANOMALIES_SQL),
+    "history_repair": (history.history_repair, history.HISTORY_REPAIR_SQL),
+    "stream_trip_totals_late_steps": (
+        streams.stream_trip_totals_late_steps, streams.STREAM_TRIP_TOTALS_LATE_STEPS_SQL
+    ),
     "stream_trip_totals": (streams.stream_trip_totals, streams.STREAM_TRIP_TOTALS_SQL),
 }
 
