@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fleetline.functions import trip as TR
 from fleetline.functions.messages import encode_json
-from fleetline.schemas import READING_FIELDS
 from fleetline.functions.time import payload_time_utc
 
 
@@ -40,16 +39,14 @@ def derived_union(df: DataFrame, by_name: bool = False, factor: float = TR.SPEED
     under ``speed_doubled`` too. With ``by_name`` the ratio row leaves
     ``speed_doubled`` null instead. Duplicates are kept.
     """
-    fields = list(READING_FIELDS)
-    scaled = df.select(*fields, TR.scaled_speed("engine_speed", factor).alias("speed_doubled"))
-    ratio = df.select(*fields, TR.distance_speed_ratio().alias("distance_engine_ratio"))
-    if by_name:
-        stacked = scaled.unionByName(ratio, allowMissingColumns=True)
-    else:
-        stacked = scaled.union(ratio)  # positional: the ratio lands under speed_doubled
-    return stacked.withColumn("distance_engine_ratio", TR.distance_speed_ratio()).select(
-        "speed_doubled", "distance_engine_ratio"
+    speed, ratio = F.col("speed_doubled"), F.col("distance_engine_ratio")
+    first = F.lit(None).cast("double") if by_name else ratio
+    rows = [F.struct(c.alias("speed_doubled"), ratio.alias("distance_engine_ratio")) for c in (speed, first)]
+    both = df.select(
+        TR.scaled_speed("engine_speed", factor).alias("speed_doubled"),
+        TR.distance_speed_ratio().alias("distance_engine_ratio"),
     )
+    return both.select(F.inline(F.array(*rows)))
 
 
 def fast_self_join(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline import schemas
+from fleetline.sources.tables import is_folder
 
 POLL_TIMEOUT_MS = 512  # consumer poll timeout of the streaming ETL
 
@@ -69,12 +70,24 @@ def as_messages(df: DataFrame, key, value, topic: str) -> DataFrame:
 def publish(messages: DataFrame, topic: str, servers: str | None = None, path: str | None = None) -> None:
     """Publish a batch of ``key``/``value`` messages to ``topic`` (Kafka) or append them under ``path``.
 
-    Delivery to Kafka is at-least-once.
+    Delivery to Kafka is at-least-once. Under ``path`` messages get what a broker
+    would add: a time, and offsets above those already there, with gaps.
     """
     if servers:
         messages.write.format("kafka").options(**sink_options(topic, servers)).save()
-    else:
-        messages.write.mode("append").parquet(path)
+        return
+    last = None
+    if is_folder(messages.sparkSession, path):
+        last = messages.sparkSession.read.schema(schemas.MESSAGE).parquet(path).agg(F.max("offset")).first()[0]
+    messages.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).write.mode("append").parquet(path)
 
 
 def publish_stream(messages: DataFrame, topic: str, checkpoint: str, servers: str | None = None,

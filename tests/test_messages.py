@@ -133,3 +133,15 @@ def test_time_text_is_the_same_in_every_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == ("2026-03-08 02:30:00", "2026-03-08 02:30:00.250000")
+
+
+def test_published_messages_read_back_as_a_topic(spark, workdir):
+    from fleetline.sources.messages import as_messages, message_source, publish
+
+    rows = spark.range(5).select(F.col("id").cast("string").alias("k"), F.lit("{}").alias("v"))
+    for _ in range(2):
+        publish(as_messages(rows, "k", "v", "t"), "t", path=f"{workdir}/topic")
+    stream = message_source(spark, path=f"{workdir}/topic")
+    topic = spark.read.schema(stream.schema).parquet(f"{workdir}/topic")
+    assert MO.dedup_messages(topic).count() == 10
+    assert topic.where("timestamp IS NULL OR topic <> 't'").count() == 0
