@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 MAX_RECORDS_PER_FILE = 100_000
+#: Headerless CSV that keeps text as it is: blanks at its ends, quotes, line breaks, and empty text apart from null.
+CSV = {
+    "header": "false",
+    "quoteAll": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def csv_sink(df: DataFrame, path: str, checkpoint: str, max_records: int = MAX_RECORDS_PER_FILE,
@@ -19,7 +28,7 @@ def csv_sink(df: DataFrame, path: str, checkpoint: str, max_records: int = MAX_R
     w = (
         out.writeStream.format("csv")
         .outputMode("append")
-        .option("header", "false")
+        .options(**CSV)
         .option("maxRecordsPerFile", max_records)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "15 seconds"}))
@@ -31,7 +40,7 @@ def csv_sink(df: DataFrame, path: str, checkpoint: str, max_records: int = MAX_R
 
 def read_csv_output(spark, path: str, schema) -> DataFrame:
     """Read back a headerless CSV output (a file-sink folder or one partition per micro-batch)."""
-    df = spark.read.schema(schema).option("header", "false").csv(path)
+    df = spark.read.schema(schema).options(**CSV, multiLine="true").csv(path)
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 

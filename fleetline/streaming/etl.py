@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetline.operators import messages as MO
 from fleetline.operators import transforms as TF
-from fleetline.sources.files import csv_sink
+from fleetline.sources.files import CSV, csv_sink
 from fleetline.sources.table_sink import BATCH_COLUMN, table_stream_append, write_batch
 
 TRIGGER = {"processingTime": "15 seconds"}
@@ -88,7 +88,7 @@ def _write_stateless_outputs(root: str, max_records: int, writers: int | None):
                 out = df.coalesce(writers) if writers else df
                 (
                     out.write.mode("overwrite")
-                    .option("header", "false")
+                    .options(**CSV)
                     .option("maxRecordsPerFile", max_records)
                     .csv(f"{root}/{name}/{BATCH_COLUMN}={batch_id}")
                 )

@@ -149,3 +149,20 @@ def test_trip_totals_stream_places_out_of_order_steps(spark, workdir):
     ).toPandas()
     assert spark.read.parquet(f"{out}/steps").where("batch_id >= 0").select("batch_id").distinct().count() == 4
     assert_same_rows(got[list(want.columns)], want, rel=1e-12, abs_=1e-9)
+
+
+def test_etl_outputs_keep_text_as_it_is(spark, workdir):
+    import json
+
+    from fleetline.schemas import MESSAGE
+
+    # Time texts made up for the test, deliberately awkward.
+    texts = [" a ", "", "line\nbreak", 'quo"te', "com,ma", "back\\slash", "é", None]
+    rows = [(b"1", json.dumps({"timestamp": t, "engine_speed": 90}).encode(), "t", 0, i, None, 0) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, MESSAGE).write.parquet(f"{workdir}/topic")
+    etl.multi_output_etl(message_source(spark, path=f"{workdir}/topic"), f"{workdir}/out", trigger=ONCE).await_all()
+    schema = "timestamp string, distance_covered double, engine_speed double"
+    enriched = read_csv_output(spark, f"{workdir}/out/enriched_readings", f"{schema}, fuel_consumed double, speed_doubled double")
+    assert {(r.timestamp, r.distance_covered, r.engine_speed) for r in enriched.collect()} == {(t, None, 90.0) for t in texts}
+    joined = read_csv_output(spark, f"{workdir}/out/fast_self_join", schema)
+    assert {r.timestamp for r in joined.collect()} == set(texts[:-1])
