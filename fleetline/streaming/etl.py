@@ -100,15 +100,14 @@ def _write_stateless_outputs(root: str, max_records: int, writers: int | None):
 
 
 def multi_output_etl(messages: DataFrame, root: str, trigger: dict | None = None,
-                     max_records: int = 100_000, writers: int | None = None, shared: bool = True) -> EtlRun:
+                     max_records: int = 100_000, writers: int | None = None, shared: bool = False) -> EtlRun:
     """Start the ETL: five headerless CSV folders and one table under ``root``.
 
-    With ``shared`` (the default) one query decodes each micro-batch once and
+    Every output is its own query with its own checkpoint under
+    ``root/_checkpoints``, so each resumes where it stopped and one can be
+    rebuilt alone. With ``shared`` one query decodes each micro-batch once and
     writes the four stateless CSV outputs and the table from it, each as a
-    ``batch_id=N`` partition; the stateful self-join runs as its own query.
-    Without it every output is its own file-sink query reading the topic.
-    Each query has its own checkpoint under ``root/_checkpoints``; a restart on
-    the same root resumes every output where it stopped.
+    ``batch_id=N`` partition: less work, but one checkpoint for these five.
     """
     trigger = trigger or TRIGGER
     run = EtlRun()
