@@ -14,11 +14,12 @@ on that histogram and then carried out on the pieces where they are:
 from __future__ import annotations
 
 import base64
+import json
 import re
 import zlib
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -42,24 +43,34 @@ REMEMBERED = 400_000
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def added_tokens(ranks: str) -> dict[str, int]:
+    """Texts that are one token each, by the .json file of the same tokenizer beside ``ranks``."""
+    with open(re.sub(r"\.tiktoken$", "", ranks) + ".json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class ChunkIds:
     """Token ids of texts as 32-bit numbers in bytes, with the ids of frequent chunks remembered.
 
     ``ranks`` is a file of byte pairs, each line with a token in base 64 and its
     id. No token joins a word to the blank after it, so a text may be cut before
-    a single blank that stands between two other characters.
+    a single blank that stands between two other characters. Texts in ``added``
+    have ids of their own, and what stands between them is encoded by itself.
     """
 
     cut = re.compile(r"(?<=\S)(?= \S)")
     uneven = re.compile(r" \s|\s ")
 
-    def __init__(self, ranks: str) -> None:
+    def __init__(self, ranks: str, added: Mapping[str, int]) -> None:
         import tiktoken
 
         with open(ranks, "rb") as lines:
             known = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
         self.coder = tiktoken.Encoding("ranks", pat_str=PARTS, mergeable_ranks=known, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.added = {token: array("I", [number]).tobytes() for token, number in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.between = re.compile(f"({'|'.join(longest_first)})") if added else None
 
     def chunks(self, text: str) -> list[str]:
         if self.uneven.search(text):
@@ -68,6 +79,15 @@ class ChunkIds:
         return [first, *[" " + chunk for chunk in rest]]
 
     def encode(self, text: str) -> bytes:
+        if self.between is None:
+            return self.encode_plain(text)
+        plain, *rest = self.between.split(text)
+        found = [self.encode_plain(plain)]
+        for token, plain in zip(rest[::2], rest[1::2]):
+            found += self.added[token], self.encode_plain(plain)
+        return b"".join(found)
+
+    def encode_plain(self, text: str) -> bytes:
         known, encode = self.known, self.coder.encode_ordinary
         if len(known) > REMEMBERED:
             known.clear()
@@ -83,13 +103,15 @@ class ChunkIds:
 def pieces(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text", sequence: int = SEQUENCE, end: int = END) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): the documents' tokens, cut where they are longer than a sequence.
 
-    ``ranks`` is a tokenizer's file that every executor can read. Each document ends
+    ``ranks`` is a tokenizer's file that every executor can read, with its .json file
+    beside it, which names the added tokens. Each document ends
     with token ``end``, so a null or empty text is one token. Of a cut document
     the first piece takes what is over, the others are full.
     """
+    added = added_tokens(ranks)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, last = ChunkIds(ranks), array("I", [end]).tobytes()
+        coder, last = ChunkIds(ranks, added), array("I", [end]).tobytes()
         for batch in batches:
             rows = []
             for name, text in zip(batch["id"], batch["text"]):

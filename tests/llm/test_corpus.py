@@ -51,6 +51,17 @@ def test_split_groups_lose_no_link(spark):
         assert groups.count() == near.count() and groups.select("component").distinct().count() == 1
 
 
+def test_added_tokens_have_their_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    coder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n b<|endoftext", "<|endoftext|>"]
+    cut = packing.pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    want = {i: zlib.crc32(np.array(coder.encode(t, add_special_tokens=False).ids + [2], "<u4").tobytes()) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["ids_crc32"] for r in cut.collect()} == want
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
