@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,6 +178,7 @@ def score_texts(
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)  # equal blocks stay apart, in one task or several
         for batch in batches:
             length = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
             part = length // BLOCK_CHARS
@@ -183,10 +186,9 @@ def score_texts(
                 rows = batch.take(pa.array(np.flatnonzero(part == k)))  # the text functions misread slices
                 names, codes, sizes = tokens(rows["text"])
                 ids = rows["doc_id"]
-                block = xxhash.xxh64_intdigest(repr((ids[0].as_py(), ids[-1].as_py(), len(ids), len(codes))).encode() + codes.tobytes()[:4096]) >> 1
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "block": pa.array([block], pa.int64()),
+                        "block": pa.array([next(numbers)], pa.int64()),
                         "ids": pa.array([ids.to_pylist()], pa.list_(ids.type)),
                         "trained": pa.array([rows["trained"].to_pylist()], pa.list_(pa.bool_())),
                         "names": [names.tobytes()],

@@ -109,6 +109,14 @@ def test_scores_match_the_formula(docs, monkeypatch):
             assert (got[i]["train_tokens"], got[i]["n_known"]) == (total, sum(one[x] > 0 for x in w))
 
 
+def test_equal_blocks_are_scored_each(spark):
+    for text, n in (("a b c a", 5), ("", 1)):
+        rows = spark.range(6, numPartitions=3).select(F.lit(1).alias("doc_id"), F.lit(text).alias("text"))
+        scored = language_model.score_texts(rows, F.lit(True)).collect()
+        assert len(scored) == 6 and len(set(scored)) == 1
+        assert (scored[0]["n_tokens"], scored[0]["train_tokens"]) == (n, 6 * n)
+
+
 def test_shards_are_even_and_empty_tables_stay_empty(spark):
     rows = spark.range(4000).select("id", (1 + F.pmod(F.xxhash64("id"), F.lit(500))).alias("size"), F.when(F.col("id") % 3 > 0, "hot").alias("source"))
     how = {"source": sharding.by_hash(F.col("source")), "size": sharding.by_size(F.col("size"))}
