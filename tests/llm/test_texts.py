@@ -101,3 +101,19 @@ def test_license_notices(spark):
     rows = [(1, "some words of a text\nReleased under the MIT license"), (2, "Licensed under\nthe Apache License,\nVersion 2.0"), (3, None), (4, "under the sea")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["line"], r["license"]) for r in found} == {(1, 1, "MIT"), (2, None, "Apache-2.0")}
+
+
+def test_wrapped_embedded_and_full_licenses(spark):
+    mit, gpl = ((licenses.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "GPL-3.0"))
+    texts = [
+        "MIT License\n\nCopyright (c) 2020 Ann Other\n\n" + mit,
+        "code before\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\ncode after",
+        "// Copyright 2009 The Go Authors. All rights reserved.",
+        "some words\n" + gpl + "\nmore words",
+        "Released under the MIT License.\nReleased under the MIT License.",
+        "a text about the mit license and others of the kind",
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["license"]) for r in found) == [
+        (0, 0, "MIT"), (0, 4, "MIT"), (1, 1, "BSD-3-Clause"), (2, 0, "all-rights-reserved"), (3, 1, "GPL-3.0"), (4, 0, "MIT"), (4, 1, "MIT")
+    ]
