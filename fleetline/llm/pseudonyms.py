@@ -1,10 +1,10 @@
 """Replace personal data by pseudonyms of the same format.
 
-Card numbers, phone numbers, network addresses, identity numbers, mail
-addresses, access tokens and dates are permuted by a keyed Feistel network over
-the values of their own format. Equal values get equal pseudonyms in all
-documents, different values get different ones, and a card number still passes
-its checksum.
+Card numbers, bank accounts, phone numbers, network addresses, identity numbers,
+mail addresses, access tokens and dates are permuted by a keyed Feistel network
+over the values of their own format. Equal values get equal pseudonyms in all
+documents, different values get different ones, and card numbers and bank
+accounts still pass their checksums.
 """
 
 from __future__ import annotations
@@ -21,18 +21,37 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])"
 TOKEN = r"(?<=[\"'])[0-9A-Fa-f]{32,128}(?=[\"'])"
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:1[89]|2[01])[0-9]{2}"
 DATE = (
-    r"(?<![0-9./-])(?:(?:1[89]|2[01])[0-9]{2}([-/])(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][0-9]|3[01])"
-    r"|(?:0[1-9]|[12][0-9]|3[01])\.(?:0[1-9]|1[0-2])\.(?:1[89]|2[01])[0-9]{2})(?![0-9/-]|\.[0-9])"
+    rf"(?<![0-9./-])(?:{_YEAR}([-/]){_MONTH}\1{_DAY}|{_DAY}([-/.]){_MONTH}\2{_YEAR}|{_MONTH}([-/]){_DAY}\3{_YEAR})"
+    r"(?![0-9/-]|\.[0-9])"
 )
 IDENTITY = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 PHONE = (
-    r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|(?<![0-9-])[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9-])"
+    r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|(?<![0-9-])[0-9]{3}-)[0-9]{3}[ .-]?[0-9]{4}(?![0-9-])"
     r"|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9])"
+    r"|(?<![0-9.-])[2-9][0-9]{2}(?<gap>[ .]?)[0-9]{3}\k<gap>[0-9]{4}(?![0-9-]|\.[0-9])"
 )
-CARD = r"(?<![0-9])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4})(?![0-9])"
-#: DATE comes first: its back-reference counts groups from the start.
-ANY = "|".join([DATE, EMAIL, ADDRESS, TOKEN, IDENTITY, PHONE, CARD])
+CARD = r"(?<![0-9])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+#: Characters of an international bank account number (IBAN) by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account(length: int, countries: str) -> str:
+    """Accounts of one length, in one piece or in groups of four."""
+    groups, over = divmod(length - 4, 4)
+    last = f" [A-Z0-9]{{{over}}}" if over else ""
+    return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[A-Z0-9]{{{length - 4}}}|(?: [A-Z0-9]{{4}}){{{groups}}}{last})"
+
+
+ACCOUNT = f"(?<![A-Za-z0-9])(?:{'|'.join(_account(*x) for x in ACCOUNT_LENGTHS.items())})(?![A-Za-z0-9])"
+#: DATE comes first: its back-references count groups from the start.
+ANY = "|".join([DATE, EMAIL, ADDRESS, TOKEN, ACCOUNT, IDENTITY, PHONE, CARD])
 
 #: 400 years have the same number of days wherever they begin: 146,097 = 189 * 773.
 FIRST_DAY, DAY_RADICES = "1800-01-01", (189, 773)
@@ -106,20 +125,64 @@ def _address(value: Column, key: str) -> Column:
     )
 
 
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97, A to Z standing for 10 to 35; 1 if it is valid and its first four characters come last."""
+    worth = lambda r, a: F.when(a < 58, r * 10 + a - 48).otherwise(r * 100 + a - 55)
+    return F.aggregate(F.split(account, ""), F.lit(0), lambda r, c: let(F.ascii(c), lambda a: worth(r, a) % 97))
+
+
+def _bank_account(value: Column, key: str) -> Column:
+    """Another account of the same country with the check digits that belong to it; an invalid one stays."""
+    country = F.substring(value, 1, 2)
+    plain = lambda part: F.regexp_replace(part, " ", "")
+    own = F.substring(value, F.lit(5), F.length(value))
+
+    def checked(part: Column) -> Column:
+        digits = 98 - _remainder(F.concat(plain(part), country, F.lit("00")))
+        return F.concat(country, F.lpad(digits.cast("string"), 2, "0"), part)
+
+    valid = _remainder(F.concat(plain(own), F.substring(value, 1, 4))) == 1
+    return F.when(valid, let(permute_text(own, key), checked)).otherwise(value)
+
+
 def _date(value: Column, key: str) -> Column:
-    """Another day of the same 400 years; a date that no calendar has stays."""
+    """Another day of the same 400 years, written alike; a date that no calendar has stays.
+
+    Between dots the day comes first. Otherwise the month does, unless its number
+    is too high for one; such a date is permuted until its day is as high
+    again, so that no two dates share a pseudonym.
+    """
     first, (_, width) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
 
-    def other(day: Column, form: str) -> Column:
-        n = F.datediff(day, first)
+    def permuted(n: Column) -> Column:
         pair = permute_pair(F.floor(n / width), n % width, DAY_RADICES, key)
-        moved = let(pair, lambda p: F.date_add(first, (p["a"] * width + p["b"]).cast("int")))
-        return F.coalesce(F.date_format(moved, form), value)
-
-    read = lambda form: F.try_to_timestamp(value, F.lit(form)).cast("date")
-    out = F.when(value.contains("/"), let(read("yyyy/MM/dd"), lambda d: other(d, "yyyy/MM/dd")))
-    out = out.when(value.contains("."), let(read("dd.MM.yyyy"), lambda d: other(d, "dd.MM.yyyy")))
-    return out.otherwise(let(read("yyyy-MM-dd"), lambda d: other(d, "yyyy-MM-dd")))
+        return let(pair, lambda p: p["a"] * width + p["b"])
+
+    def written_alike(p: Column) -> Column:
+        a, b, c = (F.get(p, F.lit(i)) for i in range(3))
+        year_first, dots = F.length(a) == 4, value.contains(".")
+        high = ~year_first & ~dots & (a.cast("int") > 12)
+        text = F.when(year_first, F.concat_ws("-", a, b, c)).when(dots | high, F.concat_ws("-", c, b, a)).otherwise(F.concat_ws("-", c, a, b))
+        day = F.try_to_timestamp(text, F.lit("yyyy-M-d")).cast("date")
+        date = lambda n: F.date_add(first, n.cast("int"))
+        again = lambda n, _: F.when(F.day(date(n)) > 12, n).otherwise(permuted(n))
+        start = permuted(F.datediff(day, first).cast("long"))
+        moved = F.when(high, F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, again)).otherwise(start)
+        short = value.rlike(r"(?:^|[./-])[1-9](?:[./-]|$)")
+        two = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+        sign = F.regexp_extract(value, "[./-]", 0)
+
+        def joined(d: Column) -> Column:
+            y, m, d = F.year(d).cast("string"), two(F.month(d)), two(F.day(d))
+            return (
+                F.when(year_first, F.concat(y, sign, m, sign, d))
+                .when(dots | high, F.concat(d, sign, m, sign, y))
+                .otherwise(F.concat(m, sign, d, sign, y))
+            )
+
+        return F.coalesce(let(date(moved), joined), value)
+
+    return let(F.split(value, "[./-]"), written_alike)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -133,6 +196,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), mail)
         .when(whole("[0-9A-Fa-f]{32,128}"), permute_text(value, key, letters=6))
+        .when(whole(ACCOUNT), _bank_account(value, key))
         .when(whole(r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"), _address(value, key))
         .when(whole(DATE), _date(value, key))
         .when(whole(CARD), F.when(valid, _card(value, key)).otherwise(value))

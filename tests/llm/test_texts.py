@@ -91,6 +91,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert out[3]["text"] is None and out[4]["text"] == "nothing here"
 
 
+def test_pseudonyms_of_other_spellings(spark):
+    # Invented personal data, but for the well-known sample numbers of cards and accounts.
+    values = ["555.123.4567", "555 123 4567", "(555) 123 4567", "5551234567", "3782 822463 10005", "DE89370400440532013000",
+              "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "3/14/1985", "14/3/1985", "14.3.1985", "1985-3-14"]
+    kept = ["DE88370400440532013000", "30.2.1985", "3782 822463 10006"]
+    rows = [(i, f"It is {v}, they say") for i, v in enumerate(values + kept)]
+    out = {r["doc_id"]: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    new = [out[i]["text"].removeprefix("It is ").removesuffix(", they say") for i in range(len(rows))]
+    assert new[len(values) :] == kept
+    shape = lambda v: re.sub("[A-Z]", "A", re.sub("[0-9]", "0", v))
+    for i, old in enumerate(values):
+        assert new[i] != old and out[i]["n_replaced"] == 1
+        assert i > 7 or shape(new[i]) == shape(old)
+    assert luhn(new[4].replace(" ", "")) and int(new[9].split("/")[0]) > 12
+    for account in (v.replace(" ", "") for v in new[5:8]):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_pairs_are_permuted_one_to_one(spark):
     pair = pseudonyms.permute_pair(F.floor(F.col("id") / 13), F.col("id") % 13, (7, 13), "k")
     found = {(r[0], r[1]) for r in spark.range(91).select(pair.alias("p")).select("p.a", "p.b").collect()}
