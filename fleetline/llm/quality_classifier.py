@@ -23,7 +23,7 @@ from fleetline.llm.text import let, space_words
 #: Labelled documents to learn from and unlabelled ones to exchange labels on, at most.
 LABELLED = 20_000
 UNLABELLED = 20_000
-ROUNDS = 1
+ROUNDS = 2
 #: A classifier passes on labels that it gives at least this probability.
 SURE = 0.95
 #: Documents below this combined probability are rejected.
@@ -112,9 +112,9 @@ def _odds(view: str) -> Column:
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
     """Few words tell, so most weights of the word classifier are driven to zero."""
     if view == "words":
-        how = {"regParam": 0.003, "elasticNetParam": 0.5, "maxIter": 15}
+        how = {"regParam": 0.003, "elasticNetParam": 0.5}
     else:
-        how = {"regParam": 0.0001, "maxIter": 10}
+        how = {"regParam": 0.0001}
     return LogisticRegression(
         featuresCol=view,
         labelCol="label",
@@ -164,7 +164,7 @@ def co_train(sample: DataFrame, rounds: int = ROUNDS, sure: float = SURE) -> CoT
 def _calibrate(scored: DataFrame, view: str) -> tuple[float, float]:
     """Slope and shift that turn the classifier's odds into those of the documents it hasn't seen."""
     rows = VectorAssembler(inputCols=["odds"], outputCol="x").transform(scored.select("label", _odds(view).alias("odds")))
-    fitted = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.001, maxIter=5).fit(rows)
+    fitted = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.001).fit(rows)
     return float(fitted.coefficients[0]), float(fitted.intercept)
 
 

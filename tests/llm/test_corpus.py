@@ -148,3 +148,13 @@ def test_classifier_learns_and_does_without_labels(spark):
     right = sum((r["score"] >= 0.5) == (r["doc_id"] % 3 > 0) for r in scored if r["doc_id"] >= 250)
     assert len(scored) == 400 and right >= 140
     assert quality_classifier.classify(docs, labels.limit(0)).where("score = 1").count() == 400
+
+
+def test_classifiers_exchange_labels_twice_and_converge(spark, monkeypatch):
+    fitted, fit = [], quality_classifier._fit
+    monkeypatch.setattr(quality_classifier, "_fit", lambda rows, view: fitted.append(fit(rows, view)) or fitted[-1])
+    rows = [(i, ("fine " if i % 3 else "awful ") + TEXTS[5 + i % 60], "en", f"s{i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    quality_classifier.classify(docs, docs.where("doc_id < 200").select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("label")))
+    assert len(fitted) >= 2 * 3
+    assert all(model.summary.totalIterations < model.getMaxIter() for model in fitted)
