@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetline.llm.numbering import number_rows
 from fleetline.llm.storage import written
 from fleetline.llm.text import ascii_lower, let, no_strings, window_hashes
 
@@ -138,7 +139,6 @@ def _cut(text: Column, spans: Column) -> Column:
 def remove_passages(
     docs: DataFrame,
     items: DataFrame,
-    doc_id: str = "doc_id",
     text: str = "text",
     max_share: float = 0.5,
     small: int = 100_000,
@@ -147,16 +147,18 @@ def remove_passages(
     """``docs`` with test passages cut out of their texts; clean documents are as they were.
 
     A document of which more than ``max_share`` of the words are test passages
-    goes altogether. The spans are broadcast when no more than ``small``
-    documents are hit, and shuffled with the documents otherwise.
+    goes altogether. Each row is a document of its own, whatever its id. The
+    spans are broadcast when no more than ``small`` documents are hit, and
+    shuffled with the documents otherwise.
     """
-    hits = find_hits(docs, items, doc_id, text, **names).where(F.size("spans") > 0)
+    rows = number_rows(docs, "_row")
+    hits = find_hits(rows, items, "_row", text, **names).where(F.size("spans") > 0)
     hits = written(hits.select(F.col("doc_id").alias("_id"), "n_words", "spans"), "test-spans").withColumnsRenamed(
         {"n_words": "_words", "spans": "_spans"}
     )
     if hits.count() <= small:
         hits = F.broadcast(hits)
-    joined = docs.join(hits, F.col(doc_id) == F.col("_id"), "left")
+    joined = rows.join(hits, F.col("_row") == F.col("_id"), "left")
     keep = F.col("_id").isNull() | (covered_words(F.col("_spans")) <= max_share * F.col("_words"))
     cut = F.when(F.col("_id").isNull(), F.col(text)).otherwise(_cut(F.col(text), F.col("_spans")))
     return joined.where(keep).withColumn(text, cut).select(*docs.columns)

@@ -1,4 +1,4 @@
-"""Gapless numbers within groups, whatever the size of a group."""
+"""Numbers for rows: one for each row of a table, or gapless within groups of any size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from fleetline.llm.storage import written
 
 
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a different number in column ``name`` for each row.
+
+    The numbers are written with the rows, so they are the same whenever the result is read.
+    """
+    return written(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def number_within(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
     """``df`` with column ``name``: 0, 1, 2, ... within each value of ``key``.
 

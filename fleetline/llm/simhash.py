@@ -12,11 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetline.llm.components import connected_components
+from fleetline.llm.numbering import number_rows
 from fleetline.llm.storage import written
 
 SHINGLE = 3
@@ -43,17 +46,17 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, print) for every row; rows that repeat stay."""
+def fingerprints(docs: DataFrame, text: str = "text", shingle: int = SHINGLE) -> DataFrame:
+    """``docs`` with ``print`` in place of the text, for every row; rows that repeat stay."""
+    kept = docs.drop(text)
 
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["id"], "print": [fingerprint(t, shingle) for t in batch["text"]]})
+            *rest, texts = batch.columns
+            prints = pa.array([fingerprint(t, shingle) for t in texts.to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*rest, prints], [*batch.schema.names[:-1], "print"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInPandas(
-        compute, f"doc_id {kind}, print bigint"
-    )
+    return docs.select(*kept.columns, text).mapInArrow(compute, StructType([*kept.schema, StructField("print", LongType())]))
 
 
 def linked(prints: np.ndarray, radius: int) -> np.ndarray:
@@ -108,6 +111,17 @@ def links(prints: DataFrame, radius: int = RADIUS, per_group: int = PER_GROUP, t
     return dealt.groupBy(*keys).applyInPandas(compare, "a bigint, b bigint")
 
 
+def _groups(marked: DataFrame, first: Column, radius: int) -> DataFrame:
+    """(_print, component_id) for the different fingerprints in ``marked``: the smallest ``first`` of each group of linked ones."""
+    firsts = written(marked.groupBy("print").agg(F.min(first).alias("first")), "different-fingerprints")
+    groups = connected_components(links(firsts.select("print"), radius))
+    joined = firsts.join(groups, F.col("print") == F.col("node"), "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component")
+    )
+    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    return joined.join(smallest, "component").select(F.col("print").alias("_print"), "component_id")
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, radius: int = RADIUS
 ) -> DataFrame:
@@ -118,27 +132,33 @@ def near_duplicates(
     texts without words share fingerprint 0, which is linked like any other. An
     empty table gives an empty result.
     """
-    marked = written(fingerprints(docs, doc_id, text, shingle), "fingerprints")
-    firsts = written(marked.groupBy("print").agg(F.min("doc_id").alias("first")), "different-fingerprints")
-    groups = connected_components(links(firsts.select("print"), radius))
-    joined = firsts.join(groups, F.col("print") == F.col("node"), "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component")
-    )
-    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = joined.join(smallest, "component").select(F.col("print").alias("_print"), "component_id")
-    return marked.join(named, F.col("print") == F.col("_print")).select("doc_id", "print", "component_id")
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    marked = written(fingerprints(named, "text", shingle), "fingerprints")
+    groups = _groups(marked, F.col("doc_id"), radius)
+    return marked.join(groups, F.col("print") == F.col("_print")).select("doc_id", "print", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", small: int = 5_000_000, **settings: int
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    small: int = 5_000_000,
+    shingle: int = SHINGLE,
+    radius: int = RADIUS,
 ) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
 
-    The ids that go are broadcast while there are no more than ``small`` of them
-    (40 MB), and shuffled with the documents beyond.
+    Of rows that share an id one stays, and a row without an id stays only if
+    none in its group has one. The numbers of the rows that go are broadcast
+    while there are no more than ``small`` of them (40 MB), and shuffled with
+    the documents beyond.
     """
-    groups = near_duplicates(docs.select(doc_id, text), doc_id, text, **settings)
-    gone = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")), "near-duplicates")
+    rows = number_rows(docs, "_row")
+    named = rows.select(F.col(doc_id).alias("doc_id"), "_row", F.col(text).alias("text"))
+    marked = written(fingerprints(named, "text", shingle), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = marked.join(_groups(marked, first, radius), F.col("print") == F.col("_print"))
+    gone = written(groups.where("_row <> component_id._row").select(F.col("_row").alias("_gone")), "near-duplicates")
     if gone.count() <= small:
         gone = F.broadcast(gone)
-    return docs.join(gone, F.col(doc_id) == F.col("_id"), "left_anti")
+    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")

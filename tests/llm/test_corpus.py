@@ -51,6 +51,12 @@ def test_split_groups_lose_no_link(spark):
         assert groups.count() == near.count() and groups.select("component").distinct().count() == 1
 
 
+def test_one_row_of_repeated_and_unnamed_documents_stays(spark):
+    rows = [(7, TEXTS[8]), (7, TEXTS[8]), (3, TEXTS[8]), (3, TEXTS[8]), (None, TEXTS[8]), (None, TEXTS[9]), (None, TEXTS[9]), (3, TEXTS[10])]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, left)) == Counter([(3, TEXTS[8]), (None, TEXTS[9]), (3, TEXTS[10])])
+
+
 def test_added_tokens_have_their_own_ids(spark):
     from tokenizers import Tokenizer
 

@@ -72,6 +72,14 @@ def test_passages_are_found_and_cut(spark, per_set):
     assert 2 not in left and left[3] == "clean " * 9 and left[4] is None
 
 
+def test_passages_go_from_repeated_and_unnamed_documents(spark):
+    passage, rest = " ".join(f"t{i}" for i in range(12)), " ".join(f"r{i}" for i in range(20))
+    rows = [(None, f"{rest} {passage}"), (1, f"{rest} {passage}"), (1, rest), (1, f"{passage} {rest}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = decontamination.remove_passages(docs, spark.createDataFrame([(1, passage)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].strip()) for r in left) == [(0, rest), (1, rest), (1, rest), (1, rest)]
+
+
 def luhn(number: str) -> bool:
     digits = [int(c) for c in number[::-1]]
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
