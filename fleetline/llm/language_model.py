@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fleetline.llm.storage import written
 
-ORDER = 2
+ORDER = 3
 #: A run of words counts as much as so many observations of the shorter run's estimate.
 STRENGTH = 500.0
 #: What a token is worth beyond its count in the estimate without context.
