@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetline.llm import decontamination, host_rules, language_model, licenses, packing, pseudonyms, quality_classifier, sharding, simhash, url_rules
+from fleetline.llm import (
+    decontamination,
+    fill_in_middle,
+    host_rules,
+    language_id,
+    language_model,
+    licenses,
+    packing,
+    pseudonyms,
+    quality_classifier,
+    sharding,
+    simhash,
+    url_rules,
+)
 from fleetline.llm.numbering import number_within
 from fleetline.llm.storage import written
 from fleetline.sources.tables import read_table
@@ -123,3 +136,26 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "row.doc_id", "words_score", "page_score", "score", (F.col("score") >= quality_classifier.KEEP).alias("kept")
     )
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder all documents for filling in the middle; digests show the output and that the text can be had back."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """In which language is each document? Two thirds of them teach it, one third is held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    filters = language_id.fit(docs, ~held_out)
+    return language_id.identify(docs.withColumn("held_out", held_out), filters, keep=["doc_id", "held_out"])
