@@ -176,7 +176,7 @@ def _nodes(strings: DataFrame, sums: list[str]) -> DataFrame:
     )
 
 
-def _strings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+def _strings(turns: DataFrame, more: DataFrame | None) -> DataFrame:
     """(conv_id, key, node): the strings of all conversations; the last one of each says at which ``node`` it ends."""
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     words = F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+"))
@@ -201,7 +201,8 @@ def _strings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     full = cut.where(F.octet_length("ids") == SEGMENT * WIDTH)
     full = full.select("conv_id", "segment", F.unhex(F.sha2("ids", 256)).alias("digest"))
     begins = full.groupBy("conv_id").applyInPandas(follow, "conv_id bigint, segment bigint, start binary")
-    begins = begins.unionByName(conversations.select("conv_id", F.lit(0).cast("long").alias("segment"), F.lit(ROOT).alias("start")))
+    known = cut.select("conv_id") if more is None else cut.select("conv_id").union(more.where("conv_id is not null"))
+    begins = begins.unionByName(known.distinct().select("conv_id", F.lit(0).cast("long").alias("segment"), F.lit(ROOT).alias("start")))
     ids = F.coalesce("ids", F.lit(b""))
     end = F.unhex(F.substring(F.sha2(F.concat("start", F.unhex(F.sha2(ids, 256))), 256), 1, 32))
     return begins.join(cut, ["conv_id", "segment"], "left").select(
@@ -284,10 +285,8 @@ def prefix_trie(
     turns = turns.select(
         F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")
     ).where("conv_id is not null")
-    known = turns.select("conv_id")
-    if conversations is not None:
-        known = known.union(conversations.select(F.col(conv_id).cast("long")).where(F.col(conv_id).isNotNull()))
-    strings = written(_strings(turns, known.distinct()), "conversation-keys")
+    more = None if conversations is None else conversations.select(F.col(conv_id).cast("long").alias("conv_id"))
+    strings = written(_strings(turns, more), "conversation-keys")
 
     nodes = _nodes(strings.withColumn("n_convs", F.lit(1).cast("long")), ["n_convs"])
     nodes = written(nodes, "trie-nodes")
@@ -306,7 +305,7 @@ def prefix_trie(
         nodes, ["conv_id"], ["depth"], F.floor(F.col("depth") / DEPTHS), {"upto": ("sum", F.col("saved"))}
     )
     return (
-        _with_parents(path)
+        _with_parents(written(path, "trie-nodes"))
         .join(below, "node")
         .join(_hashed_ends(strings), F.col("node") == F.col("end"), "left")
         .select(
