@@ -37,6 +37,8 @@ ADDED = 0.1
 BLOCK_CHARS = 4_000_000
 #: Tokens whose counts one task adds up, on average.
 BUCKET_TOKENS = 1_500_000
+#: Bits that the names of runs have beyond those that would number all tokens: one run in a million shares its name.
+SPARE_BITS = 20
 #: The token at the end of each text; no word contains a blank.
 END = b" "
 
@@ -49,13 +51,15 @@ def _mixed(run: np.ndarray, word: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def planes(numbers: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second bytes and so on: high bytes are mostly zero and compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers compressed: their first bytes, then their second bytes and so on, since high bytes are mostly zero."""
+    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
 
 
-def from_planes(data: bytes, kind: type) -> np.ndarray:
+def unpacked(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
+    data = pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
@@ -82,10 +86,11 @@ class Runs:
 
     ``at[n]`` says which run of n words ends at each token (-1: none, too near the
     text's begin), ``name[n]`` names the runs and ``where[n]`` is a token at which each ends.
-    A text begins in the state that its end token leads to.
+    A text begins in the state that its end token leads to. Names of two and more
+    words have ``bits`` bits.
     """
 
-    def __init__(self, names: np.ndarray, codes: np.ndarray, sizes: np.ndarray, order: int) -> None:
+    def __init__(self, names: np.ndarray, codes: np.ndarray, sizes: np.ndarray, order: int, bits: int = 64) -> None:
         word = names[codes]
         place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.at, self.name, self.where = {}, {}, {}
@@ -94,7 +99,8 @@ class Runs:
             if n > 1:
                 key = _mixed(np.concatenate([names[-1:] if n == 2 else key[:1], key[:-1]]), word)
             full = np.flatnonzero(place >= n - 2)
-            self.name[n], first, back = np.unique(key[full], return_index=True, return_inverse=True)
+            name = key[full] >> np.uint64(64 - bits if n > 1 else 0)
+            self.name[n], first, back = np.unique(name, return_index=True, return_inverse=True)
             self.at[n] = np.full(len(codes), -1, dtype=np.int32)
             self.at[n][full] = back
             self.where[n] = full[first]
@@ -192,23 +198,25 @@ def score_texts(
                         "ids": pa.array([ids.to_pylist()], pa.list_(ids.type)),
                         "trained": pa.array([rows["trained"].to_pylist()], pa.list_(pa.bool_())),
                         "names": [names.tobytes()],
-                        "codes": [planes(codes)],
+                        "codes": [packed(codes)],
                         "sizes": [sizes.tobytes()],
+                        "n_tokens": pa.array([len(codes)], pa.int64()),
                     }
                 )
 
     blocks = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("trained")
     ).mapInArrow(
-        gather, f"block bigint, ids array<{kind}>, trained array<boolean>, names binary, codes binary, sizes binary"
+        gather, f"block bigint, ids array<{kind}>, trained array<boolean>, names binary, codes binary, sizes binary, n_tokens bigint"
     )
     blocks = written(blocks, "text-blocks")
-    total = blocks.agg(F.sum(F.octet_length("codes") / 4)).first()[0] or 0
+    total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     buckets = max(1, math.ceil(total / BUCKET_TOKENS))
+    bits = min(64, total.bit_length() + SPARE_BITS)
 
     def read(row: tuple) -> tuple[Runs, np.ndarray]:
         sizes = np.frombuffer(row.sizes, np.uint32).astype(np.int64)
-        return Runs(np.frombuffer(row.names, np.uint64), from_planes(row.codes, np.uint32), sizes, order), sizes
+        return Runs(np.frombuffer(row.names, np.uint64), unpacked(row.codes, np.uint32), sizes, order, bits), sizes
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -218,20 +226,20 @@ def score_texts(
                 for n, name in runs.name.items():
                     full = runs.at[n] >= 0
                     count = np.bincount(runs.at[n][full], weights=weight[full], minlength=len(name)).astype(np.uint32)
-                    ends = np.searchsorted(name, [(b << 64) // buckets for b in range(1, buckets)])
+                    ends = np.searchsorted(name, [(b << (bits if n > 1 else 64)) // buckets for b in range(1, buckets)])
                     yield pd.DataFrame(
                         {
                             "block": row.block,
                             "n": n,
                             "bucket": range(buckets),
-                            "name": [planes(np.diff(x, prepend=np.uint64(0))) for x in np.split(name, ends)],
-                            "count": [planes(x) for x in np.split(count, ends)],
+                            "name": [packed(np.diff(x, prepend=np.uint64(0))) for x in np.split(name, ends)],
+                            "count": [packed(x) for x in np.split(count, ends)],
                         }
                     )
 
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
-        names = [np.cumsum(from_planes(x, np.uint64), dtype=np.uint64) for x in group["name"]]
-        own = np.concatenate([from_planes(x, np.uint32) for x in group["count"]])
+        names = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in group["name"]]
+        own = np.concatenate([unpacked(x, np.uint32) for x in group["count"]])
         different, back = np.unique(np.concatenate(names), return_inverse=True)
         summed = np.bincount(back, weights=own, minlength=len(different))
         parts = np.split(summed[back].astype(np.uint64), np.cumsum([len(x) for x in names])[:-1])
@@ -241,8 +249,7 @@ def score_texts(
                 "block": group["block"],
                 "n": group["n"],
                 "bucket": group["bucket"],
-                "counts": [x.astype(np.min_scalar_type(x.max(initial=0))).tobytes() for x in parts],
-                "width": [np.min_scalar_type(x.max(initial=0)).itemsize for x in parts],
+                "counts": [packed(x) for x in parts],
                 "tokens": np.where(first, int(summed.sum()), 0),
                 "different": np.where(first, int((summed > 0).sum()), 0),
             }
@@ -252,7 +259,7 @@ def score_texts(
         ask, "block bigint, n int, bucket int, name binary, count binary"
     )
     answers = asked.groupBy("n", "bucket").applyInPandas(
-        add_up, "block bigint, n int, bucket int, counts binary, width int, tokens bigint, different bigint"
+        add_up, "block bigint, n int, bucket int, counts binary, tokens bigint, different bigint"
     )
     answers = written(answers, "run-counts")
     known = answers.where("n = 1").agg(F.sum("tokens"), F.sum("different")).first()
@@ -263,7 +270,7 @@ def score_texts(
         runs, sizes = read(row)
         counts = {}
         for n, found in counted.sort_values("bucket").groupby("n"):
-            counts[n] = np.concatenate([np.frombuffer(c, f"u{w}") for c, w in zip(found["counts"], found["width"])]).astype(float)
+            counts[n] = np.concatenate([unpacked(c, np.uint64) for c in found["counts"]]).astype(float)
         scores, single = traverse(runs, counts, automaton(runs, counts, train_tokens, different, strength), sizes)
         seen = np.add.reduceat(counts[1][runs.at[1]] > 0, np.cumsum(sizes) - sizes, dtype=np.int64)
         return pd.DataFrame(
