@@ -27,16 +27,24 @@ def decode_json(text, schema: T.StructType) -> Column:
     ``"NaN"`` is a number. Text that is not exactly one JSON object (empty, junk,
     truncated, ``null``, an object with something after it) gives a struct of nulls.
     """
-    # The parser ignores what follows a complete value and turns numbers into text. Inside
-    # brackets, text after the object is an error; a variant remembers the type it was read from.
+    # The parser ignores what follows a complete value and turns numbers into text. So the
+    # text is read as the first of two array items. The second holds the text's own hash,
+    # which no text can hold itself: other items or brackets in the text thus show. A
+    # variant remembers the type that a string was read from.
+    text, end = _col(text), "_end"
     fields = [T.StructField(f.name, T.VariantType() if _is_text(f) else f.dataType) for f in schema.fields]
-    wrapped = T.ArrayType(T.StructType([T.StructField("r", T.StructType(fields))]))
+    items = T.ArrayType(T.StructType([*fields, T.StructField(end, T.LongType())]))
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
-    record = F.get(F.from_json(F.concat(F.lit('[{"r":'), _col(text), F.lit("}]")), wrapped, options), F.lit(0))["r"]
+    mark = F.xxhash64(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{end}":'), mark.cast("string"), F.lit("}]")), items, options)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[end] == mark)
+    record = F.get(parsed, F.lit(0))
 
     def typed(f: T.StructField) -> Column:
         value = record[f.name]
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if _is_text(f) else value
+        if _is_text(f):
+            return F.when(whole & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+        return F.when(whole, value)
 
     return F.struct(*[typed(f).alias(f.name) for f in schema.fields])
 

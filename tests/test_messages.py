@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetline.functions import messages as M
 from fleetline.functions import time as TM
 from fleetline.operators import messages as MO
+from fleetline.operators import sensors as SN
 
 
 def _msgs(spark, payloads):
@@ -38,6 +39,19 @@ def test_decode_quirks(spark):
         assert as_tuples[i] == (None, None, None, None), i
 
 
+def test_only_whole_objects_decode(spark):
+    # Payloads made up for the test: a good object with something before or after it.
+    good = '{"timestamp": "T", "distance_covered": 1.5, "engine_speed": 90, "fuel_consumed": 3}'
+    payloads = [
+        good + ', "x": 1', good + '},{"r":{"x":1}', good + ',"r":{"engine_speed":5}', f"{good},{good}", f"{good}],[{good}",
+        f"[{good}]", good + "]", good + "x", "5 " + good,
+    ]
+    for decode in (MO.decode_readings, SN.decode_phone):
+        for row in decode(_msgs(spark, payloads)).drop("key", "device_id").collect():
+            assert not any(value is not None for value in row.asDict().values() if not isinstance(value, dt.datetime)), row
+    assert MO.decode_readings(_msgs(spark, [f" {good}\n"])).first().engine_speed == 90.0
+
+
 def test_quarantine_reasons(spark):
     # Payloads made up for the test.
     payloads = [
