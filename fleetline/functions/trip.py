@@ -12,10 +12,6 @@ TANK_CAPACITY = 600.0  # litres in a full tank
 FAST_SPEED = 80.0  # km/h above which a reading counts as fast
 SPEED_SCALE = 1.2  # factor of the scaled-speed output
 
-# Exact decimal used for running totals: sums are associative, so totals do not
-# depend on partitioning or arrival order, and rounding ties are decided exactly.
-EXACT = "decimal(38,18)"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,26 +42,13 @@ def step_fuel(speed="engine_speed", elapsed="time_elapsed", points=FUEL_RATE_POI
     return step_distance(speed, elapsed) * fuel_rate(speed, points)
 
 
-def exact(c) -> Column:
-    """A double as an exact decimal; null counts as zero in running totals."""
-    return F.coalesce(_col(c).cast(EXACT), F.lit(0).cast(EXACT))
-
-
 def round_half_even(c, digits: int = 2) -> Column:
-    """Round half to even to ``digits`` places, as NumPy does, returning a double.
-
-    Decimals are rounded exactly; doubles by ``rint(x * 10^d) / 10^d``.
-    """
+    """Round a double half to even to ``digits`` places, as NumPy does: ``rint(x * 10^d) / 10^d``."""
     scale = 10.0**digits
     x = _col(c)
     return F.rint(x * F.lit(scale)) / F.lit(scale)
 
 
-def round_exact_half_even(c, digits: int = 2) -> Column:
-    """Round an exact decimal half to even, returning a double."""
-    return F.bround(_col(c), digits).cast("double")
-
-
 def scaled_speed(speed="engine_speed", factor: float = SPEED_SCALE) -> Column:
     """Speed times the scale factor (the output is named ``speed_doubled``)."""
     return _col(speed) * F.lit(factor)

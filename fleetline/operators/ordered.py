@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetline.functions import exact
 from fleetline.session import ensure_checkpoint_dir
 
 _BLOCK = "_block"
@@ -21,7 +22,15 @@ _BLOCK = "_block"
 _COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
+def _combined(kind: str, x: Column, window: WindowSpec | None = None) -> Column:
+    if kind == "exact":
+        return exact.total(x, window)
+    return _COMBINE[kind](x) if window is None else _COMBINE[kind](x).over(window)
+
+
 def _carry(kind: str, before: Column, running: Column) -> Column:
+    if kind == "exact":
+        return exact.plus(before, running)
     if kind == "sum":
         return F.coalesce(before, F.lit(0)) + running
     if kind == "max":
@@ -63,8 +72,8 @@ def blocked_running(
     """Add running aggregates per key in ``order`` over this and all earlier rows.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind ``sum``,
-    ``max`` or ``min``. ``block`` must be non-decreasing in ``order`` within a key
-    (for instance ``seq div 65536``). Sums should be exact (integers or decimals)
+    ``max``, ``min`` or ``exact`` (a sum of doubles, see ``functions.exact``). ``block`` must be non-decreasing in ``order`` within a key
+    (for instance ``seq div 65536``). Sums should be exact (``exact``, or of integers)
     so the result does not depend on how the work is split.
 
     The rows are shuffled once, by (key, block). Block summaries are aggregated
@@ -76,17 +85,17 @@ def blocked_running(
     keys, order = list(keys), list(order)
     d = by_block(df, keys, block, dedup_on)
     if summary is None:
-        summary = d.groupBy(*keys, _BLOCK).agg(*[_COMBINE[k](e).alias(n) for n, (k, e) in aggs.items()])
+        summary = d.groupBy(*keys, _BLOCK).agg(*[_combined(k, e).alias(n) for n, (k, e) in aggs.items()])
     earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *keys,
         _BLOCK,
-        *[_COMBINE[k](F.col(n)).over(earlier).alias(f"_before_{n}") for n, (k, _) in aggs.items()],
+        *[_combined(k, F.col(n), earlier).alias(f"_before_{n}") for n, (k, _) in aggs.items()],
     )
     upto = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = d
     for n, (k, e) in aggs.items():
-        out = out.withColumn(f"_run_{n}", _COMBINE[k](e).over(upto))
+        out = out.withColumn(f"_run_{n}", _combined(k, e, upto))
     out = out.join(carried, on=[*keys, _BLOCK], how="inner")
     for n, (k, _) in aggs.items():
         out = out.withColumn(n, _carry(k, F.col(f"_before_{n}"), F.col(f"_run_{n}")))

@@ -1,7 +1,7 @@
 """Trip totals per vehicle: distance, fuel, tank level and resume seeds.
 
-Steps are deduplicated on (vehicle_id, seq). Running totals are exact decimal
-sums (see ``functions.trip.EXACT``) computed with ``blocked_running``, so one
+Steps are deduplicated on (vehicle_id, seq). Running totals are exact
+sums (see ``functions.exact``) computed with ``blocked_running``, so one
 vehicle's long series is spread over blocks of ``seq`` instead of one task.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetline.functions import exact
 from fleetline.functions import trip as TR
 from fleetline.operators.ordered import BLOCK, attach_per_key, blocked_running
 
@@ -39,8 +40,8 @@ def seq_block(span: int = SEQ_BLOCK) -> Column:
 def total_sums() -> dict[str, tuple[str, Column]]:
     """The running totals over ``step_metrics``, as ``blocked_running`` takes them."""
     return {
-        "total_distance_x": ("sum", TR.exact("step_distance")),
-        "total_fuel_x": ("sum", TR.exact("step_fuel")),
+        "total_distance_x": ("exact", exact.parts(F.col("step_distance"))),
+        "total_fuel_x": ("exact", exact.parts(F.col("step_fuel"))),
     }
 
 
@@ -55,18 +56,22 @@ def running_totals(steps: DataFrame, span: int = SEQ_BLOCK, elapsed: bool = Fals
     m = step_metrics(steps)
     aggs = total_sums()
     if elapsed:
-        aggs["total_elapsed_x"] = ("sum", TR.exact("time_elapsed"))
+        aggs["total_elapsed_x"] = ("exact", exact.parts(F.col("time_elapsed")))
     return blocked_running(m, KEYS, ["seq"], seq_block(span), aggs, dedup_on=["seq"], keep_block=True)
 
 
 def remaining_x(capacity: float = TR.TANK_CAPACITY) -> Column:
     """Exact fuel left: capacity minus the fuel burnt so far in this run."""
-    return F.lit(capacity).cast(TR.EXACT) - F.col("total_fuel_x")
+    return exact.minus(exact.parts(F.lit(float(capacity))), F.col("total_fuel_x"))
+
+
+def _dry(capacity: float) -> Column:
+    return exact.value(remaining_x(capacity)) <= 0
 
 
 def first_dry_step(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
     """Per vehicle that runs dry, ``dry_seq``: the first step leaving no fuel (partial aggregate)."""
-    return totals.where(remaining_x(capacity) <= F.lit(0)).groupBy(*KEYS).agg(F.min("seq").alias("dry_seq"))
+    return totals.where(_dry(capacity)).groupBy(*KEYS).agg(F.min("seq").alias("dry_seq"))
 
 
 def _dry_index(totals: DataFrame, capacity: float) -> DataFrame:
@@ -77,7 +82,7 @@ def _dry_index(totals: DataFrame, capacity: float) -> DataFrame:
     index needs no second pass over the steps. Earlier blocks need no entry:
     their steps all come before the dry step.
     """
-    dry = remaining_x(capacity) <= F.lit(0)
+    dry = _dry(capacity)
     per_vehicle = totals.groupBy(*KEYS).agg(
         F.min(F.when(dry, F.col("seq"))).alias("dry_seq"),
         F.min_by(F.col(BLOCK), F.when(dry, F.col("seq"))).alias("_dry_block"),
@@ -114,7 +119,7 @@ def vehicles_out_of_fuel(totals: DataFrame, capacity: float = TR.TANK_CAPACITY)
     and the steps before it are those whose running minimum of fuel left is
     still positive.
     """
-    dry = remaining_x(capacity) <= F.lit(0)
+    dry = _dry(capacity)
     per_vehicle = totals.groupBy(*KEYS).agg(F.min(F.when(dry, F.col("seq"))).alias("dry_seq"))
     flagged = totals.join(per_vehicle.where("dry_seq is not null"), KEYS, "inner") if BLOCK not in totals.columns \
         else totals.join(_dry_index(totals, capacity), [*KEYS, BLOCK], "left")
@@ -126,7 +131,7 @@ def vehicles_out_of_fuel(totals: DataFrame, capacity: float = TR.TANK_CAPACITY)
         *KEYS,
         "dry_seq",
         F.coalesce("steps_kept", F.lit(0)).cast("bigint").alias("steps_kept"),
-        F.coalesce(F.col("_d").cast("double"), F.lit(0.0)).alias("distance_before"),
+        F.coalesce(exact.value(F.col("_d")), F.lit(0.0)).alias("distance_before"),
     )
 
 
@@ -139,15 +144,15 @@ def latest_per_key(df: DataFrame, keys=KEYS, order: str = "id") -> DataFrame:
 
 
 def resume_seeds(history: DataFrame) -> DataFrame:
-    """Per vehicle, distance and fuel of its highest-id stored row, widened to exact decimals.
+    """Per vehicle, distance and fuel of its highest-id stored row, widened to exact numbers.
 
     Null parts give zero. ``seed_time`` is that row's timestamp.
     """
     last = latest_per_key(history.select("vehicle_id", "id", "timestamp", "distance_covered", "fuel_consumed"))
     return last.select(
         "vehicle_id",
-        TR.exact(F.col("distance_covered").cast("double")).alias("seed_distance_x"),
-        TR.exact(F.col("fuel_consumed").cast("double")).alias("seed_fuel_x"),
+        exact.parts(F.col("distance_covered").cast("double")).alias("seed_distance_x"),
+        exact.parts(F.col("fuel_consumed").cast("double")).alias("seed_fuel_x"),
         F.col("timestamp").alias("seed_time"),
     )
 
@@ -163,11 +168,10 @@ def resume_totals(totals: DataFrame, history: DataFrame) -> DataFrame:
 
 def resume_from(totals: DataFrame, seeds: DataFrame) -> DataFrame:
     """``resume_totals`` with the seeds of ``resume_seeds``."""
-    zero = F.lit(0).cast(TR.EXACT)
     return (
         _attach(totals, seeds, "left")
-        .withColumn("distance_x", F.coalesce("seed_distance_x", zero) + F.col("total_distance_x"))
-        .withColumn("fuel_x", F.coalesce("seed_fuel_x", zero) + F.col("total_fuel_x"))
+        .withColumn("distance_x", exact.plus(F.col("seed_distance_x"), F.col("total_distance_x")))
+        .withColumn("fuel_x", exact.plus(F.col("seed_fuel_x"), F.col("total_fuel_x")))
         .drop("seed_distance_x", "seed_fuel_x")
     )
 
@@ -192,17 +196,17 @@ def vehicle_summary(steps: DataFrame) -> DataFrame:
     agg = m.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("steps"),
         F.count(F.when(incomplete, F.lit(1))).alias("incomplete_steps"),
-        F.sum(TR.exact("step_distance")).alias("_km"),
-        F.sum(TR.exact("step_fuel")).alias("_l"),
+        exact.value(exact.total(exact.parts(F.col("step_distance")))).alias("_km"),
+        exact.value(exact.total(exact.parts(F.col("step_fuel")))).alias("_l"),
         F.max("engine_speed").alias("max_speed"),
     )
     return agg.select(
         *KEYS,
         "steps",
         "incomplete_steps",
-        F.col("_km").cast("double").alias("total_distance"),
-        F.col("_l").cast("double").alias("total_fuel"),
-        F.when(F.col("_km") > 0, F.col("_l").cast("double") / F.col("_km").cast("double") * F.lit(100.0)).alias(
+        F.col("_km").alias("total_distance"),
+        F.col("_l").alias("total_fuel"),
+        F.when(F.col("_km") > 0, F.col("_l") / F.col("_km") * F.lit(100.0)).alias(
             "litres_per_100km"
         ),
         "max_speed",
@@ -217,15 +221,15 @@ def fuel_by_speed_band(steps: DataFrame, width: int = 10) -> DataFrame:
     band = (F.floor(F.col("engine_speed") / F.lit(width)) * F.lit(width)).cast("int")
     agg = m.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("steps"),
-        F.sum(TR.exact("step_distance")).alias("_km"),
-        F.sum(TR.exact("step_fuel")).alias("_l"),
+        exact.value(exact.total(exact.parts(F.col("step_distance")))).alias("_km"),
+        exact.value(exact.total(exact.parts(F.col("step_fuel")))).alias("_l"),
     )
     return agg.select(
         "band",
         "steps",
-        F.col("_km").cast("double").alias("distance"),
-        F.col("_l").cast("double").alias("fuel"),
-        F.when(F.col("_km") > 0, F.col("_l").cast("double") / F.col("_km").cast("double") * F.lit(100.0)).alias(
+        F.col("_km").alias("distance"),
+        F.col("_l").alias("fuel"),
+        F.when(F.col("_km") > 0, F.col("_l") / F.col("_km") * F.lit(100.0)).alias(
             "litres_per_100km"
         ),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline import schemas
+from fleetline.functions import exact
 from fleetline.functions import trip as TR
 from fleetline.functions.messages import reading_json
 from fleetline.functions.time import storage_time, timestamp_text
@@ -33,6 +34,7 @@ from fleetline.streaming import jobs as J
 
 ONCE = {"availableNow": True}
 TRUCK_TOPIC = "Truck-Data"
+MAX_ELAPSED = 1e11  # seconds after which a reading has no time: past what a timestamp can say
 
 
 def _finish(q) -> None:
@@ -151,15 +153,16 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
     totals = T.running_totals(read_table(spark, root, "trip_steps"), elapsed=True)
     kept = T.until_tank_empty(T.resume_totals(totals, history), capacity)
     start = F.coalesce(F.col("seed_time"), F.localtimestamp())
-    micros = (F.col("total_elapsed_x") * F.lit(1_000_000)).cast("decimal(38,0)").cast("bigint")
+    elapsed = F.when(F.abs(exact.value(F.col("total_elapsed_x"))) < MAX_ELAPSED, F.col("total_elapsed_x.fine"))
+    micros = (elapsed * F.lit(1_000_000)).cast("decimal(38,0)").cast("bigint")
     stamp = F.timestamp_add("MICROSECOND", micros, start)
     readings = kept.select(
         "vehicle_id",
         "seq",
         stamp.alias("_ts"),
-        TR.round_exact_half_even("distance_x").alias("distance_covered"),
+        exact.rounded(F.col("distance_x")).alias("distance_covered"),
         TR.round_half_even("engine_speed").alias("engine_speed"),
-        TR.round_exact_half_even("fuel_x").alias("fuel_consumed"),
+        exact.rounded(F.col("fuel_x")).alias("fuel_consumed"),
     )
     staged = f"{out}/_staged"
     readings.write.mode("errorifexists").parquet(staged)

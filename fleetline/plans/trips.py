@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetline.functions import exact
 from fleetline.functions import trip as TR
 from fleetline.operators import trip as T
 from fleetline.session import run_folder
@@ -24,26 +25,26 @@ def step_metrics(spark: SparkSession, root: str) -> DataFrame:
 def running_distance(spark: SparkSession, root: str) -> DataFrame:
     """Odometer per vehicle: running sum of step distance in step order."""
     t = T.running_totals(_steps(spark, root))
-    return t.select("vehicle_id", "seq", F.col("total_distance_x").cast("double").alias("total_distance"))
+    return t.select("vehicle_id", "seq", exact.value(F.col("total_distance_x")).alias("total_distance"))
 
 
 def running_fuel(spark: SparkSession, root: str) -> DataFrame:
     """Fuel burnt so far per vehicle: running sum of step fuel in step order."""
     t = T.running_totals(_steps(spark, root))
-    return t.select("vehicle_id", "seq", F.col("total_fuel_x").cast("double").alias("total_fuel"))
+    return t.select("vehicle_id", "seq", exact.value(F.col("total_fuel_x")).alias("total_fuel"))
 
 
 def fuel_remaining(spark: SparkSession, root: str, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
     """Fuel left in the tank after each step (may be zero or negative)."""
     t = T.running_totals(_steps(spark, root))
-    return t.select("vehicle_id", "seq", T.remaining_x(capacity).cast("double").alias("fuel_remaining"))
+    return t.select("vehicle_id", "seq", exact.value(T.remaining_x(capacity)).alias("fuel_remaining"))
 
 
 def until_tank_empty(spark: SparkSession, root: str, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
     """Each vehicle's steps before the first one that leaves no fuel."""
     kept = T.until_tank_empty(T.running_totals(_steps(spark, root)), capacity)
     return kept.select(
-        "vehicle_id", "seq", "engine_speed", "time_elapsed", T.remaining_x(capacity).cast("double").alias("fuel_remaining")
+        "vehicle_id", "seq", "engine_speed", "time_elapsed", exact.value(T.remaining_x(capacity)).alias("fuel_remaining")
     )
 
 
@@ -58,9 +59,9 @@ def resume_totals(spark: SparkSession, root: str, capacity: float = TR.TANK_CAPA
     return t.select(
         "vehicle_id",
         "seq",
-        F.col("distance_x").cast("double").alias("distance_covered"),
-        F.col("fuel_x").cast("double").alias("fuel_consumed"),
-        T.remaining_x(capacity).cast("double").alias("fuel_remaining"),
+        exact.value(F.col("distance_x")).alias("distance_covered"),
+        exact.value(F.col("fuel_x")).alias("fuel_consumed"),
+        exact.value(T.remaining_x(capacity)).alias("fuel_remaining"),
     )
 
 
@@ -109,7 +110,7 @@ def _write_table(spark: SparkSession, df: DataFrame, job: str, target: str | Non
 
 def distance_time_correlation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Per vehicle, Pearson correlation of cumulative distance with step duration, written as a table."""
-    t = T.running_totals(_steps(spark, root)).withColumn("total_distance", F.col("total_distance_x").cast("double"))
+    t = T.running_totals(_steps(spark, root)).withColumn("total_distance", exact.value(F.col("total_distance_x")))
     corr = T.correlation_per_vehicle(t, "total_distance", "time_elapsed")
     return _write_table(spark, corr, "distance_time_correlation", target)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetline.functions import exact
 from fleetline.functions import trip as TR
 from fleetline.operators import trip as T
 from fleetline.operators.ordered import BLOCK, blocked_running
@@ -27,7 +28,7 @@ def new_steps(steps: DataFrame) -> DataFrame:
 
 
 def _block_sums(steps: DataFrame) -> DataFrame:
-    sums = [F.sum(x).alias(name) for name, (_, x) in T.total_sums().items()]
+    sums = [exact.total(x).alias(name) for name, (_, x) in T.total_sums().items()]
     return T.step_metrics(steps).groupBy(*T.KEYS, BLOCK).agg(*sums)
 
 
@@ -64,7 +65,7 @@ def current_totals(spark: SparkSession, path: str, capacity: float = TR.TANK_CAP
     last = sums.agg(F.max(BATCH_COLUMN)).first()[0]
     complete = F.col(BATCH_COLUMN) <= last
     steps = spark.read.parquet(f"{path}/{STEPS}").where(complete).drop(BATCH_COLUMN)
-    blocks = sums.where(complete).groupBy(*T.KEYS, BLOCK).agg(*[F.sum(name).alias(name) for name in T.total_sums()])
+    blocks = sums.where(complete).groupBy(*T.KEYS, BLOCK).agg(*[exact.total(F.col(name)).alias(name) for name in T.total_sums()])
     totals = blocked_running(
         T.step_metrics(steps), T.KEYS, ["seq"], None, T.total_sums(), keep_block=True, summary=blocks
     )
@@ -72,7 +73,7 @@ def current_totals(spark: SparkSession, path: str, capacity: float = TR.TANK_CAP
     return T.until_tank_empty(resumed, capacity).select(
         "vehicle_id",
         "seq",
-        F.col("distance_x").cast("double").alias("distance_covered"),
-        F.col("fuel_x").cast("double").alias("fuel_consumed"),
-        T.remaining_x(capacity).cast("double").alias("fuel_remaining"),
+        exact.value(F.col("distance_x")).alias("distance_covered"),
+        exact.value(F.col("fuel_x")).alias("fuel_consumed"),
+        exact.value(T.remaining_x(capacity)).alias("fuel_remaining"),
     )

@@ -30,8 +30,8 @@ def test_production_rounds_exact_totals(spark):
     assert got.keys() == want.keys()
     for k, w in want.items():
         g = got[k]
-        assert g.distance_covered == _half_even(w.distance_x)
-        assert g.fuel_consumed == _half_even(w.fuel_x)
+        assert g.distance_covered == _half_even(w.distance_x.fine)
+        assert g.fuel_consumed == _half_even(w.fuel_x.fine)
         if w.engine_speed is None:
             assert g.engine_speed is None
         else:

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetline.functions import exact
 from fleetline.operators import messages as MO
 from fleetline.operators import trip as T
 from fleetline.sources.files import read_csv_output
@@ -97,8 +98,8 @@ def test_trip_totals_stream_equals_batch_and_resumes(spark, workdir):
     got = J.read_trip_totals(spark, out).toPandas()
     kept = T.until_tank_empty(T.resume_totals(T.running_totals(steps), history))
     want = kept.select(
-        "vehicle_id", "seq", F.col("distance_x").cast("double").alias("distance_covered"),
-        F.col("fuel_x").cast("double").alias("fuel_consumed"), T.remaining_x().cast("double").alias("fuel_remaining"),
+        "vehicle_id", "seq", exact.value(F.col("distance_x")).alias("distance_covered"),
+        exact.value(F.col("fuel_x")).alias("fuel_consumed"), exact.value(T.remaining_x()).alias("fuel_remaining"),
     ).toPandas()
     assert_same_rows(got[list(want.columns)], want, rel=1e-12, abs_=1e-9)
 
@@ -144,8 +145,8 @@ def test_trip_totals_stream_places_out_of_order_steps(spark, workdir):
     got = J.read_trip_totals(spark, out).toPandas()
     kept = T.until_tank_empty(T.resume_totals(T.running_totals(steps), history))
     want = kept.select(
-        "vehicle_id", "seq", F.col("distance_x").cast("double").alias("distance_covered"),
-        F.col("fuel_x").cast("double").alias("fuel_consumed"), T.remaining_x().cast("double").alias("fuel_remaining"),
+        "vehicle_id", "seq", exact.value(F.col("distance_x")).alias("distance_covered"),
+        exact.value(F.col("fuel_x")).alias("fuel_consumed"), exact.value(T.remaining_x()).alias("fuel_remaining"),
     ).toPandas()
     assert spark.read.parquet(f"{out}/steps").where("batch_id >= 0").select("batch_id").distinct().count() == 4
     assert_same_rows(got[list(want.columns)], want, rel=1e-12, abs_=1e-9)
