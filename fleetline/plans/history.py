@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from fleetline.operators import history as H
 from fleetline.operators import messages as MO
 from fleetline.plans.monitoring import TIMED_MESSAGES_SQL
-from fleetline.session import run_folder
+from fleetline.session import job_folder, run_folder
 from fleetline.sources.messages import as_messages, publish
-from fleetline.sources.tables import is_folder, read_table
+from fleetline.sources.tables import is_folder, read_history, read_table
 
 
 TRUCK_TOPIC = "Truck-Data"
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "truck_history")
+    return read_history(spark, root)
 
 
 def latest_record(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +65,11 @@ def upsert_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_export_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the history partitioned by reading date; returns rows and id range per written date."""
-    path = target or f"{run_folder(spark, 'history_export_by_day')}/truck_history_by_day"
+    """Write the history partitioned by reading date; returns rows and id range per written date.
+
+    Another run replaces the export, in ``target`` or the job's own folder.
+    """
+    path = target or f"{job_folder(spark, 'history_export_by_day', root)}/truck_history_by_day"
     H.export_by_day(_history(spark, root), path)
     return H.day_summary(spark.read.parquet(path))
 
@@ -89,18 +92,18 @@ def history_append(spark: SparkSession, root: str, target: str | None = None) ->
 def history_repair(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the readings that were published but never stored; returns their messages.
 
-    The new history rows go to ``target``, which counts as part of the history:
-    a second run with the same target adds nothing.
+    The new history rows go to ``target``, or the job's own folder, which counts as
+    part of the history: another run adds nothing. It still returns the messages that
+    the table itself lacks.
     """
     run = run_folder(spark, "history_repair")
-    path = target or f"{run}/truck_history"
+    path = target or f"{job_folder(spark, 'history_repair', root)}/truck_history"
     history = _history(spark, root)
-    if is_folder(spark, path):
-        history = history.unionByName(spark.read.parquet(path))
     missing = H.missing_rows(MO.storage_rows(read_table(spark, root, "truck_messages")), history)
     missing.write.parquet(f"{run}/missing")
     found = spark.read.parquet(f"{run}/missing")
-    _add_rows(spark, _history(spark, root), found, path)
+    new = H.missing_rows(found, spark.read.parquet(path)) if is_folder(spark, path) else found
+    _add_rows(spark, history, new, path)
     return found.select("topic", "partition", "offset", *[c for c in H.HISTORY_COLUMNS if c != "id"])
 
 

@@ -28,7 +28,7 @@ from fleetline.sources.dual import dual_write
 from fleetline.sources.files import read_csv_output
 from fleetline.sources.messages import as_messages, publish
 from fleetline.sources.table_sink import read_latest, read_stream_table, table_stream_append
-from fleetline.sources.tables import read_table, stream_table
+from fleetline.sources.tables import read_history, read_table, stream_table
 from fleetline.streaming import etl
 from fleetline.streaming import jobs as J
 
@@ -114,7 +114,7 @@ def fast_self_join_watermarked(spark: SparkSession, root: str, out: str | None =
 def stream_trip_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Trip totals carried across micro-batches, seeded from stored history."""
     out = out or run_folder(spark, "stream_trip_totals")
-    q = J.trip_totals_stream(stream_table(spark, root, "trip_steps"), read_table(spark, root, "truck_history"),
+    q = J.trip_totals_stream(stream_table(spark, root, "trip_steps"), read_history(spark, root),
                              f"{out}/totals", f"{out}/_checkpoint", ONCE)
     _finish(q)
     return J.read_trip_totals(spark, f"{out}/totals")
@@ -149,7 +149,7 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
     once to a staging table; the topic and the history are both fed from it.
     """
     out = out or run_folder(spark, "truck_reading_production")
-    history = read_table(spark, root, "truck_history")
+    history = read_history(spark, root)
     totals = T.running_totals(read_table(spark, root, "trip_steps"), elapsed=True)
     kept = T.until_tank_empty(T.resume_totals(totals, history), capacity)
     start = F.coalesce(F.col("seed_time"), F.localtimestamp())
@@ -182,7 +182,7 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
         )
         H.history_append(history, stored, ["vehicle_id", "seq"]).write.mode("append").parquet(f"{out}/truck_history")
 
-    dual_write(batch, to_topic, to_table)
+    dual_write(batch, to_topic, to_table, stored=True)
     return batch.select(
         "vehicle_id", "seq", timestamp_text("_ts").alias("timestamp"), "distance_covered", "engine_speed", "fuel_consumed"
     )

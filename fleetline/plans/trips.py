@@ -9,7 +9,7 @@ from fleetline.functions import exact
 from fleetline.functions import trip as TR
 from fleetline.operators import trip as T
 from fleetline.session import run_folder
-from fleetline.sources.tables import read_table
+from fleetline.sources.tables import read_history, read_table
 
 
 def _steps(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +55,7 @@ def vehicles_out_of_fuel(spark: SparkSession, root: str, capacity: float = TR.TA
 
 def resume_totals(spark: SparkSession, root: str, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
     """Totals continued from each vehicle's last stored record; the tank is refilled."""
-    t = T.resume_totals(T.running_totals(_steps(spark, root)), read_table(spark, root, "truck_history"))
+    t = T.resume_totals(T.running_totals(_steps(spark, root)), read_history(spark, root))
     return t.select(
         "vehicle_id",
         "seq",

@@ -33,6 +33,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/fleetline/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder that each run of ``job`` over the tables below ``root`` uses again."""
+    return f"{shared_root(spark)}/fleetline/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip('/')).hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give ``SparkContext.checkpoint`` the shared root as its directory."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -92,12 +92,15 @@ def publish(messages: DataFrame, topic: str, servers: str | None = None, path: s
 
 def publish_stream(messages: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
                    path: str | None = None, trigger: dict | None = None):
-    """Publish a stream of messages; returns the running query."""
+    """Publish a stream of messages; returns the running query.
+
+    Delivery is at-least-once: a micro-batch that is replayed after a failure may be published again.
+    """
     w = messages.writeStream.option("checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"processingTime": "15 seconds"}))
     if servers:
         return w.format("kafka").options(**sink_options(topic, servers)).start()
-    return w.format("parquet").start(path)
+    return w.foreachBatch(lambda batch, _: publish(batch, topic, path=path)).start()
 
 
 def message_sink(df: DataFrame, topic: str, servers: str | None = None, path: str | None = None,

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch as partition ``batch_id=N`` of the table at ``path``.
 
     Only that partition is replaced, so a batch replayed after a failure or a
     restart overwrites its own earlier attempt instead of adding rows twice.
     The table is created by the first batch.
     """
-    (
-        batch.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
-    )
+    batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
 def table_stream_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,

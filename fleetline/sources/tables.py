@@ -21,6 +21,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored readings; none where the history has not been created yet."""
+    path = table_path(root, "truck_history")
+    return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], schemas.HISTORY)
+
+
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its files, the offline form of a topic or a landing folder.
 
@@ -37,9 +43,24 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path on it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file or a folder."""
+    fs, p = _located(spark, path)
+    return fs.exists(p)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on its file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _located(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _located(spark, path)
+    fs.mkdirs(p)

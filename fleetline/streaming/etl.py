@@ -5,14 +5,15 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetline.operators import messages as MO
 from fleetline.operators import transforms as TF
-from fleetline.sources.files import CSV, csv_sink
-from fleetline.sources.table_sink import BATCH_COLUMN, table_stream_append, write_batch
+from fleetline.sources.files import CSV, MAX_RECORDS_PER_FILE, csv_sink
+from fleetline.sources.table_sink import BATCH_COLUMN
+from fleetline.sources.tables import make_folder
+from fleetline.streaming.self_join import self_join_stream
 
 TRIGGER = {"processingTime": "15 seconds"}
 
@@ -56,80 +57,46 @@ class EtlRun:
                 q.stop()
 
 
-def etl_outputs(messages: DataFrame) -> dict[str, DataFrame]:
-    """The five file outputs of the ETL, computed from one decoded message stream."""
-    decoded = MO.decode_readings(messages, keep=())
+def derived_outputs(readings: DataFrame) -> dict[str, DataFrame]:
+    """The outputs of the ETL that need one reading at a time."""
     return {
-        "scaled_speed": TF.scale_speed(decoded).select("speed_doubled"),
-        "enriched_readings": TF.scale_speed(decoded),
-        "distance_ratio": TF.distance_speed_ratio(decoded).select("distance_engine_ratio"),
-        "derived_union": TF.derived_union(decoded),
-        "fast_self_join": TF.fast_self_join(MO.decode_readings(messages, keep=(), filtered=True)),
+        "scaled_speed": TF.scale_speed(readings).select("speed_doubled"),
+        "enriched_readings": TF.scale_speed(readings),
+        "distance_ratio": TF.distance_speed_ratio(readings).select("distance_engine_ratio"),
+        "derived_union": TF.derived_union(readings),
     }
 
 
-def _write_stateless_outputs(root: str, max_records: int, writers: int | None):
-    """foreachBatch writer: decode a micro-batch once and write every stateless output from it.
-
-    Each output gets partition ``batch_id=N`` of its folder, replaced if the
-    batch is replayed, so a restart neither loses nor repeats rows.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = MO.decode_readings(batch, keep=()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            outputs = {
-                "scaled_speed": TF.scale_speed(decoded).select("speed_doubled"),
-                "enriched_readings": TF.scale_speed(decoded),
-                "distance_ratio": TF.distance_speed_ratio(decoded).select("distance_engine_ratio"),
-                "derived_union": TF.derived_union(decoded),
-            }
-            for name, df in outputs.items():
-                out = df.coalesce(writers) if writers else df
-                (
-                    out.write.mode("overwrite")
-                    .options(**CSV)
-                    .option("maxRecordsPerFile", max_records)
-                    .csv(f"{root}/{name}/{BATCH_COLUMN}={batch_id}")
-                )
-            write_batch(decoded, batch_id, f"{root}/{TABLE_OUTPUT}")
-        finally:
-            decoded.unpersist()
-
-    return write
-
-
 def multi_output_etl(messages: DataFrame, root: str, trigger: dict | None = None,
-                     max_records: int = 100_000, writers: int | None = None, shared: bool = False) -> EtlRun:
-    """Start the ETL: five headerless CSV folders and one table under ``root``.
-
-    Every output is its own query with its own checkpoint under
-    ``root/_checkpoints``, so each resumes where it stopped and one can be
-    rebuilt alone. With ``shared`` one query decodes each micro-batch once and
-    writes the four stateless CSV outputs and the table from it, each as a
-    ``batch_id=N`` partition: less work, but one checkpoint for these five.
+                     max_records: int = MAX_RECORDS_PER_FILE, writers: int | None = None) -> EtlRun:
+    """Start the ETL: one table of decoded readings and five headerless CSV folders under ``root``.
+
+    One query decodes the messages into the table; the others read that table as
+    their stream, so each message is parsed once. Every output has its own
+    checkpoint under ``root/_checkpoints``: it resumes where it stopped and can be
+    rebuilt alone.
     """
-    trigger = trigger or TRIGGER
-    run = EtlRun()
-    if shared:
-        run.queries["stateless_outputs"] = (
-            messages.writeStream.foreachBatch(_write_stateless_outputs(root, max_records, writers))
-            .option("checkpointLocation", f"{root}/_checkpoints/stateless_outputs")
-            .trigger(**trigger)
-            .start()
-        )
-        join = TF.fast_self_join(MO.decode_readings(messages, keep=(), filtered=True))
-        run.queries["fast_self_join"] = csv_sink(
-            join, f"{root}/fast_self_join", f"{root}/_checkpoints/fast_self_join", max_records, writers, trigger
-        )
-        return run
-    for name, df in etl_outputs(messages).items():
+    spark, trigger = messages.sparkSession, trigger or TRIGGER
+    table, run = f"{root}/{TABLE_OUTPUT}", EtlRun()
+    make_folder(spark, table)
+    decoded = MO.decode_readings(messages, keep=())
+    first = incremental_ingest(decoded, table, f"{root}/_checkpoints/{TABLE_OUTPUT}", trigger)
+    run.queries[TABLE_OUTPUT] = first
+    if "availableNow" in trigger or "once" in trigger:  # a run that ends: the others read what this one has written
+        first.awaitTermination()
+    readings = spark.readStream.schema(decoded.schema).parquet(table)
+    for name, df in derived_outputs(readings).items():
         run.queries[name] = csv_sink(
             df, f"{root}/{name}", f"{root}/_checkpoints/{name}", max_records, writers, trigger
         )
-    decoded = MO.decode_readings(messages, keep=())
-    run.queries[TABLE_OUTPUT] = table_stream_append(
-        decoded, f"{root}/{TABLE_OUTPUT}", f"{root}/_checkpoints/{TABLE_OUTPUT}", trigger
+
+    def write_pairs(pairs: DataFrame, batch_id: int) -> None:
+        out = pairs.coalesce(writers) if writers else pairs
+        out = out.write.mode("overwrite").options(**CSV).option("maxRecordsPerFile", max_records)
+        out.csv(f"{root}/fast_self_join/{BATCH_COLUMN}={batch_id}")
+
+    run.queries["fast_self_join"] = self_join_stream(
+        readings, f"{root}/_readings_seen", f"{root}/_checkpoints/fast_self_join", write_pairs, trigger
     )
     return run
 
