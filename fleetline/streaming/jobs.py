@@ -15,7 +15,7 @@ from fleetline.operators import sensors as SN
 from fleetline.operators import stats as S
 from fleetline.operators import transforms as TF
 from fleetline.sources.table_sink import changelog_stream, read_latest, write_batch
-from fleetline.streaming.state import add_steps, current_totals, new_steps, start_totals
+from fleetline.streaming.state import add_steps, current_totals, start_totals
 
 TRIGGER = {"processingTime": "15 seconds"}
 #: Every topic position is remembered. A watermark would bound that state, but Spark then also
@@ -106,7 +106,7 @@ def trip_totals_stream(steps: DataFrame, history: DataFrame | None, path: str, c
     Steps may come in any order, days late or repeated.
     """
     start_totals(steps.sparkSession, history, path)
-    w = new_steps(steps).writeStream.foreachBatch(lambda b, i: add_steps(b, i, path))
+    w = steps.writeStream.foreachBatch(lambda b, i: add_steps(b, i, path))
     return w.option("checkpointLocation", checkpoint).trigger(**(trigger or TRIGGER)).start()
 
 

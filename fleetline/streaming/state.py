@@ -1,9 +1,9 @@
 """Trip totals carried across micro-batches, exact for any order of arrival.
 
-The stream remembers which steps it has seen. Each micro-batch adds its new steps
-to one table and their sums per vehicle and block of ``seq`` to another, so no
-task ever holds a whole vehicle and a late step only adds to its own block.
-Readers carry the block sums forward and stop each vehicle at its empty tank.
+Each micro-batch adds its new steps to one table and their sums per vehicle and
+block of ``seq`` to another, so no task ever holds a whole vehicle and a late step
+only adds to its own block. A third table remembers which steps have come, with one
+bit for each, so the stream has no state that would grow in memory. Readers carry the block sums forward and stop each vehicle at its empty tank.
 """
 
 from __future__ import annotations
@@ -19,12 +19,28 @@ from fleetline.schemas import TRIP_STEP
 from fleetline.sources.table_sink import BATCH_COLUMN, write_batch
 from fleetline.sources.tables import is_folder
 
-STEPS, SUMS, SEEDS = "steps", "sums", "seeds"  # folders below that of the totals
+STEPS, SUMS, SEEN, SEEDS = "steps", "sums", "seen", "seeds"  # folders below that of the totals
 
 
-def new_steps(steps: DataFrame) -> DataFrame:
-    """Each (vehicle_id, seq) of a stream once, however late it comes; the state keeps every pair."""
-    return T.distinct_steps(steps.select(*TRIP_STEP.names)).withColumn(BLOCK, T.seq_block())
+BUCKET = [*T.KEYS, "_bucket"]  # a vehicle's steps that share a bitmap
+
+
+def _bitmaps(steps: DataFrame) -> DataFrame:
+    """Which steps of each vehicle are here: 4 KB for 32,768 of them before compression."""
+    buckets = steps.groupBy(*T.KEYS, F.bitmap_bucket_number("seq").alias("_bucket"))
+    return buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("_bits"))
+
+
+def new_steps(steps: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each (vehicle_id, seq) once, unless the bitmaps ``seen`` hold it."""
+    rows = T.distinct_steps(steps.select(*TRIP_STEP.names)).withColumn("_bucket", F.bitmap_bucket_number("seq"))
+    touched = rows.select(*BUCKET).distinct()
+    earlier = seen.join(touched, BUCKET, "left_semi").groupBy(*BUCKET).agg(F.bitmap_or_agg("_bits").alias("_bits"))
+    place = F.bitmap_bit_position("seq")
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    known = F.getbit(byte, (place % 8).cast("int")) == 1
+    fresh = rows.join(earlier, BUCKET, "left").where(F.col("_bits").isNull() | ~known)
+    return fresh.select(*TRIP_STEP.names, T.seq_block().alias(BLOCK))
 
 
 def _block_sums(steps: DataFrame) -> DataFrame:
@@ -42,6 +58,7 @@ def start_totals(spark: SparkSession, history: DataFrame | None, path: str) -> N
         return
     none = spark.createDataFrame([], TRIP_STEP).withColumn(BLOCK, T.seq_block())
     write_batch(none, -1, f"{path}/{STEPS}")
+    write_batch(_bitmaps(none), -1, f"{path}/{SEEN}")
     write_batch(_block_sums(none), -1, f"{path}/{SUMS}")
     if history is None:
         history = spark.createDataFrame([], "vehicle_id long, id long, timestamp timestamp_ntz, distance_covered float, fuel_consumed float")
@@ -49,9 +66,13 @@ def start_totals(spark: SparkSession, history: DataFrame | None, path: str) -> N
 
 
 def add_steps(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Add a micro-batch of new steps, then their sums; a replayed batch replaces its earlier attempt."""
-    write_batch(batch, batch_id, f"{path}/{STEPS}")
-    written = batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/{STEPS}/{BATCH_COLUMN}={batch_id}")
+    """Add the new steps of a micro-batch, then their sums; a replayed batch replaces its earlier attempt."""
+    spark = batch.sparkSession
+    seen = spark.read.parquet(f"{path}/{SEEN}").where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+    fresh = new_steps(batch, seen)
+    write_batch(fresh, batch_id, f"{path}/{STEPS}")
+    written = spark.read.schema(fresh.schema).parquet(f"{path}/{STEPS}/{BATCH_COLUMN}={batch_id}")
+    write_batch(_bitmaps(written), batch_id, f"{path}/{SEEN}")
     write_batch(_block_sums(written), batch_id, f"{path}/{SUMS}")
 
 
