@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.llm.storage import written
-from fleetline.llm.text import let, space_words, window_hashes
+from fleetline.llm.text import let, space_words, unused, window_hashes
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -20,6 +20,8 @@ WINDOW = 3
 MAX_HOST_FAILURE = 0.5
 #: Up to so many different repeated windows are looked up one by one; beyond, windows are sorted.
 FEW_REPEATS = 64
+#: A host with more than this share of all documents is large; there are at most 1,000 of them.
+LARGE_HOST = 0.001
 
 
 def _covered(starts: Column, length: int) -> Column:
@@ -114,17 +116,19 @@ def apply_rules(
     fails. Rows that repeat are judged each for itself.
     """
     own = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "host_rate", "kept"]
-    rest = [F.col(c) for c in docs.columns if c not in {text, *own}]
-    measured = docs.select(*rest, measures(F.col(text)).alias("_m")).select(*rest, "_m.*")
+    rest = [c for c in docs.columns if c != text and c.lower() not in own]
+    found, name = unused("_m", rest), unused("_host", rest)
+    measured = docs.select(*rest, measures(F.col(text)).alias(found)).select(*rest, f"{found}.*")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     judged = written(measured.withColumn("base_failed", failed), "host-rules")
-    rates = host_failure_rates(judged, host, "base_failed").select(
-        F.col("host").alias("_host"), F.col("rate").alias("host_rate")
-    )
-    return (
-        judged.join(rates, F.coalesce(F.col(host), F.lit("")) == F.col("_host"), "left")
-        .drop("_host")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_failure))
+    rates = host_failure_rates(judged, host, "base_failed")
+    rates = rates.select(F.col("host").alias(name), F.col("rate").alias("host_rate"), "documents")
+    large = F.broadcast(rates.where(F.col("documents") > LARGE_HOST * judged.count()).drop("documents"))
+    same = F.coalesce(F.col(host), F.lit("")) == F.col(name)
+    # The documents of a large host stay where they are; the others meet their host's rate in a shuffle.
+    rated = judged.join(large, same).unionByName(
+        judged.join(large, same, "left_anti").join(rates.drop("documents"), same)
     )
+    return rated.drop(name).withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_failure))

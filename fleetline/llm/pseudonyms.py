@@ -3,16 +3,18 @@
 Card numbers, bank accounts, phone numbers, network addresses, identity numbers,
 mail addresses, access tokens and dates are permuted by a keyed Feistel network
 over the values of their own format. Equal values get equal pseudonyms in all
-documents, different values get different ones, and card numbers and bank
+documents, however they are spelt; different values get different ones, and card numbers and bank
 accounts still pass their checksums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.llm.text import let
+from fleetline.llm.text import let, unused
 
 #: Even, so that both halves end where they began.
 ROUNDS = 8
@@ -32,6 +34,8 @@ PHONE = (
     r"|(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9])"
     r"|(?<![0-9.-])[2-9][0-9]{2}(?<gap>[ .]?)[0-9]{3}\k<gap>[0-9]{4}(?![0-9-]|\.[0-9])"
 )
+#: Country codes: those of one digit, those of two, and three digits for all others.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 CARD = r"(?<![0-9])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"
 #: Characters of an international bank account number (IBAN) by country.
 ACCOUNT_LENGTHS = {
@@ -101,17 +105,41 @@ def permute_pair(x: Column, y: Column, radices: tuple[int, int], key: str) -> Co
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
 
 
-def _card(value: Column, key: str) -> Column:
+def alike(value: Column, separators: str, change: Callable[[Column], Column]) -> Column:
+    """``change`` applied to the value in lower case without ``separators``, then written as the value is.
+
+    So all spellings of a value get the same new one, each with its own separators and capitals.
+    """
+
+    def written(new: Column) -> Column:
+        def add(s: Column, c: Column) -> Column:
+            own = F.substring(new, s["at"], F.lit(1))
+            cased = F.when(F.ascii(c).between(65, 90), F.upper(own)).otherwise(own)
+            apart = F.lit(separators).contains(c)
+            return F.struct(
+                F.concat(s["out"], F.when(apart, c).otherwise(cased)).alias("out"),
+                F.when(apart, s["at"]).otherwise(s["at"] + 1).alias("at"),
+            )
+
+        start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
+        return F.aggregate(F.split(value, ""), start, add, lambda s: s["out"])
+
+    return let(change(F.translate(F.lower(value), separators, "")), written)
+
+
+def _card(digits: Column, key: str) -> Column:
     """The number with a new account part and the check digit that belongs to it."""
 
     def checked(body: Column) -> Column:
-        digits = F.split(F.reverse(F.regexp_replace(body, "[^0-9]", "")), "")
         doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
-        worth = F.transform(digits, lambda c, i: let(F.ascii(c) - 48, lambda d: F.when(i % 2 == 0, doubled(d)).otherwise(d)))
+        worth = F.transform(
+            F.split(F.reverse(body), ""),
+            lambda c, i: let(F.ascii(c) - 48, lambda d: F.when(i % 2 == 0, doubled(d)).otherwise(d)),
+        )
         total = F.aggregate(worth, F.lit(0), lambda t, d: t + d)
         return F.concat(body, ((10 - total % 10) % 10).cast("string"))
 
-    return let(permute_text(F.substring(value, F.lit(1), F.length(value) - 1), key), checked)
+    return let(permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key), checked)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -131,26 +159,31 @@ def _remainder(account: Column) -> Column:
     return F.aggregate(F.split(account, ""), F.lit(0), lambda r, c: let(F.ascii(c), lambda a: worth(r, a) % 97))
 
 
-def _bank_account(value: Column, key: str) -> Column:
+def _bank_account(account: Column, key: str) -> Column:
     """Another account of the same country with the check digits that belong to it; an invalid one stays."""
-    country = F.substring(value, 1, 2)
-    plain = lambda part: F.regexp_replace(part, " ", "")
-    own = F.substring(value, F.lit(5), F.length(value))
+    account = F.upper(account)
+    country, own = F.substring(account, 1, 2), F.substring(account, F.lit(5), F.length(account))
 
     def checked(part: Column) -> Column:
-        digits = 98 - _remainder(F.concat(plain(part), country, F.lit("00")))
+        digits = 98 - _remainder(F.concat(part, country, F.lit("00")))
         return F.concat(country, F.lpad(digits.cast("string"), 2, "0"), part)
 
-    valid = _remainder(F.concat(plain(own), F.substring(value, 1, 4))) == 1
-    return F.when(valid, let(permute_text(own, key), checked)).otherwise(value)
+    valid = _remainder(F.concat(own, F.substring(account, 1, 4))) == 1
+    return F.lower(F.when(valid, let(permute_text(own, key), checked)).otherwise(account))
+
+
+def _phone(number: Column, key: str) -> Column:
+    """Another number of the same country."""
+    country = F.regexp_extract(number, COUNTRY, 0)
+    return F.concat(country, permute_text(F.regexp_replace(number, COUNTRY, ""), key))
 
 
 def _date(value: Column, key: str) -> Column:
     """Another day of the same 400 years, written alike; a date that no calendar has stays.
 
     Between dots the day comes first. Otherwise the month does, unless its number
-    is too high for one; such a date is permuted until its day is as high
-    again, so that no two dates share a pseudonym.
+    is too high for one. So that the pseudonym reads alike, a date is permuted until
+    its day is over 12 if it was before, and at most 12 if it was not.
     """
     first, (_, width) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
 
@@ -165,9 +198,9 @@ def _date(value: Column, key: str) -> Column:
         text = F.when(year_first, F.concat_ws("-", a, b, c)).when(dots | high, F.concat_ws("-", c, b, a)).otherwise(F.concat_ws("-", c, a, b))
         day = F.try_to_timestamp(text, F.lit("yyyy-M-d")).cast("date")
         date = lambda n: F.date_add(first, n.cast("int"))
-        again = lambda n, _: F.when(F.day(date(n)) > 12, n).otherwise(permuted(n))
+        again = lambda n, _: F.when((F.day(date(n)) > 12) == (F.day(day) > 12), n).otherwise(permuted(n))
         start = permuted(F.datediff(day, first).cast("long"))
-        moved = F.when(high, F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, again)).otherwise(start)
+        moved = F.aggregate(F.sequence(F.lit(1), F.lit(120)), start, again)
         short = value.rlike(r"(?:^|[./-])[1-9](?:[./-]|$)")
         two = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
         sign = F.regexp_extract(value, "[./-]", 0)
@@ -189,18 +222,16 @@ def pseudonym(value: Column, key: str) -> Column:
     """The stand-in for one value that the patterns found; a number that fails its checksum stays."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     last_label = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
-    mail = F.concat(permute_text(F.regexp_replace(value, r"\.[A-Za-z]+$", ""), key), last_label)
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}[ .-]", 0)
-    phone = F.concat(country, permute_text(F.regexp_replace(value, r"^\+[0-9]{1,3}[ .-]", ""), key))
+    mail = alike(F.regexp_replace(value, r"\.[A-Za-z]+$", ""), "", lambda v: permute_text(v, key))
     valid = F.call_function("luhn_check", F.regexp_replace(value, "[^0-9]", ""))
     return (
-        F.when(value.contains("@"), mail)
-        .when(whole("[0-9A-Fa-f]{32,128}"), permute_text(value, key, letters=6))
-        .when(whole(ACCOUNT), _bank_account(value, key))
+        F.when(value.contains("@"), F.concat(mail, last_label))
+        .when(whole("[0-9A-Fa-f]{32,128}"), alike(value, "", lambda v: permute_text(v, key, letters=6)))
+        .when(whole(ACCOUNT), alike(value, " ", lambda v: _bank_account(v, key)))
         .when(whole(r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}"), _address(value, key))
         .when(whole(DATE), _date(value, key))
-        .when(whole(CARD), F.when(valid, _card(value, key)).otherwise(value))
-        .otherwise(phone)
+        .when(whole(CARD), F.when(valid, alike(value, " -", lambda v: _card(v, key))).otherwise(value))
+        .otherwise(alike(value, " .-()", lambda v: _phone(v, key)))
     )
 
 
@@ -222,7 +253,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     same = lambda t: F.struct(t.alias("text"), F.lit(0).alias("n"))
     result = let(F.col(text), lambda t: F.when(t.rlike("[0-9@]"), let(parts(t), joined)).otherwise(same(t)))
-    rest = [c for c in docs.columns if c != "n_replaced"]
-    return docs.select(*rest, result.alias("_new")).select(
-        *[F.col("_new.text").alias(c) if c == text else F.col(c) for c in rest], F.col("_new.n").alias("n_replaced")
+    rest = [c for c in docs.columns if c.lower() != "n_replaced"]
+    new = unused("_new", rest)
+    return docs.select(*rest, result.alias(new)).select(
+        *[F.col(new)["text"].alias(c) if c == text else F.col(c) for c in rest], F.col(new)["n"].alias("n_replaced")
     )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline.llm.storage import written
@@ -31,6 +31,8 @@ KEEP = 0.5
 #: Words in a smaller share of the learnt documents tell nothing that can be relied on.
 COMMON = 0.002
 PAGE_MARKS = 256
+#: Odds are calibrated where each class has at least so many labelled documents.
+CALIBRATED = 50
 #: The bounded sample is small, and each step of the training is a job over it.
 TRAINING_TASKS = 2
 VIEWS = ("words", "page")
@@ -130,7 +132,8 @@ def co_train(sample: DataFrame, rounds: int = ROUNDS, sure: float = SURE) -> CoT
     """Train on the rows of ``sample`` with a ``label`` (0 or 1), exchanging labels on those without.
 
     ``sample`` has an ``id`` and the features of both views. A fifth of the
-    labelled rows calibrates the classifiers and is not learnt from. Labels that
+    labelled rows of each class calibrates the classifiers and is not learnt from;
+    if a class has too few for that, all are learnt from and the odds count as they are. Labels that
     a classifier passes on are weighted to the share that each class has among
     the labelled ones, so that the class which is easier to tell doesn't grow.
     """
@@ -138,13 +141,18 @@ def co_train(sample: DataFrame, rounds: int = ROUNDS, sure: float = SURE) -> CoT
     vocabulary = words.fit(sample.where("label IS NOT NULL"))
     sample = written(vocabulary.transform(sample).select("id", "label", *VIEWS).coalesce(TRAINING_TASKS), "learnt-documents")
     labelled, unlabelled = sample.where("label IS NOT NULL"), sample.where("label IS NULL").drop("label")
-    part = F.pmod(F.xxhash64("id"), F.lit(5))
-    known, held = labelled.where(part > 0).withColumn("weight", F.lit(1.0)), labelled.where(part == 0)
+    sizes = [r["count"] for r in labelled.groupBy("label").count().collect()]
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))  # of a bounded sample
+    held = (place % 5 == 0) & F.lit(min(sizes) >= CALIBRATED)
+    labelled = written(labelled.withColumn("held", held).coalesce(TRAINING_TASKS), "labelled-documents")
+    known, held = labelled.where("NOT held").drop("held").withColumn("weight", F.lit(1.0)), labelled.where("held")
     prior = labelled.agg(F.avg("label")).first()[0]
     sets = dict.fromkeys(VIEWS, known)
     for turn in range(rounds + 1):
         models = {view: _fit(sets[view], view) for view in VIEWS}
-        scales = {view: _calibrate(models[view].transform(held), view) for view in VIEWS}
+        scales = dict.fromkeys(VIEWS, (1.0, 0.0))
+        if min(sizes) >= CALIBRATED:
+            scales = {view: _calibrate(models[view].transform(held), view) for view in VIEWS}
         trained = CoTrained(vocabulary, models, scales, prior)
         if turn == rounds:
             break

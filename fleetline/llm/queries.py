@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ URL_RULES = (
     ("block", "com/de/"),
 )
 SHARDS = 16
-#: Pseudonyms can be told from the values they stand for by whoever has the key: set your own.
-PSEUDONYM_KEY = "fleetline"
+#: The session setting with the secret that pseudonyms depend on. Whoever has it can tell the values behind them.
+PSEUDONYM_KEY = "spark.fleetline.pseudonymKey"
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +45,17 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The caller's secret; trial runs without one use a key that everybody knows."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        warnings.warn(f"{PSEUDONYM_KEY} is not set: these pseudonyms can be undone by anyone", stacklevel=2)
+    return key or "trial"
+
+
 def personal_data_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(read_table(spark, root, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymise(read_table(spark, root, "documents"), pseudonym_key(spark))
 
 
 def host_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -2,33 +2,25 @@
 
 A k-d tree splits the documents by their metadata. Each node is cut along the
 dimension in which its documents differ most, where half of its bytes lie on
-either side. The cuts are found from sums over ranges of the dimension, refined
-step by step, so no document moves while the tree grows.
+either side. All nodes of a level are cut at once: their medians come from sums
+over ranges of the dimension, refined step by step, and stay in a table of one row
+for each node, so neither the driver nor a task ever holds the tree or a node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetline.llm.storage import written
+from fleetline.llm.text import unused
+
 #: A coordinate has 31 bits; 31 bits of the document's hash follow to tell apart equal ones.
 BITS = 31
-#: Bits that one pass over the data refines.
-STEP = 12
-
-
-@dataclass(frozen=True)
-class Cut:
-    """Documents of ``node`` whose key in ``dimension`` is below ``key`` go left."""
-
-    node: int
-    dimension: str
-    key: int
-    left: int
-    right: int
+#: Bits that one pass over the data refines: a node has at most 2^STEP sums.
+STEP = 16
 
 
 def by_hash(value: Column) -> Column:
@@ -41,79 +33,38 @@ def by_size(value: Column) -> Column:
     return (F.log2(1 + F.coalesce(value, F.lit(0)).cast("double")) * (1 << (BITS - 6))).cast("long")
 
 
-def node_of(cuts: list[Cut], leaves: Mapping[int, int] | None = None, node: int = 0) -> Column:
-    """The leaf of a row that has a key column for each dimension, or what ``leaves`` gives for it."""
-    cut = next((c for c in cuts if c.node == node), None)
-    if cut is None:
-        return F.lit(leaves[node] if leaves else node)
-    side = F.col(cut.dimension) < F.lit(cut.key)
-    return F.when(side, node_of(cuts, leaves, cut.left)).otherwise(node_of(cuts, leaves, cut.right))
-
+def _medians(rows: DataFrame, weight: str, first: str, shards: str, keys: str, dimensions: int) -> DataFrame:
+    """(node, dimension, cut): where to cut each node that has several shards to fill and several documents.
 
-def grow_tree(rows: DataFrame, weight: str, dimensions: list[str], shards: int) -> tuple[list[Cut], dict[int, int]]:
-    """The cuts, parents first, and the shard number of each leaf.
-
-    The driver gets at most 2^STEP sums for each node of a level. Nodes that
-    hold a single document or none are left whole, and their other shards stay empty.
+    Nodes are named by their first shard, so there are fewer of them than shards.
     """
-    cuts: list[Cut] = []
-    open_nodes, leaves, free = {0: (0, shards)}, {}, 1
-    while open_nodes:
-        leaves |= {n: first for n, (first, count) in open_nodes.items() if count == 1}
-        open_nodes = {n: x for n, x in open_nodes.items() if x[1] > 1}
-        if not open_nodes:
-            break
-        placed = rows.withColumn("_node", node_of(cuts)).where(F.col("_node").isin(list(open_nodes)))
-        spans = placed.groupBy("_node").agg(
-            F.sum(weight).alias("_w"), F.count("*").alias("_n"), *[(F.max(d) - F.min(d)).alias(d) for d in dimensions]
-        )
-        found = {r["_node"]: r for r in spans.collect()}
-        widest = {n: max(dimensions, key=lambda d: r[d]) for n, r in found.items() if r["_n"] > 1}
-        goal = {n: found[n]["_w"] * (open_nodes[n][1] // 2) / open_nodes[n][1] for n in widest}
-        keys = _weighted_cuts(placed, weight, widest, goal)
-        grown = {}
-        for n, (first, count) in open_nodes.items():
-            if n not in keys:
-                leaves[n] = first
-                continue
-            left, right, free = free, free + 1, free + 2
-            cuts.append(Cut(n, widest[n], keys[n], left, right))
-            grown |= {left: (first, count // 2), right: (first + count // 2, count - count // 2)}
-        open_nodes = grown
-    return cuts, leaves
-
-
-def _weighted_cuts(placed: DataFrame, weight: str, widest: dict[int, str], goal: dict[int, float]) -> dict[int, int]:
-    """For each node, the key below which lies the weight nearest to its goal."""
-    low, before, result = dict.fromkeys(widest, 0), dict.fromkeys(widest, 0), {}
-    key = F.lit(None).cast("long")
-    for n, dimension in widest.items():
-        key = F.when(F.col("_node") == n, F.col(dimension)).otherwise(key)
-    keyed = placed.withColumn("_key", key)
-    shift = 2 * BITS
-    while widest.keys() - result.keys():
-        width = min(STEP, shift)
-        shift -= width
-        inside = F.lit(False)
-        for n in widest.keys() - result.keys():
-            inside = inside | ((F.col("_node") == n) & F.col("_key").between(low[n], low[n] + (1 << (shift + width)) - 1))
-        sums = keyed.where(inside).groupBy("_node", F.shiftright("_key", shift).alias("_bin")).agg(
-            F.sum(weight).alias("w"), F.count("*").alias("n")
+    spans = F.array(*[F.max(F.get(keys, F.lit(i))) - F.min(F.get(keys, F.lit(i))) for i in range(dimensions)])
+    nodes = rows.where(F.col(shards) > 1).groupBy(F.col(first).alias("node"), F.col(shards).alias("shards")).agg(
+        F.sum(weight).alias("weight"), F.count("*").alias("n"), spans.alias("spans")
+    )
+    cuts = nodes.where("n > 1").select(
+        "node",
+        F.array_position("spans", F.array_max("spans")).cast("int").alias("dimension"),
+        (F.col("weight") * F.floor(F.col("shards") / 2) / F.col("shards")).alias("goal"),
+        F.lit(0).cast("long").alias("low"),
+        F.lit(0).cast("long").alias("before"),
+    )
+    narrow = rows.select(F.col(first).alias("node"), F.col(keys).alias("keys"), F.col(weight).cast("long").alias("weight"))
+    left = 2 * BITS
+    while left:
+        shift = max(0, left - STEP)
+        key = F.element_at("keys", F.col("dimension"))
+        inside = narrow.join(F.broadcast(cuts), "node").where(F.shiftright(key, left) == F.col("low"))
+        sums = inside.groupBy("node", "dimension", "goal", "before", F.shiftright(key, shift).alias("low")).agg(
+            F.sum("weight").alias("weight")
         )
-        bins: dict[int, list] = {}
-        for r in sums.collect():
-            bins.setdefault(r["_node"], []).append((r["_bin"], r["w"], r["n"]))
-        for n, found in bins.items():
-            for at, w, rows in sorted(found):
-                if before[n] + w >= goal[n]:
-                    if rows == 1 or not shift:
-                        after = before[n] + w - goal[n] < goal[n] - before[n]
-                        result[n] = (at + after) << shift
-                    else:
-                        low[n] = at << shift
-                    break
-                before[n] += w
-    return result
+        upto = F.col("before") + F.sum("weight").over(Window.partitionBy("node").orderBy("low"))
+        reached = sums.withColumn("upto", upto).where("upto >= goal")
+        found = F.min(F.struct("low", (F.col("upto") - F.col("weight")).alias("before"), "upto"))
+        cuts = reached.groupBy("node", "dimension", "goal").agg(found.alias("at")).select("node", "dimension", "goal", "at.*")
+        left = shift
+    after = F.col("upto") - F.col("goal") < F.col("goal") - F.col("before")
+    return cuts.select("node", "dimension", (F.col("low") + after.cast("long")).alias("cut"))
 
 
 def shard(
@@ -123,15 +74,35 @@ def shard(
 
     Give the bytes that a shard should have or the number of shards.
     ``dimensions`` maps a name to a coordinate such as ``by_hash`` and
-    ``by_size`` make. Put a narrow written table in: the tree reads it some
-    times. Equal documents may part where a cut runs through them; rows with the
-    same id never do. An empty table gives an empty result.
+    ``by_size`` make. Put a narrow table in: it is written once for each level of
+    the tree. Equal documents may part where a cut runs through them; rows with the
+    same id never do. A node with a single document fills one of its shards. An
+    empty table gives an empty result.
     """
-    tie = F.shiftrightunsigned(F.xxhash64(F.col(doc_id)), 64 - BITS)
-    keys = {f"_key_{name}": F.shiftleft(c, BITS) + tie for name, c in dimensions.items()}
-    rows = docs.withColumns(keys)
     if shards is None:
         total = docs.agg(F.sum(weight)).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
-    cuts, leaves = grow_tree(rows, weight, list(keys), shards)
-    return rows.withColumn("shard", node_of(cuts, leaves).cast("int")).drop(*keys)
+    rest = [c for c in docs.columns if c.lower() != "shard"]
+    first, count, keys = (unused(name, rest) for name in ("_first", "_shards", "_keys"))
+    tie = F.shiftrightunsigned(F.xxhash64(F.col(doc_id)), 64 - BITS)
+    rows = docs.select(
+        *rest,
+        F.lit(0).cast("long").alias(first),
+        F.lit(shards).cast("long").alias(count),
+        F.array(*[F.shiftleft(c, BITS) + tie for c in dimensions.values()]).alias(keys),
+    )
+    for _ in range((shards - 1).bit_length()):
+        cuts = _medians(rows, weight, first, count, keys, len(dimensions)).select(F.struct("*").alias(unused("_cut", rest)))
+        cut = F.col(cuts.columns[0])
+        half, low = F.floor(F.col(count) / 2), F.element_at(F.col(keys), cut["dimension"]) < cut["cut"]
+        cut_rows = rows.join(F.broadcast(cuts), F.col(first) == cut["node"], "left")
+        rows = written(
+            cut_rows.select(
+                *rest,
+                F.when(cut.isNull() | low, F.col(first)).otherwise(F.col(first) + half).alias(first),
+                F.when(cut.isNull(), 1).when(low, half).otherwise(F.col(count) - half).cast("long").alias(count),
+                keys,
+            ),
+            "shards",
+        )
+    return rows.select(*rest, F.col(first).cast("int").alias("shard"))

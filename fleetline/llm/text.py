@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,14 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+def unused(name: str, taken: Iterable[str]) -> str:
+    """``name``, made longer until no column in ``taken`` has it."""
+    taken = {c.lower() for c in taken}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetline.llm.components import connected_components
 from fleetline.llm.storage import written
-from fleetline.llm.text import ascii_lower
+from fleetline.llm.text import ascii_lower, unused
 
 #: Query parameters that say where a visitor came from, not what the page shows.
 TRACKING = r"(?:utm_[a-z]+|ref|fbclid|gclid)=[^&#]*"
@@ -41,19 +41,40 @@ def alias_key(url: Column) -> Column:
     return F.when(kept != "", F.concat_ws("?", page, kept)).otherwise(page)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+
+    def step(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.array_append(kept, part))
+
+    folder = F.when(path.rlike(r"(?:^|/)\.\.?$"), F.concat(path, F.lit("/"))).otherwise(path)
+    return F.array_join(F.aggregate(F.split(folder, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The whole address that a link's ``target`` means on the page at ``base``; null if it leads to no other page."""
+    scheme = F.regexp_extract(base, r"^([^:/?#]+):", 1)
+    site = F.concat(scheme, F.lit("://"), url_host(base))
+    path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"^[^?#]*(.*)$", 1)
+    own = F.when(url_path(base) == "", "/").otherwise(url_path(base))
+    return (
+        F.when(target.rlike("^(?:#|$)"), None)
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when(target.startswith("/"), F.concat(site, _without_dots(path), rest))
+        .when(target.startswith("?"), F.concat(site, own, target))
+        .otherwise(F.concat(site, _without_dots(F.concat(F.regexp_extract(own, "^.*/", 0), path)), rest))
+    )
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(source, target): canonical links and immediate redirects that the pages' own markup declares."""
-    scheme = F.regexp_extract(url, r"^([^:/?#]+):", 1)
-
-    def absolute(target: Column) -> Column:
-        own = F.concat(scheme, F.lit("://"), url_host(F.col(url)))
-        return (
-            F.when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-            .when(target.startswith("/"), F.concat(own, target))
-            .when(target.contains("://"), target)
-        )
-
-    targets = F.array(*[absolute(F.regexp_extract(html, p, 1)) for p in (_LINK, _REFRESH)])
+    """(source, target): canonical links and immediate redirects that the pages' own markup declares.
+
+    Targets may be relative to the page, and may spell ``&`` as an entity.
+    """
+    target = lambda pattern: F.regexp_replace(F.regexp_extract(html, pattern, 1), "&(?:amp|#38|#x26);", "&")
+    targets = F.array(*[resolved(target(p), F.col(url)) for p in (_LINK, _REFRESH)])
     return pages.select(F.col(url).alias("source"), F.explode(targets).alias("target")).where("target IS NOT NULL")
 
 
@@ -115,8 +136,10 @@ def judge_urls(
     decided = grouped.join(verdicts, "component", "left").select(
         F.col("url").alias("_url"), "rule", F.coalesce("action", "shared", F.lit(default)).alias("verdict")
     )
-    rest = [c for c in pages.columns if c not in {"host", "path", "rule", "verdict"}]
-    return pages.select(*rest).join(decided, F.col(url) == F.col("_url"), "left").select(
+    rest = [c for c in pages.columns if c.lower() not in {"host", "path", "rule", "verdict"}]
+    judged_url = unused("_url", rest)
+    decided = decided.withColumnRenamed("_url", judged_url)
+    return pages.select(*rest).join(decided, F.col(url) == F.col(judged_url), "left").select(
         *rest,
         url_host(F.col(url)).alias("host"),
         url_path(F.col(url)).alias("path"),

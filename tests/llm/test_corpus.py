@@ -146,6 +146,37 @@ def test_aliases_share_verdicts(spark):
     }
 
 
+def test_many_shards_and_repeated_rows(spark):
+    ids = spark.range(3000).select((F.col("id") % 2500).alias("id"))
+    rows = ids.select("id", (F.col("id") % 7).cast("string").alias("source"), F.lit(10).alias("size"))
+    got = sharding.shard(rows, {"source": sharding.by_hash(F.col("source"))}, "size", "id", shards=300)
+    sizes = [r[1] for r in got.groupBy("shard").agg(F.sum("size")).collect()]
+    assert len(sizes) == 300 and sum(sizes) == 30_000 and max(sizes) <= 160
+    assert got.distinct().count() == 2500
+
+
+def test_relative_links_lead_to_whole_addresses(spark):
+    base = "http://a.org/docs/old/page?q=1"
+    wanted = {
+        "page.html": "http://a.org/docs/old/page.html", "../x": "http://a.org/docs/x", "?id=3": "http://a.org/docs/old/page?id=3",
+        "/y?a=1&amp;b=2": "http://a.org/y?a=1&b=2", "//b.org/": "http://b.org/", "https://c.org/./z": "https://c.org/./z",
+        "./": "http://a.org/docs/old/", "../../../../up": "http://a.org/up", "..": "http://a.org/docs/",
+    }
+    pages = [(base, f'<link rel="canonical" href="{target}">') for target in [*wanted, "#top", "mailto:a"]]
+    links = url_rules.declared_links(spark.createDataFrame([*pages, ("http://d.org", '<link rel=canonical href="e">')], "url string, html string"))
+    assert sorted(r["target"] for r in links.collect()) == sorted([*wanted.values(), "http://d.org/e"])
+
+
+@pytest.mark.parametrize("labelled", [2, 6, 13])
+def test_classifier_learns_from_few_labels(spark, labelled):
+    # Texts made up for the test.
+    texts = ["clear words about rivers and towns " * 5, "buy cheap pills now !!! " * 5]
+    docs = spark.createDataFrame([(i, texts[i % 2], "s", "en") for i in range(40)], "doc_id long, text string, source string, lang string")
+    labels = docs.where(F.col("doc_id") < labelled).select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("label"))
+    scores = {r["doc_id"]: r["score"] for r in quality_classifier.classify(docs, labels).select("row.doc_id", "score").collect()}
+    assert all(0.5 < scores[i] <= 1 if i % 2 == 0 else 0 <= scores[i] < 0.5 for i in range(40)), scores
+
+
 def test_classifier_learns_and_does_without_labels(spark):
     rows = [(i, ("fine " if i % 3 else "awful ") + TEXTS[5 + i % 60], "en", f"s{i % 4}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")

@@ -143,3 +143,51 @@ def test_wrapped_embedded_and_full_licenses(spark):
     assert sorted((r["doc_id"], r["line"], r["license"]) for r in found) == [
         (0, 0, "MIT"), (0, 4, "MIT"), (1, 1, "BSD-3-Clause"), (2, 0, "all-rights-reserved"), (3, 1, "GPL-3.0"), (4, 0, "MIT"), (4, 1, "MIT")
     ]
+
+
+def test_all_spellings_of_a_value_share_a_pseudonym(spark):
+    # Numbers and names made up for the test.
+    same = [
+        ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
+        ["+1 212 555 0147", "(212) 555-0147", "212-555-0147", "212.555.0147", "2125550147"],
+        ["+44 20 7946 0958", "+442079460958"],
+        ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"],
+        ["Ann.Lee@Example.com", "ann.lee@example.com"],
+        ["2031-05-17", "17.05.2031", "17/05/2031", "05/17/2031"],
+        ["2031-05-07", "07.05.2031", "05/07/2031"],
+        ['"00112233445566778899AABBCCDDEEFF"', '"00112233445566778899aabbccddeeff"'],
+    ]
+    rows = [(i, j, f"see {value} there") for i, values in enumerate(same) for j, value in enumerate(values)]
+    out = pseudonyms.pseudonymise(spark.createDataFrame(rows, "i int, j int, text string"), "k").orderBy("i", "j").collect()
+    for i, values in enumerate(same):
+        new = [r["text"][4:-6] for r in out if r["i"] == i]
+        assert all(r["n_replaced"] == 1 for r in out if r["i"] == i), (values, new)
+        for old, value in zip(values, new):  # separators and capitals stay where they were
+            assert [c for c in old if not c.isalnum()] == [c for c in value if not c.isalnum()] or "@" in old
+            assert len(old) == len(value)
+        if i in (5, 6):
+            parts = [tuple(value.replace("/", ".").replace("-", ".").split(".")) for value in new]
+            days = {parts[0], parts[1][::-1], (parts[-1][2], parts[-1][0], parts[-1][1])}
+        else:
+            days = {"".join(c for c in value.lower() if c.isalnum() or c == "@").removeprefix("1" if i == 1 and value[0] == "+" else "") for value in new}
+        assert len(days) == 1, new
+
+
+def test_large_hosts_are_rated_like_small_ones(spark, monkeypatch):
+    good = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, good if i % 3 else "x", ["big", "", None, "small", "other"][min(i % 50, 4)]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    ways = []
+    for share in (0.0, 0.1, 2.0):  # all hosts are large, some are, none is
+        monkeypatch.setattr(host_rules, "LARGE_HOST", share)
+        ways.append(sorted(host_rules.apply_rules(docs).select("doc_id", "host_rate", "kept").collect()))
+    assert len(ways[0]) == 300 and ways[0] == ways[1] == ways[2]
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["_m", "_new", "_host", "N_Replaced", "Kept"]
+    docs = spark.createDataFrame([(1, "call 212-555-0147", "s", *range(5))], ["doc_id", "text", "source", *names])
+    new = pseudonyms.pseudonymise(docs, "k")
+    assert set(new.columns) == {*docs.columns, "n_replaced"} - {"N_Replaced"}
+    assert (new.first()["_new"], new.first()["n_replaced"]) == (1, 1)
+    assert (lambda r: (r["_m"], r["_host"], r["kept"]))(host_rules.apply_rules(docs).first()) == (0, 2, False)
