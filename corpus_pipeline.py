@@ -33,7 +33,7 @@ def cut_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
-    return _counted(pseudonyms.pseudonymise(docs, queries.PSEUDONYM_KEY), docs)
+    return _counted(pseudonyms.pseudonymise(docs, queries.pseudonym_key(spark)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
