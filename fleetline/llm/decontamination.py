@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetline.llm.numbering import number_rows
 from fleetline.llm.storage import written
-from fleetline.llm.text import ascii_lower, let, no_strings, window_hashes
+from fleetline.llm.text import ascii_lower, let, no_strings, unused, window_hashes
 
 WINDOW = 10
 #: Windows in one broadcast set, about 300 MB with their words.
@@ -151,14 +151,14 @@ def remove_passages(
     spans are broadcast when no more than ``small`` documents are hit, and
     shuffled with the documents otherwise.
     """
-    rows = number_rows(docs, "_row")
-    hits = find_hits(rows, items, "_row", text, **names).where(F.size("spans") > 0)
-    hits = written(hits.select(F.col("doc_id").alias("_id"), "n_words", "spans"), "test-spans").withColumnsRenamed(
-        {"n_words": "_words", "spans": "_spans"}
-    )
+    number, found = unused("_row", docs.columns), unused("_hit", docs.columns)
+    rows = number_rows(docs, number)
+    hits = find_hits(rows, items, number, text, **names).where(F.size("spans") > 0)
+    hits = written(hits.select(F.struct("doc_id", "n_words", "spans").alias(found)), "test-spans")
+    hit = F.col(found)
     if hits.count() <= small:
         hits = F.broadcast(hits)
-    joined = rows.join(hits, F.col("_row") == F.col("_id"), "left")
-    keep = F.col("_id").isNull() | (covered_words(F.col("_spans")) <= max_share * F.col("_words"))
-    cut = F.when(F.col("_id").isNull(), F.col(text)).otherwise(_cut(F.col(text), F.col("_spans")))
+    joined = rows.join(hits, F.col(number) == hit["doc_id"], "left")
+    keep = hit.isNull() | (covered_words(hit["spans"]) <= max_share * hit["n_words"])
+    cut = F.when(hit.isNull(), F.col(text)).otherwise(_cut(F.col(text), hit["spans"]))
     return joined.where(keep).withColumn(text, cut).select(*docs.columns)

@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetline.llm.text import let
+from fleetline.llm.text import let, unused
 
 MIN_DICE = 0.8
 #: Full licence texts, each in a file with its SPDX identifier as name.
@@ -225,5 +225,6 @@ def find_licenses(
 
         return F.transform(let(F.filter(pairs, lambda p: listed_bit(p) == 1), search), placed)
 
-    found = docs.select(*rest, F.explode(let(word_pairs(F.col(text)), notices)).alias("_m"))
-    return found.select(*rest, *[F.col(f"_m.{c}").alias(c) for c in own])
+    name = unused("_m", docs.columns)
+    found = docs.select(*rest, F.explode(let(word_pairs(F.col(text)), notices)).alias(name))
+    return found.select(*rest, *[F.col(name)[c].alias(c) for c in own])

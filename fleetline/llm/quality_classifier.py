@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline.llm.storage import written
-from fleetline.llm.text import let, space_words
+from fleetline.llm.text import let, space_words, unused
 
 #: Labelled documents to learn from and unlabelled ones to exchange labels on, at most.
 LABELLED = 20_000
@@ -210,7 +210,8 @@ def classify(
     sample = written(_sample(docs, labels, doc_id, labelled, unlabelled), "sampled-ids")
     if sample.select("label").where("label IS NOT NULL").distinct().count() < 2:
         return docs.select(F.struct("*").alias("row"), *[F.lit(1.0).alias(c) for c in ("words_score", "page_score", "score")])
-    chosen = docs.join(F.broadcast(sample.select(F.col("id").alias("_id"))), F.col(doc_id) == F.col("_id"), "left_semi")
+    name = unused("_id", docs.columns)
+    chosen = docs.join(F.broadcast(sample.select(F.col("id").alias(name))), F.col(doc_id) == F.col(name), "left_semi")
     learnt = with_views(chosen.select(doc_id, text, *categories), text, list(categories))
     learnt = learnt.select(F.col("row")[doc_id].alias("id"), "word_set", "page").dropDuplicates(["id"])
     trained = co_train(written(learnt.join(F.broadcast(sample), "id"), "sampled-documents"), rounds)

@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fleetline.llm.components import connected_components
 from fleetline.llm.numbering import number_rows
 from fleetline.llm.storage import written
+from fleetline.llm.text import unused
 
 SHINGLE = 3
 RADIUS = 2
@@ -153,12 +154,13 @@ def drop_near_duplicates(
     while there are no more than ``small`` of them (40 MB), and shuffled with
     the documents beyond.
     """
-    rows = number_rows(docs, "_row")
-    named = rows.select(F.col(doc_id).alias("doc_id"), "_row", F.col(text).alias("text"))
+    number, out = unused("_row", docs.columns), unused("_gone", docs.columns)
+    rows = number_rows(docs, number)
+    named = rows.select(F.col(doc_id).alias("doc_id"), F.col(number).alias("row"), F.col(text).alias("text"))
     marked = written(fingerprints(named, "text", shingle), "fingerprints")
-    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     groups = marked.join(_groups(marked, first, radius), F.col("print") == F.col("_print"))
-    gone = written(groups.where("_row <> component_id._row").select(F.col("_row").alias("_gone")), "near-duplicates")
+    gone = written(groups.where("row <> component_id.row").select(F.col("row").alias(out)), "near-duplicates")
     if gone.count() <= small:
         gone = F.broadcast(gone)
-    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").drop("_row")
+    return rows.join(gone, F.col(number) == F.col(out), "left_anti").drop(number)
