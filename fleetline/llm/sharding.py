@@ -20,7 +20,7 @@ from fleetline.llm.text import unused
 #: A coordinate has 31 bits; 31 bits of the document's hash follow to tell apart equal ones.
 BITS = 31
 #: Bits that one pass over the data refines: a node has at most 2^STEP sums.
-STEP = 16
+STEP = 11
 
 
 def by_hash(value: Column) -> Column:
