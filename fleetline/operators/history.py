@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,39 +62,36 @@ def last_updates(updates: DataFrame, keys: Sequence[str] = ("vehicle_id", "times
     ).select(*keys, *[F.col("_u")[c].alias(c) for c in ("update_id", *MEASURES)])
 
 
-def upsert(
-    history: DataFrame, updates: DataFrame, keys: Sequence[str] = ("vehicle_id", "timestamp")
-) -> tuple[DataFrame, DataFrame]:
+def _with_updates(history: DataFrame, win: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Stored rows with their winning update in ``update_id`` and ``new_`` columns."""
+    return history.join(win.select(*keys, "update_id", *[F.col(c).alias(f"new_{c}") for c in MEASURES]), list(keys), how)
+
+
+def changed_rows(history: DataFrame, updates: DataFrame, keys: Sequence[str] = ("vehicle_id", "timestamp")) -> DataFrame:
+    """The stored rows that ``upsert`` changes: id, winning update, old and new measures."""
+    joined = _with_updates(history, last_updates(updates, keys), keys, "inner")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in MEASURES])
+    return joined.where(~same).select(
+        "id", "update_id", *[x for c in MEASURES for x in (F.col(c).alias(f"old_{c}"), F.col(f"new_{c}"))]
+    )
+
+
+def upsert(history: DataFrame, updates: DataFrame, keys: Sequence[str] = ("vehicle_id", "timestamp")) -> DataFrame:
     """Merge the last update per key into the history.
 
-    Returns ``(merged, changes)``. Every stored row with an updated key takes
-    the winning update's measures and keeps its id; keys with no stored row are
-    inserted once with ids above the greatest stored id, in (timestamp,
-    vehicle_id) order. ``changes`` lists stored rows whose measures change.
-    Re-applying the same updates changes nothing.
+    Every stored row with an updated key takes the winning update's measures and
+    keeps its id; keys with no stored row are inserted once with ids above the
+    greatest stored id, in (timestamp, vehicle_id) order. Re-applying the same
+    updates changes nothing.
     """
-    keys = list(keys)
     win = last_updates(updates, keys)
-    w = win.select(*keys, "update_id", *[F.col(c).alias(f"new_{c}") for c in MEASURES])
-    joined = history.join(w, keys, "left")
     hit = F.col("update_id").isNotNull()
-    updated = joined.select(
-        "id",
-        *[c for c in keys if c != "id"],
-        *[F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in MEASURES],
-    ).select(*HISTORY_COLUMNS)
-    differs = None
-    for c in MEASURES:
-        d = ~F.col(c).eqNullSafe(F.col(f"new_{c}"))
-        differs = d if differs is None else differs | d
-    changes = joined.where(hit & differs).select(
-        "id",
-        "update_id",
-        *[x for c in MEASURES for x in (F.col(c).alias(f"old_{c}"), F.col(f"new_{c}"))],
+    updated = _with_updates(history, win, keys, "left").select(
+        "id", "vehicle_id", "timestamp", *[F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in MEASURES]
     )
-    fresh = win.join(history.select(*keys).distinct(), keys, "left_anti")
-    inserted = assign_ids(fresh, ["timestamp", "vehicle_id"], start=max_id(history)).select(*HISTORY_COLUMNS)
-    return updated.unionByName(inserted), changes
+    fresh = win.join(history.select(*keys).distinct(), list(keys), "left_anti")
+    inserted = assign_ids(fresh, ["timestamp", "vehicle_id"], start=max_id(history))
+    return updated.select(*HISTORY_COLUMNS).unionByName(inserted.select(*HISTORY_COLUMNS))
 
 
 def timestamp_collisions(history: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ def blocked_running(
     dedup_on: Sequence[str] = (),
     keep_block: bool = False,
     summary: DataFrame | None = None,
+    per_key: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in ``order`` over this and all earlier rows.
 
@@ -81,6 +82,8 @@ def blocked_running(
     per-block table, and joined back without moving the large side again.
     With ``keep_block`` the ``_block`` column stays for ``attach_per_key``.
     ``summary`` has the aggregates of each (key, block) where they are known already.
+    The columns of ``per_key`` (a row for each key, or none) are added by way of the
+    summaries, so the rows aren't read or moved again for them.
     """
     keys, order = list(keys), list(order)
     d = by_block(df, keys, block, dedup_on)
@@ -92,6 +95,8 @@ def blocked_running(
         _BLOCK,
         *[_combined(k, F.col(n), earlier).alias(f"_before_{n}") for n, (k, _) in aggs.items()],
     )
+    if per_key is not None:
+        carried = carried.join(per_key, keys, "left")
     upto = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = d
     for n, (k, e) in aggs.items():

@@ -45,11 +45,14 @@ def total_sums() -> dict[str, tuple[str, Column]]:
     }
 
 
-def running_totals(steps: DataFrame, span: int = SEQ_BLOCK, elapsed: bool = False) -> DataFrame:
+def running_totals(
+    steps: DataFrame, span: int = SEQ_BLOCK, elapsed: bool = False, seeds: DataFrame | None = None
+) -> DataFrame:
     """Distinct steps with exact running ``total_distance_x`` and ``total_fuel_x`` per vehicle.
 
     A null step adds zero; negative steps count as given. With ``elapsed`` also
-    ``total_elapsed_x``, the running sum of ``time_elapsed``. The rows keep the
+    ``total_elapsed_x``, the running sum of ``time_elapsed``; with ``seeds`` also what
+    ``resume_totals`` adds, without another pass over the steps. The rows keep the
     ``_block`` column and their (vehicle, block) partitioning, so per-vehicle
     tables are attached with ``attach_per_key`` without a hot-key shuffle.
     """
@@ -57,7 +60,8 @@ def running_totals(steps: DataFrame, span: int = SEQ_BLOCK, elapsed: bool = Fals
     aggs = total_sums()
     if elapsed:
         aggs["total_elapsed_x"] = ("exact", exact.parts(F.col("time_elapsed")))
-    return blocked_running(m, KEYS, ["seq"], seq_block(span), aggs, dedup_on=["seq"], keep_block=True)
+    totals = blocked_running(m, KEYS, ["seq"], seq_block(span), aggs, dedup_on=["seq"], keep_block=True, per_key=seeds)
+    return totals if seeds is None else resumed(totals)
 
 
 def remaining_x(capacity: float = TR.TANK_CAPACITY) -> Column:
@@ -163,14 +167,13 @@ def resume_totals(totals: DataFrame, history: DataFrame) -> DataFrame:
     Adds ``distance_x`` and ``fuel_x`` (seed plus running total) and
     ``seed_time``; the tank level ignores the seed (the tank is refilled).
     """
-    return resume_from(totals, resume_seeds(history))
+    return resumed(_attach(totals, resume_seeds(history), "left"))
 
 
-def resume_from(totals: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``resume_totals`` with the seeds of ``resume_seeds``."""
+def resumed(totals: DataFrame) -> DataFrame:
+    """Totals that carry the columns of ``resume_seeds``, continued from them."""
     return (
-        _attach(totals, seeds, "left")
-        .withColumn("distance_x", exact.plus(F.col("seed_distance_x"), F.col("total_distance_x")))
+        totals.withColumn("distance_x", exact.plus(F.col("seed_distance_x"), F.col("total_distance_x")))
         .withColumn("fuel_x", exact.plus(F.col("seed_fuel_x"), F.col("total_fuel_x")))
         .drop("seed_distance_x", "seed_fuel_x")
     )

@@ -52,7 +52,7 @@ def history_trips(spark: SparkSession, root: str, max_gap: int = 1800) -> DataFr
 
 def history_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge the corrections into the history and write the merged table; returns it."""
-    merged, _ = H.upsert(_history(spark, root), read_table(spark, root, "history_updates"))
+    merged = H.upsert(_history(spark, root), read_table(spark, root, "history_updates"))
     path = target or f"{run_folder(spark, 'history_upsert')}/truck_history"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -60,8 +60,7 @@ def history_upsert(spark: SparkSession, root: str, target: str | None = None) ->
 
 def upsert_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Audit trail of the merge: each stored row it changes, old and new measures, winning update."""
-    _, changes = H.upsert(_history(spark, root), read_table(spark, root, "history_updates"))
-    return changes
+    return H.changed_rows(_history(spark, root), read_table(spark, root, "history_updates"))
 
 
 def history_export_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -77,10 +77,11 @@ def classifier_selection(spark: SparkSession, root: str, target: str | None = No
     )
 
 
-def score_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of a fast step and predicted class under the pinned logistic model."""
+def score_readings(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Probability of a fast step and predicted class, by the model saved at ``model`` or else the pinned logistic one."""
     rows = ML.training_rows(read_table(spark, root, "trip_steps"))
-    return ML.score_pinned(rows).select("vehicle_id", "seq", "probability", "prediction")
+    scored = ML.score(rows, PipelineModel.load(model)) if model else ML.score_pinned(rows)
+    return scored.select("vehicle_id", "seq", "probability", "prediction")
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.

@@ -150,8 +150,8 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
     """
     out = out or run_folder(spark, "truck_reading_production")
     history = read_history(spark, root)
-    totals = T.running_totals(read_table(spark, root, "trip_steps"), elapsed=True)
-    kept = T.until_tank_empty(T.resume_totals(totals, history), capacity)
+    totals = T.running_totals(read_table(spark, root, "trip_steps"), elapsed=True, seeds=T.resume_seeds(history))
+    kept = T.until_tank_empty(totals, capacity)
     start = F.coalesce(F.col("seed_time"), F.localtimestamp())
     elapsed = F.when(F.abs(exact.value(F.col("total_elapsed_x"))) < MAX_ELAPSED, F.col("total_elapsed_x.fine"))
     micros = (elapsed * F.lit(1_000_000)).cast("decimal(38,0)").cast("bigint")

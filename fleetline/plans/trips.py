@@ -55,7 +55,7 @@ def vehicles_out_of_fuel(spark: SparkSession, root: str, capacity: float = TR.TA
 
 def resume_totals(spark: SparkSession, root: str, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
     """Totals continued from each vehicle's last stored record; the tank is refilled."""
-    t = T.resume_totals(T.running_totals(_steps(spark, root)), read_history(spark, root))
+    t = T.running_totals(_steps(spark, root), seeds=T.resume_seeds(read_history(spark, root)))
     return t.select(
         "vehicle_id",
         "seq",

@@ -88,10 +88,10 @@ def current_totals(spark: SparkSession, path: str, capacity: float = TR.TANK_CAP
     steps = spark.read.parquet(f"{path}/{STEPS}").where(complete).drop(BATCH_COLUMN)
     blocks = sums.where(complete).groupBy(*T.KEYS, BLOCK).agg(*[exact.total(F.col(name)).alias(name) for name in T.total_sums()])
     totals = blocked_running(
-        T.step_metrics(steps), T.KEYS, ["seq"], None, T.total_sums(), keep_block=True, summary=blocks
+        T.step_metrics(steps), T.KEYS, ["seq"], None, T.total_sums(), keep_block=True, summary=blocks,
+        per_key=spark.read.parquet(f"{path}/{SEEDS}"),
     )
-    resumed = T.resume_from(totals, spark.read.parquet(f"{path}/{SEEDS}"))
-    return T.until_tank_empty(resumed, capacity).select(
+    return T.until_tank_empty(T.resumed(totals), capacity).select(
         "vehicle_id",
         "seq",
         exact.value(F.col("distance_x")).alias("distance_covered"),

@@ -18,13 +18,14 @@ def test_upsert_hand_case_and_idempotence(spark):
     updates = spark.createDataFrame(
         [(1, 7, T0, 1.0, 85.0, 1.0), (2, 7, T0, 1.0, 90.0, 1.0), (3, 7, T2, 1.0, 60.0, 1.0), (3, 7, T2, 1.0, 60.0, 1.0)], UPD
     )
-    merged, changes = H.upsert(target, updates)
+    merged, changes = H.upsert(target, updates), H.changed_rows(target, updates)
     got = sorted((r.id, r.timestamp, r.engine_speed) for r in merged.collect())
     assert got == [(1, T0, 90.0), (2, T0, 90.0), (3, T1, 72.0), (4, T2, 60.0)]
     assert sorted((r.id, r.update_id, r.old_engine_speed, r.new_engine_speed) for r in changes.collect()) == [
         (1, 2, 70.0, 90.0), (2, 2, 71.0, 90.0)
     ]
-    again, again_changes = H.upsert(spark.createDataFrame(merged.collect(), HIST), updates)
+    stored = spark.createDataFrame(merged.collect(), HIST)
+    again, again_changes = H.upsert(stored, updates), H.changed_rows(stored, updates)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
     assert again_changes.count() == 0
 
@@ -32,7 +33,7 @@ def test_upsert_hand_case_and_idempotence(spark):
 def test_upsert_null_measures_win(spark):
     target = spark.createDataFrame([(1, 7, T0, 1.0, 70.0, 1.0)], HIST)
     updates = spark.createDataFrame([(5, 7, T0, None, 80.0, 1.0)], UPD)
-    merged, changes = H.upsert(target, updates)
+    merged, changes = H.upsert(target, updates), H.changed_rows(target, updates)
     assert [tuple(r) for r in merged.collect()] == [(1, 7, T0, None, 80.0, 1.0)]
     assert changes.count() == 1
 
@@ -59,7 +60,8 @@ def test_export_by_day_replaces_output(spark, workdir):
     days = {r.day: (r.rows, r.min_id, r.max_id) for r in H.day_summary(back).collect()}
     assert days == {dt.date(2026, 3, 2): (2, 1, 3), dt.date(2026, 3, 3): (1, 2, 2)}
     pruned = back.where(F.col("day") == F.lit(dt.date(2026, 3, 3)))
-    assert "PartitionFilters: [isnotnull(day" in pruned._jdf.queryExecution().executedPlan().toString() or pruned.count() == 1
+    assert "PartitionFilters: [isnotnull(day" in pruned._jdf.queryExecution().executedPlan().toString()
+    assert pruned.count() == 1
 
 
 def test_gaps_and_trips(spark):

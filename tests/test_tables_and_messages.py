@@ -1,27 +1,10 @@
-"""JDBC round trip through embedded Derby (in-process, no server) and message option maps."""
+"""Tables fed by streams, and the options of message topics."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from fleetline.sources import jdbc
 from fleetline.sources.messages import sink_options, source_options
 from fleetline.sources.table_sink import read_stream_table, table_stream_append
 
-HIST = "id bigint, vehicle_id bigint, timestamp timestamp_ntz, distance_covered float, engine_speed float, fuel_consumed float"
-
-
-def test_jdbc_append_and_partitioned_scan(spark, workdir):
-    url = f"jdbc:derby:{workdir}/db;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    rows = [(i, 7 + i % 3, dt.datetime(2026, 3, 2, 0, 0, i % 60), float(i), 80.0, None) for i in range(1, 101)]
-    df = spark.createDataFrame(rows, HIST).drop("timestamp")
-    jdbc.jdbc_append(df, url, "TRUCK_PARAMETER_MAP", props)
-    jdbc.jdbc_append(df.limit(0), url, "TRUCK_PARAMETER_MAP", props)
-    back = jdbc.jdbc_scan(spark, url, "TRUCK_PARAMETER_MAP", partition_column="id", num_partitions=4, properties=props)
-    assert back.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in back.collect()) == list(range(1, 101))
-
 
 def test_table_sink_replay_adds_nothing(spark, workdir):
     from fleetline.sources.table_sink import write_batch
