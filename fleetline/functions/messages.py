@@ -19,6 +19,20 @@ def payload_text(value="value") -> Column:
     return _col(value).cast("string")
 
 
+_END = "_end"
+_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+
+
+def _one_of_two(text: Column) -> tuple[Column, Column]:
+    """An array that holds ``text`` and, last, the text's own hash; and that hash.
+
+    The parser ignores what follows a complete value. No text can hold its own hash,
+    so other items or brackets in the text show: the array then isn't these two items.
+    """
+    mark = F.xxhash64(text)
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), mark.cast("string"), F.lit("}]")), mark
+
+
 def decode_json(text, schema: T.StructType) -> Column:
     """Parse JSON text against a fixed schema of strings and numbers, keeping bad input as nulls.
 
@@ -27,17 +41,12 @@ def decode_json(text, schema: T.StructType) -> Column:
     ``"NaN"`` is a number. Text that is not exactly one JSON object (empty, junk,
     truncated, ``null``, an object with something after it) gives a struct of nulls.
     """
-    # The parser ignores what follows a complete value and turns numbers into text. So the
-    # text is read as the first of two array items. The second holds the text's own hash,
-    # which no text can hold itself: other items or brackets in the text thus show. A
-    # variant remembers the type that a string was read from.
-    text, end = _col(text), "_end"
+    # The parser turns numbers into text; a variant remembers the type that a string was read from.
     fields = [T.StructField(f.name, T.VariantType() if _is_text(f) else f.dataType) for f in schema.fields]
-    items = T.ArrayType(T.StructType([*fields, T.StructField(end, T.LongType())]))
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
-    mark = F.xxhash64(text)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{end}":'), mark.cast("string"), F.lit("}]")), items, options)
-    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[end] == mark)
+    items = T.ArrayType(T.StructType([*fields, T.StructField(_END, T.LongType())]))
+    both, mark = _one_of_two(_col(text))
+    parsed = F.from_json(both, items, _JSON)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END] == mark)
     record = F.get(parsed, F.lit(0))
 
     def typed(f: T.StructField) -> Column:
@@ -49,6 +58,29 @@ def decode_json(text, schema: T.StructType) -> Column:
     return F.struct(*[typed(f).alias(f.name) for f in schema.fields])
 
 
+def json_fields(text) -> Column:
+    """Name and type of each top-level field of the JSON object that ``text`` is; null for other text.
+
+    Types are ``string``, ``number``, ``boolean``, ``null``, ``object`` and ``array``. Of a
+    name that occurs twice in the object, the first value counts.
+    """
+    both, mark = _one_of_two(_col(text))
+    parsed = F.from_json(both, T.ArrayType(T.MapType(T.StringType(), T.VariantType())), _JSON)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END].try_cast("long") == mark)
+    record = F.get(parsed, F.lit(0))
+    names, values = F.map_keys(record), F.map_values(record)
+
+    def field(name: Column) -> Column:
+        kind = F.schema_of_variant(F.get(values, F.array_position(names, name).cast("int") - 1))
+        simple = (
+            F.when(kind.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+        )
+        return F.struct(name.alias("field"), simple.alias("type"))
+
+    return F.when(whole, F.transform(F.array_distinct(names), field))
+
+
 def _is_text(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.StringType)
 
@@ -91,6 +123,7 @@ def reading_json(ts_ntz, distance, speed, fuel) -> Column:
 __all__ = [
     "payload_text",
     "decode_json",
+    "json_fields",
     "decode_reading",
     "key_to_id",
     "storage_measure",

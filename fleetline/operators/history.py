@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline import schemas
 from fleetline.functions.time import ntz_epoch_seconds
-from fleetline.operators.ordered import assign_ids, blocked_previous, blocked_running
+from fleetline.operators.ordered import BLOCK, assign_ids, blocked_previous, blocked_running, by_block
 from fleetline.operators.trip import latest_per_key
 
 MEASURES = schemas.MEASURES
@@ -76,13 +76,14 @@ def changed_rows(history: DataFrame, updates: DataFrame, keys: Sequence[str] = (
     )
 
 
-def upsert(history: DataFrame, updates: DataFrame, keys: Sequence[str] = ("vehicle_id", "timestamp")) -> DataFrame:
+def upsert(history: DataFrame, updates: DataFrame, keys: Sequence[str] = ("vehicle_id", "timestamp"),
+           last_id: int | None = None) -> DataFrame:
     """Merge the last update per key into the history.
 
     Every stored row with an updated key takes the winning update's measures and
     keeps its id; keys with no stored row are inserted once with ids above the
-    greatest stored id, in (timestamp, vehicle_id) order. Re-applying the same
-    updates changes nothing.
+    greatest stored id (``last_id`` where ``history`` is only a part), in
+    (timestamp, vehicle_id) order. Re-applying the same updates changes nothing.
     """
     win = last_updates(updates, keys)
     hit = F.col("update_id").isNotNull()
@@ -90,7 +91,7 @@ def upsert(history: DataFrame, updates: DataFrame, keys: Sequence[str] = ("vehic
         "id", "vehicle_id", "timestamp", *[F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in MEASURES]
     )
     fresh = win.join(history.select(*keys).distinct(), list(keys), "left_anti")
-    inserted = assign_ids(fresh, ["timestamp", "vehicle_id"], start=max_id(history))
+    inserted = assign_ids(fresh, ["timestamp", "vehicle_id"], start=max_id(history) if last_id is None else last_id)
     return updated.select(*HISTORY_COLUMNS).unionByName(inserted.select(*HISTORY_COLUMNS))
 
 
@@ -157,23 +158,41 @@ def history_trips(history: DataFrame, max_gap: int = 1800, block_seconds: int =
     )
 
 
-def export_by_day(history: DataFrame, path: str) -> None:
+def export_by_day(history: DataFrame, path: str, only_days_present: bool = False) -> None:
     """Write the history as Parquet partitioned by reading date, replacing earlier output.
 
-    Rows are range-partitioned by (day, id) first, so a busy day spreads over
-    several writers and each writer produces few files.
+    With ``only_days_present`` days that ``history`` lacks stay as they are. Rows are
+    range-partitioned by (day, id) first, so a busy day spreads over several
+    writers and each writer produces few files.
     """
-    day = F.to_date("timestamp")
     parts = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        history.withColumn("day", day)
+        history.withColumn("day", F.to_date("timestamp"))
         .repartitionByRange(parts, "day", "id")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if only_days_present else "static")
         .partitionBy("day")
         .parquet(path)
     )
 
 
+def merge_by_day(updates: DataFrame, path: str, staging: str) -> None:
+    """Apply ``upsert`` to a history that ``export_by_day`` wrote, reading and writing just the days with updates.
+
+    The merged days are written to the new folder ``staging`` first: a run that is cut
+    short while it replaces them can be repeated from there with ``export_by_day``.
+    Updates without a timestamp belong to no day and are left out.
+    """
+    spark, updates = updates.sparkSession, updates.where("timestamp is not null")
+    history = spark.read.parquet(path)
+    # One row for each calendar day, whatever the number of updates: small enough to broadcast,
+    # which lets the scan skip the folders of all other days.
+    days = F.broadcast(updates.select(F.to_date("timestamp").alias("day")).distinct())
+    touched = history.join(days, "day", "left_semi").select(*HISTORY_COLUMNS)
+    upsert(touched, updates, last_id=max_id(history)).write.parquet(staging)
+    export_by_day(spark.read.parquet(staging), path, only_days_present=True)
+
+
 def day_summary(exported: DataFrame) -> DataFrame:
     """Rows and id range per date of an export written by ``export_by_day``."""
     return exported.groupBy("day").agg(
@@ -181,6 +200,36 @@ def day_summary(exported: DataFrame) -> DataFrame:
     )
 
 
+def hourly_counters(history: DataFrame, max_gap: int = 86_400, block_seconds: int = TIME_BLOCK_SECONDS) -> DataFrame:
+    """Distance and fuel counters of each vehicle at every full hour, interpolated between its readings.
+
+    Readings that lack a counter are passed over; of several in one second the
+    highest id counts. Hours within gaps over ``max_gap`` seconds, and those before a
+    vehicle's first reading or after its last, have no row unless a reading falls on them.
+    """
+    counters = ["distance_covered", "fuel_consumed"]
+    complete = history.where(F.col(counters[0]).isNotNull() & F.col(counters[1]).isNotNull())
+    last = F.max_by(F.struct(*[F.col(c).cast("double").alias(c) for c in counters]), "id").alias("_last")
+    # Grouped within the partitioning by (vehicle, block) that the next step needs anyway.
+    readings = by_block(complete, ["vehicle_id"], _time_block(block_seconds)).groupBy("vehicle_id", BLOCK, "timestamp").agg(last)
+    readings = readings.select("vehicle_id", BLOCK, "timestamp", "_last.*")
+    pairs = blocked_previous(readings, ["vehicle_id"], ["timestamp"], None, ["timestamp", *counters])
+    here, before = ntz_epoch_seconds("timestamp"), ntz_epoch_seconds("prev_timestamp")
+    near = here - before <= F.lit(max_gap)
+    first = F.when(near, F.floor(before / 3600) + 1).otherwise(F.ceil(here / 3600))
+    until = F.floor(here / 3600)
+    hours = pairs.withColumn("_hour", F.explode(F.when(first <= until, F.sequence(first, until))))
+    at = F.col("_hour") * 3600
+    share = (at - before) / (here - before)
+
+    def value(counter: str) -> Column:
+        earlier = F.col(f"prev_{counter}")
+        return F.when(at == here, F.col(counter)).otherwise(earlier + (F.col(counter) - earlier) * share).alias(counter)
+
+    hour = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("_hour").cast("int"))
+    return hours.select("vehicle_id", hour.alias("hour"), *[value(c) for c in counters])
+
+
 def daily_report(history: DataFrame, min_gap: int = 1800, block_seconds: int = TIME_BLOCK_SECONDS) -> DataFrame:
     """Per vehicle and reading date: readings, km and litres from the cumulative values, and gaps opened that day.
 

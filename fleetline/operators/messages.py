@@ -229,3 +229,15 @@ def storage_rows(messages: DataFrame) -> DataFrame:
         *[M.storage_measure(F.col("_r")[c]).alias(c) for c in schemas.MEASURES],
     )
     return d.where(F.col("timestamp").isNotNull()).dropDuplicates(POSITION)
+
+
+def field_catalog(messages: DataFrame) -> DataFrame:
+    """Which payload fields each topic carries, of which types, in how many messages and since when.
+
+    Redelivered copies count once. Only the positions and the short lists of fields are
+    shuffled, never the payloads.
+    """
+    fields = messages.select(*POSITION, "timestamp", M.json_fields(M.payload_text("value")).alias("_fields"))
+    return fields.dropDuplicates(POSITION).select("topic", "timestamp", F.inline("_fields")).groupBy("topic", "field", "type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )

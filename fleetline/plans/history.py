@@ -58,6 +58,24 @@ def history_upsert(spark: SparkSession, root: str, target: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def history_merge_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the corrections into a history kept by day, rewriting only the days that they touch; returns it all.
+
+    ``target`` is such a history; without it, or where it is absent, the stored one is laid out by day first.
+    """
+    run = run_folder(spark, "history_merge_by_day")
+    path = target or f"{run}/truck_history_by_day"
+    if not is_folder(spark, path):
+        H.export_by_day(_history(spark, root), path)
+    H.merge_by_day(read_table(spark, root, "history_updates"), path, f"{run}/merged_days")
+    return spark.read.parquet(path).select(*H.HISTORY_COLUMNS)
+
+
+def vehicle_hourly_counters(spark: SparkSession, root: str, max_gap: int = 86_400) -> DataFrame:
+    """Distance and fuel counters of each vehicle at every full hour, for differences that lose nothing."""
+    return H.hourly_counters(_history(spark, root), max_gap)
+
+
 def upsert_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Audit trail of the merge: each stored row it changes, old and new measures, winning update."""
     return H.changed_rows(_history(spark, root), read_table(spark, root, "history_updates"))
@@ -266,3 +284,25 @@ gaps AS (
 SELECT d.vehicle_id, d.day, d.readings, d.km, d.litres, coalesce(g.gaps, 0) AS gaps
 FROM days d LEFT JOIN gaps g USING (vehicle_id, day)
 """
+
+VEHICLE_HOURLY_COUNTERS_SQL = """
+WITH r AS (
+  SELECT vehicle_id, timestamp AS t, CAST(distance_covered AS DOUBLE) AS d, CAST(fuel_consumed AS DOUBLE) AS f FROM (
+    SELECT *, row_number() OVER (PARTITION BY vehicle_id, timestamp ORDER BY id DESC) AS rn FROM truck_history
+    WHERE distance_covered IS NOT NULL AND fuel_consumed IS NOT NULL
+  ) WHERE rn = 1
+),
+p AS (
+  SELECT *, lead(t) OVER w AS t2, lead(d) OVER w AS d2, lead(f) OVER w AS f2
+  FROM r WINDOW w AS (PARTITION BY vehicle_id ORDER BY t)
+),
+hours AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', t) + INTERVAL 1 HOUR, t2, INTERVAL 1 HOUR)) AS hour
+  FROM p WHERE date_diff('second', t, t2) <= 86400
+)
+SELECT vehicle_id, t AS hour, d AS distance_covered, f AS fuel_consumed FROM r WHERE t = date_trunc('hour', t)
+UNION ALL
+SELECT vehicle_id, hour, d + (d2 - d) * date_diff('second', t, hour) / date_diff('second', t, t2),
+  f + (f2 - f) * date_diff('second', t, hour) / date_diff('second', t, t2)
+FROM hours WHERE hour < t2
+"""

@@ -106,6 +106,14 @@ def vehicle_fuel_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return S.fuel_anomalies(MO.keyed_readings(both, require=["fuel_consumed"]))
 
 
+def topic_field_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The payload fields that the truck and phone topics really carry, without any list of expected ones."""
+    first, *others = [read_table(spark, root, t) for t in ("truck_messages", "truck_restart_messages", "phone_messages")]
+    for other in others:
+        first = first.unionByName(other)
+    return MO.field_catalog(first)
+
+
 def vehicle_latest_message(spark: SparkSession, root: str) -> DataFrame:
     """Current state per vehicle: its most recent reading by payload time (batch form)."""
     return S.latest_per_vehicle(MO.keyed_readings(_messages(spark, root)))
@@ -240,3 +248,18 @@ SELECT * FROM (
   FROM timed
 ) WHERE reason IS NOT NULL
 """
+
+TOPIC_FIELD_CATALOG_SQL = DECODED_MESSAGES_SQL.replace(
+    "FROM truck_messages",
+    """FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM (
+  FROM truck_messages UNION ALL BY NAME FROM truck_restart_messages UNION ALL BY NAME FROM phone_messages))""",
+) + """,
+fields AS (
+  SELECT DISTINCT obj.topic, obj.partition, obj."offset", obj.timestamp, e.key AS field,
+    CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type
+  FROM obj, json_each(obj.o) e WHERE obj.o IS NOT NULL
+)
+SELECT topic, field, type, count(*) AS messages, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM fields GROUP BY ALL
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetline import schemas
 
@@ -43,6 +45,19 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def stream_landing(spark: SparkSession, folder: str, schema: StructType, archive: str,
+                   files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet files that land in ``folder`` as a stream, each once.
+
+    Files move to ``archive`` (outside ``folder``) when the micro-batch after theirs begins, so
+    listing the folder stays cheap however long the stream runs.
+    """
+    reader = spark.readStream.schema(schema).option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
 def _located(spark: SparkSession, path: str):
     """The file system of ``path``, and the path on it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,3 +79,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _located(spark, path)
     fs.mkdirs(p)
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file. Of all who try, however close together, only one gets True."""
+    fs, p = _located(spark, path)
+    if fs.getUri().getScheme() == "file":  # there Hadoop looks first and creates afterwards
+        return spark.sparkContext._jvm.java.io.File(p.toUri().getPath()).createNewFile()
+    try:
+        fs.create(p, False).close()
+        return True
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise

@@ -15,6 +15,7 @@ from fleetline.functions import exact
 from fleetline.functions import trip as TR
 from fleetline.operators import trip as T
 from fleetline.operators.ordered import BLOCK, blocked_running
+from fleetline.operators.seen import bitmaps, unseen
 from fleetline.schemas import TRIP_STEP
 from fleetline.sources.table_sink import BATCH_COLUMN, write_batch
 from fleetline.sources.tables import is_folder
@@ -22,24 +23,14 @@ from fleetline.sources.tables import is_folder
 STEPS, SUMS, SEEN, SEEDS = "steps", "sums", "seen", "seeds"  # folders below that of the totals
 
 
-BUCKET = [*T.KEYS, "_bucket"]  # a vehicle's steps that share a bitmap
-
-
 def _bitmaps(steps: DataFrame) -> DataFrame:
-    """Which steps of each vehicle are here: 4 KB for 32,768 of them before compression."""
-    buckets = steps.groupBy(*T.KEYS, F.bitmap_bucket_number("seq").alias("_bucket"))
-    return buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("_bits"))
+    """Which steps of each vehicle are here."""
+    return bitmaps(steps, T.KEYS, "seq")
 
 
 def new_steps(steps: DataFrame, seen: DataFrame) -> DataFrame:
     """Each (vehicle_id, seq) once, unless the bitmaps ``seen`` hold it."""
-    rows = T.distinct_steps(steps.select(*TRIP_STEP.names)).withColumn("_bucket", F.bitmap_bucket_number("seq"))
-    touched = rows.select(*BUCKET).distinct()
-    earlier = seen.join(touched, BUCKET, "left_semi").groupBy(*BUCKET).agg(F.bitmap_or_agg("_bits").alias("_bits"))
-    place = F.bitmap_bit_position("seq")
-    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    known = F.getbit(byte, (place % 8).cast("int")) == 1
-    fresh = rows.join(earlier, BUCKET, "left").where(F.col("_bits").isNull() | ~known)
+    fresh = unseen(T.distinct_steps(steps.select(*TRIP_STEP.names)), seen, T.KEYS, "seq")
     return fresh.select(*TRIP_STEP.names, T.seq_block().alias(BLOCK))
 
 

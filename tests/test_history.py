@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,40 @@ def test_export_by_day_replaces_output(spark, workdir):
     assert pruned.count() == 1
 
 
+def test_merge_by_day_leaves_other_days_alone(spark, workdir):
+    days = [dt.datetime(2026, 3, d, 1) for d in range(1, 6)]
+    hist = spark.createDataFrame([(n, 7, t, 1.0, 1.0, 1.0) for n, t in enumerate(days, 1)], HIST)
+    updates = spark.createDataFrame(
+        [(1, 7, days[1], 2.0, 2.0, None), (2, 8, days[1], 3.0, 3.0, 3.0), (3, 7, dt.datetime(2026, 4, 1), 4.0, 4.0, 4.0), (4, 7, None, 0.0, 0.0, 0.0)], UPD
+    )
+    H.export_by_day(hist, f"{workdir}/h")
+
+    def files():
+        return {f for _, _, names in os.walk(f"{workdir}/h") for f in names if f.endswith(".parquet")}
+
+    before = files()
+    for run in range(2):  # the second run finds nothing to change
+        H.merge_by_day(updates, f"{workdir}/h", f"{workdir}/staging{run}")
+        got = [tuple(r) for r in spark.read.parquet(f"{workdir}/h").select(*H.HISTORY_COLUMNS).orderBy("id").collect()]
+        assert got == [
+            (1, 7, days[0], 1.0, 1.0, 1.0), (2, 7, days[1], 2.0, 2.0, None), *[(n, 7, days[n - 1], 1.0, 1.0, 1.0) for n in (3, 4, 5)],
+            (6, 8, days[1], 3.0, 3.0, 3.0), (7, 7, dt.datetime(2026, 4, 1), 4.0, 4.0, 4.0),
+        ]
+        assert len(before & files()) == 4
+    scan = spark.read.parquet(f"{workdir}/h").where("day = date'2026-03-02'")
+    assert scan.count() == 2
+
+
+def test_hourly_counters(spark):
+    def at(hour, minute=0):
+        return dt.datetime(2026, 3, 2, hour, minute)
+
+    rows = [(1, 7, at(1), 9.0, 1.0, 9.0), (2, 7, at(1), 0.0, 1.0, 0.0), (3, 7, at(1, 30), None, 1.0, 1.0), (4, 7, at(3, 30), 10.0, 1.0, 5.0),
+            (5, 7, at(9), 20.0, 1.0, 6.0), (6, 8, at(2, 10), 1.0, 1.0, 1.0)]
+    got = H.hourly_counters(spark.createDataFrame(rows, HIST), max_gap=3 * 3600).orderBy("hour").collect()
+    assert [tuple(r) for r in got] == [(7, at(1), 0.0, 0.0), (7, at(2), 4.0, 2.0), (7, at(3), 8.0, 4.0), (7, at(9), 20.0, 6.0)]
+
+
 def test_gaps_and_trips(spark):
     rows = [(i + 1, 7, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s), float(i), 1.0, float(i))
             for i, s in enumerate([0, 10, 10, 1810, 3611, 3620])]

@@ -47,7 +47,7 @@ def test_only_whole_objects_decode(spark):
         f"[{good}]", good + "]", good + "x", "5 " + good,
     ]
     for decode in (MO.decode_readings, SN.decode_phone):
-        for row in decode(_msgs(spark, payloads)).drop("key", "device_id").collect():
+        for row in decode(_msgs(spark, payloads)).drop("key", "device_id", "partition", "offset").collect():
             assert not any(value is not None for value in row.asDict().values() if not isinstance(value, dt.datetime)), row
     assert MO.decode_readings(_msgs(spark, [f" {good}\n"])).first().engine_speed == 90.0
 
@@ -159,3 +159,16 @@ def test_published_messages_read_back_as_a_topic(spark, workdir):
     topic = spark.read.schema(stream.schema).parquet(f"{workdir}/topic")
     assert MO.dedup_messages(topic).count() == 10
     assert topic.where("timestamp IS NULL OR topic <> 't'").count() == 0
+
+
+def test_fields_of_a_payload(spark):
+    texts = {  # made-up payloads
+        """{'a': 1, "b": "1.5", 'c d': null, "é": [1], "A": {"x": 1}, "t": true, "n": -1e3}""":
+            {("a", "number"), ("b", "string"), ("c d", "null"), ("é", "array"), ("A", "object"), ("t", "boolean"), ("n", "number")},
+        "{}": set(), "[1]": None, "5": None, "": None, "null": None, '{"a": 1}, "x": 1': None, '{"a": 1}},{"r":{"x":1}': None, '{"a": ': None,
+        '{"a": 1, "a": 2}': {("a", "number")},
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", M.json_fields("text").alias("fields"))
+    for row in rows.collect():
+        got = None if row.fields is None else {tuple(f) for f in row.fields}
+        assert (got or None) == (texts[row.text] or None), row.text

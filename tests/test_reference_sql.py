@@ -67,6 +67,9 @@ CASES = {
     "truck_message_dedup": (streams.truck_message_dedup_stream, streams.TRUCK_MESSAGE_DEDUP_SQL),
     "orientation_log_ingest": (sensors.orientation_log_ingest, sensors.ORIENTATION_LOG_INGEST_SQL),
     "vehicle_fuel_anomalies": (monitoring.vehicle_fuel_anomalies, monitoring.VEHICLE_FUEL_ANOMALIES_SQL),
+    "history_merge_by_day": (history.history_merge_by_day, history.HISTORY_UPSERT_SQL),
+    "vehicle_hourly_counters": (history.vehicle_hourly_counters, history.VEHICLE_HOURLY_COUNTERS_SQL),
+    "topic_field_catalog": (monitoring.topic_field_catalog, monitoring.TOPIC_FIELD_CATALOG_SQL),
     "history_repair": (history.history_repair, history.HISTORY_REPAIR_SQL),
     "stream_trip_totals_late_steps": (
         streams.stream_trip_totals_late_steps, streams.STREAM_TRIP_TOTALS_LATE_STEPS_SQL
