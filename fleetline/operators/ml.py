@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.functions import trip as TR
-from fleetline.operators.trip import distinct_steps
+from fleetline.operators.ordered import blocked_previous
+from fleetline.operators.trip import RUN, SEQ_BLOCK, distinct_steps, seq_block
 
 FEATURES = ["step_distance", "time_elapsed"]
 # The pinned scoring model: intercept and weights of step_distance and time_elapsed.
@@ -76,3 +77,41 @@ def score_pinned(df: DataFrame, coefficients=PINNED_COEFFICIENTS) -> DataFrame:
 def accuracy(scored: DataFrame) -> DataFrame:
     """Share of rows whose prediction equals the label (one row)."""
     return scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("train_accuracy"))
+
+
+FORECAST_FEATURES = ["fast_now", "speed", "speed_before"]
+
+
+def forecast_rows(steps: DataFrame, threshold: float = TR.FAST_SPEED) -> DataFrame:
+    """Distinct timed steps with what is known at each (``FORECAST_FEATURES``) and what came next.
+
+    ``label`` says whether the run's next step is fast; it is null where that step or its
+    speed is missing, and ``next_step_time`` where there is none. A missing speed is taken
+    to be that of the step before.
+    """
+    known = blocked_previous(steps, RUN, ["seq"], seq_block(), ["engine_speed"], dedup_on=["seq"])
+    backwards = known.withColumn("_back", -F.col("seq"))
+    both = blocked_previous(backwards, RUN, ["_back"], F.floor(F.col("_back") / SEQ_BLOCK), ["engine_speed", "step_time"], "next_")
+    speed = F.coalesce("engine_speed", "prev_engine_speed", F.lit(0.0))
+    return both.select(
+        "vehicle_id",
+        "seq",
+        "step_time",
+        "next_step_time",
+        (speed > threshold).cast("double").alias("fast_now"),
+        speed.alias("speed"),
+        F.coalesce("prev_engine_speed", speed).alias("speed_before"),
+        (F.col("next_engine_speed") > threshold).cast("double").alias("label"),
+    )
+
+
+def fit_forecast(rows: DataFrame, threshold: float = TR.FAST_SPEED) -> PipelineModel:
+    """Learn from labelled ``forecast_rows`` whether the next step is fast.
+
+    One slow and one fast step that are followed by their like are always added, so
+    that a fleet without a past is forecast to go on as it does now.
+    """
+    known = [(float(fast), threshold + side, threshold + side, float(fast)) for fast, side in ((0, -40.0), (1, 40.0))]
+    names = [*FORECAST_FEATURES, "label"]
+    prior = rows.sparkSession.createDataFrame(known, ", ".join(f"{n} double" for n in names))
+    return fit_classifier(rows.select(*names).unionByName(prior), max_iter=50, features=FORECAST_FEATURES)

@@ -7,7 +7,9 @@ vehicle's long series is spread over blocks of ``seq`` instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline.functions import exact
@@ -15,6 +17,7 @@ from fleetline.functions import trip as TR
 from fleetline.operators.ordered import BLOCK, attach_per_key, blocked_running
 
 KEYS = ["vehicle_id"]
+RUN = [*KEYS, "run_id"]
 SEQ_BLOCK = 1 << 16  # seq values per block of a vehicle's running totals
 
 
@@ -73,12 +76,12 @@ def _dry(capacity: float) -> Column:
     return exact.value(remaining_x(capacity)) <= 0
 
 
-def first_dry_step(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
+def first_dry_step(totals: DataFrame, capacity: float = TR.TANK_CAPACITY, keys: Sequence[str] = KEYS) -> DataFrame:
     """Per vehicle that runs dry, ``dry_seq``: the first step leaving no fuel (partial aggregate)."""
-    return totals.where(_dry(capacity)).groupBy(*KEYS).agg(F.min("seq").alias("dry_seq"))
+    return totals.where(_dry(capacity)).groupBy(*keys).agg(F.min("seq").alias("dry_seq"))
 
 
-def _dry_index(totals: DataFrame, capacity: float) -> DataFrame:
+def _dry_index(totals: DataFrame, capacity: float, keys: Sequence[str] = KEYS) -> DataFrame:
     """(vehicle, block, dry_seq) for every block from a vehicle's dry step to its last block.
 
     One partial aggregate over the totals gives the dry step, its block and the
@@ -87,26 +90,26 @@ def _dry_index(totals: DataFrame, capacity: float) -> DataFrame:
     their steps all come before the dry step.
     """
     dry = _dry(capacity)
-    per_vehicle = totals.groupBy(*KEYS).agg(
+    per_vehicle = totals.groupBy(*keys).agg(
         F.min(F.when(dry, F.col("seq"))).alias("dry_seq"),
         F.min_by(F.col(BLOCK), F.when(dry, F.col("seq"))).alias("_dry_block"),
         F.max(BLOCK).alias("_last_block"),
     )
     return per_vehicle.where(F.col("dry_seq").isNotNull()).select(
-        *KEYS, F.explode(F.sequence("_dry_block", "_last_block")).alias(BLOCK), "dry_seq"
+        *keys, F.explode(F.sequence("_dry_block", "_last_block")).alias(BLOCK), "dry_seq"
     )
 
 
-def until_tank_empty(totals: DataFrame, capacity: float = TR.TANK_CAPACITY) -> DataFrame:
-    """Keep steps before each vehicle's first dry step; the stop is permanent.
+def until_tank_empty(totals: DataFrame, capacity: float = TR.TANK_CAPACITY, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Keep steps before the first dry step of each vehicle (or run, by ``keys``); the stop is permanent.
 
     The dry step reaches the steps through a (vehicle, block) index, so a hot
     vehicle's steps are not gathered into one task.
     """
     if BLOCK in totals.columns:
-        kept = totals.join(_dry_index(totals, capacity), [*KEYS, BLOCK], "left")
+        kept = totals.join(_dry_index(totals, capacity, keys), [*keys, BLOCK], "left")
     else:
-        kept = totals.join(first_dry_step(totals, capacity), KEYS, "left")
+        kept = totals.join(first_dry_step(totals, capacity, keys), list(keys), "left")
     return kept.where(F.col("dry_seq").isNull() | (F.col("seq") < F.col("dry_seq"))).drop("dry_seq")
 
 
@@ -179,6 +182,37 @@ def resumed(totals: DataFrame) -> DataFrame:
     )
 
 
+def totals_within_runs(steps: DataFrame, capacity: float = TR.TANK_CAPACITY, span: int = SEQ_BLOCK) -> DataFrame:
+    """The steps of each run before its tank is empty, with exact totals since the run began.
+
+    Every run starts with a full tank, also when the one before ended early.
+    """
+    totals = blocked_running(step_metrics(steps), RUN, ["seq"], seq_block(span), total_sums(), dedup_on=["seq"], keep_block=True)
+    return until_tank_empty(totals, capacity, RUN).drop(BLOCK)
+
+
+def run_starts(totals: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per run, ``distance_start_x`` and ``fuel_start_x``: the rounded totals that the vehicle's run before ended with.
+
+    The first run continues from ``seeds`` (see ``resume_seeds``). Rounded totals stay rounded
+    when rounded sums are added, so the runs needn't be computed one after the other.
+    The window is over runs, not steps: a vehicle has a few a week.
+    """
+    measures = {"distance": "total_distance_x", "fuel": "total_fuel_x"}
+    ends = totals.groupBy(*RUN).agg(F.max_by(F.struct(*measures.values()), "seq").alias("_end"))
+    in_order = Window.partitionBy(*KEYS).orderBy("run_id")
+    runs = ends.join(seeds, KEYS, "left").withColumn("_first", F.row_number().over(in_order) == 1)
+    for name, total in measures.items():
+        seed = F.when(F.col("_first"), F.col(f"seed_{name}_x"))
+        runs = runs.withColumn(f"_{name}", exact.parts(exact.rounded(exact.plus(seed, F.col("_end")[total]))))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    starts = [
+        F.when(F.col("_first"), F.col(f"seed_{name}_x")).otherwise(exact.total(F.col(f"_{name}"), before)).alias(f"{name}_start_x")
+        for name in measures
+    ]
+    return runs.select(*RUN, *starts)
+
+
 def late_steps(arrivals: DataFrame, slack: int = 100, span: int = SEQ_BLOCK) -> DataFrame:
     """Steps whose first delivery came more than ``slack`` seq units behind the vehicle's newest step.
 

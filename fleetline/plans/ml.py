@@ -77,6 +77,18 @@ def classifier_selection(spark: SparkSession, root: str, target: str | None = No
     )
 
 
+def speeding_forecast(spark: SparkSession, root: str, cutoff: str = "2026-03-12 00:00:00", target: str | None = None) -> DataFrame:
+    """For each step from ``cutoff`` on: will the vehicle's next step be fast? Learnt from the steps before, and saved."""
+    out = run_folder(spark, "speeding_forecast")
+    ML.forecast_rows(read_table(spark, root, "timed_steps")).write.parquet(f"{out}/rows")
+    rows, start = spark.read.parquet(f"{out}/rows"), F.lit(cutoff).cast("timestamp_ntz")
+    past = rows.where((F.col("step_time") < start) & (F.col("next_step_time") < start) & F.col("label").isNotNull())
+    path = target or f"{out}/model"
+    ML.fit_forecast(past).write().save(path)
+    forecast = ML.score(rows.where(F.col("step_time") >= start), PipelineModel.load(path))
+    return forecast.select("vehicle_id", "seq", "label", "probability", "prediction")
+
+
 def score_readings(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Probability of a fast step and predicted class, by the model saved at ``model`` or else the pinned logistic one."""
     rows = ML.training_rows(read_table(spark, root, "trip_steps"))

@@ -166,7 +166,11 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
     )
     staged = f"{out}/_staged"
     readings.write.mode("errorifexists").parquet(staged)
-    batch = spark.read.parquet(staged)
+    return _publish_and_store(spark.read.parquet(staged), ["vehicle_id", "seq"], history, out, servers)
+
+
+def _publish_and_store(batch: DataFrame, order: list[str], history: DataFrame, out: str, servers: str | None) -> DataFrame:
+    """Feed the truck topic and the history from the same stored readings; returns them with their time as text."""
 
     def to_topic(rows: DataFrame) -> None:
         msgs = as_messages(rows, F.col("vehicle_id").cast("string"),
@@ -175,17 +179,37 @@ def truck_reading_production(spark: SparkSession, root: str, out: str | None = N
 
     def to_table(rows: DataFrame) -> None:
         stored = rows.select(
-            "vehicle_id",
-            "seq",
+            *order,
             storage_time(timestamp_text("_ts")).alias("timestamp"),
             *[F.col(c).cast("float").alias(c) for c in schemas.MEASURES],
         )
-        H.history_append(history, stored, ["vehicle_id", "seq"]).write.mode("append").parquet(f"{out}/truck_history")
+        H.history_append(history, stored, order).write.mode("append").parquet(f"{out}/truck_history")
 
     dual_write(batch, to_topic, to_table, stored=True)
-    return batch.select(
-        "vehicle_id", "seq", timestamp_text("_ts").alias("timestamp"), "distance_covered", "engine_speed", "fuel_consumed"
+    return batch.select(*order, timestamp_text("_ts").alias("timestamp"), *schemas.MEASURES)
+
+
+def truck_run_production(spark: SparkSession, root: str, out: str | None = None, servers: str | None = None,
+                         capacity: float = TR.TANK_CAPACITY) -> DataFrame:
+    """Turn the timed steps of successive runs into readings, publish them and append them to history.
+
+    Each run starts with a full tank and continues the totals of the vehicle's last
+    reading, or of the stored history before its first. Readings bear the time of their step.
+    """
+    out = out or run_folder(spark, "truck_run_production")
+    history = read_history(spark, root)
+    T.totals_within_runs(read_table(spark, root, "timed_steps"), capacity).write.parquet(f"{out}/_totals")
+    totals = spark.read.parquet(f"{out}/_totals")
+    readings = totals.join(T.run_starts(totals, T.resume_seeds(history)), T.RUN).select(
+        *T.RUN,
+        "seq",
+        F.col("step_time").alias("_ts"),
+        exact.rounded(exact.plus(F.col("distance_start_x"), F.col("total_distance_x"))).alias("distance_covered"),
+        TR.round_half_even("engine_speed").alias("engine_speed"),
+        exact.rounded(exact.plus(F.col("fuel_start_x"), F.col("total_fuel_x"))).alias("fuel_consumed"),
     )
+    readings.write.parquet(f"{out}/_staged")
+    return _publish_and_store(spark.read.parquet(f"{out}/_staged"), [*T.RUN, "seq"], history, out, servers)
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests to check the stream jobs above.
