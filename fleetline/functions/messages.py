@@ -66,19 +66,23 @@ def json_fields(text) -> Column:
     """
     both, mark = _one_of_two(_col(text))
     parsed = F.from_json(both, T.ArrayType(T.MapType(T.StringType(), T.VariantType())), _JSON)
-    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END].try_cast("long") == mark)
-    record = F.get(parsed, F.lit(0))
-    names, values = F.map_keys(record), F.map_values(record)
 
-    def field(name: Column) -> Column:
-        kind = F.schema_of_variant(F.get(values, F.array_position(names, name).cast("int") - 1))
-        simple = (
+    def simple(kind: Column) -> Column:
+        return (
             F.when(kind.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
             .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
         )
-        return F.struct(name.alias("field"), simple.alias("type"))
 
-    return F.when(whole, F.transform(F.array_distinct(names), field))
+    def fields(items: Column) -> Column:
+        whole = (F.size(items) == 2) & (F.get(items, F.lit(1))[_END].try_cast("long") == mark)
+        record = F.get(items, F.lit(0))
+        names = F.map_keys(record)
+        first = F.filter(F.map_entries(record), lambda e, i: F.array_position(names, e["key"]) == i + 1)
+        kinds = F.transform(first, lambda e: F.struct(e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("kind")))
+        return F.when(whole, F.transform(kinds, lambda k: F.struct(k["field"].alias("field"), simple(k["kind"]).alias("type"))))
+
+    # Spark computes what a lambda refers to anew for each item; its argument is computed once.
+    return F.get(F.transform(F.array(parsed), fields), F.lit(0))
 
 
 def _is_text(field: T.StructField) -> bool:

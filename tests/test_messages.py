@@ -172,3 +172,8 @@ def test_fields_of_a_payload(spark):
     for row in rows.collect():
         got = None if row.fields is None else {tuple(f) for f in row.fields}
         assert (got or None) == (texts[row.text] or None), row.text
+
+
+def test_fields_are_found_by_reading_a_payload_once(spark):
+    plan = _msgs(spark, ['{"a": 1, "b": "x"}']).select(M.json_fields(M.payload_text("value")).alias("fields"))
+    assert plan._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
